@@ -59,10 +59,7 @@ class DriftInputs:
         return p, q
 
     def baseline_edges(self, p_counts: DataFrame) -> DataFrame:
-        """Interpolated baseline deciles per model and column, repeated edges dropped, sorted."""
-        counts = p_counts.withColumnRenamed("p_cnt", "cnt")
-        dec = exact_quantiles(counts, BGROUP, "value", DECILES, "edges")
-        return dec.select(*BGROUP, F.array_sort(F.array_distinct("edges")).alias("edges"))
+        return edges_from_counts(p_counts)
 
     def binned_counts(self, num_cols: list[str], cat_cols: list[str]):
         """Counts per bin: numeric values binned at baseline deciles, categorical values as stored."""
@@ -99,12 +96,27 @@ class DriftInputs:
         return p_all, q_all
 
     def grid(self, p: DataFrame, q: DataFrame, key: str) -> DataFrame:
-        """Both sides per window on one row per ``key`` value, with zeros filled, plus n and m."""
-        p_rep = p.join(self.windows, "model_id", "inner")
-        g = p_rep.join(q, WGROUP + [key], "full_outer").fillna(0, ["p_cnt", "q_cnt"])
-        n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
-        m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
-        return g.join(n, BGROUP, "left").join(m, WGROUP, "left")
+        return grid(p, q, self.windows, key)
+
+
+def edges_from_counts(p_counts: DataFrame) -> DataFrame:
+    """Interpolated baseline deciles per model and column, repeated edges dropped, sorted."""
+    counts = p_counts.withColumnRenamed("p_cnt", "cnt")
+    dec = exact_quantiles(counts, BGROUP, "value", DECILES, "edges")
+    return dec.select(*BGROUP, F.array_sort(F.array_distinct("edges")).alias("edges"))
+
+
+def grid(p: DataFrame, q: DataFrame, windows: DataFrame, key: str) -> DataFrame:
+    """Both sides per window on one row per ``key`` value, with zeros filled, plus n and m.
+
+    Baseline counts are replicated once per window of the same model, so a
+    value seen on one side only still meets a zero on the other.
+    """
+    p_rep = p.join(windows, "model_id", "inner")
+    g = p_rep.join(q, WGROUP + [key], "full_outer").fillna(0, ["p_cnt", "q_cnt"])
+    n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
+    m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
+    return g.join(n, BGROUP, "left").join(m, WGROUP, "left")
 
 
 def _long_text(df: DataFrame, id_cols: list[str], cols: list[str]) -> DataFrame:
@@ -158,7 +170,12 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
 def share_distances(inputs: DriftInputs, num_cols=MONITOR_NUMERIC, cat_cols=MONITOR_CATEGORICAL) -> DataFrame:
     """PSI, Jensen-Shannon, total variation and largest bin gap per model, window and column."""
     p, q = inputs.binned_counts(num_cols, cat_cols)
-    g = inputs.grid(p, q, "bin").filter((F.col("n") > 0) & (F.col("m") > 0))
+    return share_metrics(p, q, inputs.windows, list(num_cols) + list(cat_cols))
+
+
+def share_metrics(p: DataFrame, q: DataFrame, windows: DataFrame, cols: list[str]) -> DataFrame:
+    """Share-based metrics from binned counts: p per (model, column, bin), q per (model, day, column, bin)."""
+    g = grid(p, q, windows, "bin").filter((F.col("n") > 0) & (F.col("m") > 0))
     ps = F.col("p_cnt") / F.col("n")
     qs = F.col("q_cnt") / F.col("m")
     pf = F.greatest(ps, F.lit(SHARE_FLOOR))
@@ -174,7 +191,8 @@ def share_distances(inputs: DriftInputs, num_cols=MONITOR_NUMERIC, cat_cols=MONI
         (F.sum(F.abs(ps - qs)) / 2).alias("tv_distance"),
         F.max(F.abs(ps - qs)).alias("max_bin_gap"),
     )
-    out = _with_sizes(inputs.frame(list(num_cols) + list(cat_cols)), p, q, stats)
+    frame = windows.select("model_id", "window_date", F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    out = _with_sizes(frame, p, q, stats)
     return out.select(*WGROUP, "n", "m", "population_stability_index", "js_distance", "tv_distance", "max_bin_gap")
 
 

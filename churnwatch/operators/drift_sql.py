@@ -208,3 +208,10 @@ SELECT model_id, window_date, acc AS accuracy, p_weighted AS precision, r_weight
 FROM q ORDER BY window_date, model_id
 """
 )
+
+
+STREAM_DRIFT_PSI_SQL = DRIFT_PSI_SQL.replace(
+    """      WHERE inference_timestamp >= TIMESTAMPTZ '2025-09-01 00:00:00+00'
+        AND inference_timestamp <= TIMESTAMPTZ '2025-10-01 00:00:00+00'""",
+    "",
+)

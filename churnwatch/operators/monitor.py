@@ -395,6 +395,14 @@ FROM wd GROUP BY model_id, window_date ORDER BY window_date, model_id
 """
 )
 
+STREAM_HIGH_RISK_SQL = """
+SELECT model_id,
+       {'start': timezone('UTC', d::TIMESTAMP), 'end': timezone('UTC', d::TIMESTAMP + INTERVAL 1 DAY)} AS window,
+       count(*) AS rows, round(100.0 * count(*) FILTER (WHERE prediction = 1) / count(*), 2) AS high_risk_percentage
+FROM (SELECT *, CAST(timezone('UTC', inference_timestamp) AS DATE) AS d FROM (SELECT DISTINCT * FROM inference_log))
+GROUP BY model_id, d ORDER BY d, model_id
+"""
+
 BASELINE_SUMMARY_SQL = """
 SELECT model_id, prediction, count(*) AS rows, round(avg(monthly_charges), 2) AS avg_monthly_charges,
        round(avg(tenure_months), 1) AS avg_tenure, avg(churn_probability) AS avg_probability

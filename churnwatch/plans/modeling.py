@@ -211,3 +211,11 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "error",
         F.when(ok, F.transform("_p", lambda s: s["prediction"])).alias("predictions"),
     )
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score requests as they arrive with the champion; returns the scored-record log."""
+    from churnwatch.streaming.jobs import stream_request_scoring
+
+    model, entry = champion(spark, data_dir)
+    return stream_request_scoring(spark, data_dir, model, model_label(entry))
