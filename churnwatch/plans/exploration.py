@@ -6,13 +6,16 @@ Every job takes the Spark session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwatch.operators import datasets, explore, features, quality
 from churnwatch.plans.common import tables, write_and_read
 from churnwatch.schema import FEATURE_COLUMNS, SOURCE_TABLES
+from churnwatch.operators.feature_store import FeatureStore
+from churnwatch.sources.csv_ingest import ingest_csv
 from churnwatch.sources.workspace import assert_unique_key, table_location
 
 
@@ -108,3 +111,29 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, rows in quality.quarantine_rows(customers, tickets, labels).items():
         rows.write.mode("overwrite").parquet(table_location(spark, data_dir, f"quarantine_{table}"))
     return quality.source_quality_report(customers, tickets, labels)
+
+
+ARRIVAL_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
+def upsert_feature_table(spark: SparkSession, data_dir: str, cutoff: datetime = ARRIVAL_CUTOFF) -> DataFrame:
+    """Keep the feature table current by merging newly arrived tickets.
+
+    The store is first built from tickets created before ``cutoff``; the rest
+    arrive as one batch and are merged, touching only the customers it names.
+    Running the job again merges nothing new and leaves the table as it is.
+    """
+    customers, tickets = tables(spark, data_dir, "customers", "service_tickets")
+    store = FeatureStore(spark, table_location(spark, data_dir, "feature_store"))
+    created = F.col("created_date")
+    if not store.commits():
+        store.build(tickets.filter(created < F.lit(cutoff)), cutoff)
+    batch = tickets.filter(created >= F.lit(cutoff))
+    arrived = batch.agg(F.max("created_date")).first()[0] or cutoff
+    store.merge(batch, arrived)
+    return store.table(customers)
+
+
+def ingest_source_csv(spark: SparkSession, data_dir: str, csv_folder: str) -> DataFrame:
+    """Load the three source CSV files of ``csv_folder`` into workspace tables."""
+    return ingest_csv(spark, csv_folder, SOURCE_TABLES, table_location(spark, data_dir, "ingested"))
