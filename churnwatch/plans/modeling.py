@@ -219,3 +219,23 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model, entry = champion(spark, data_dir)
     return stream_request_scoring(spark, data_dir, model, model_label(entry))
+
+
+def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test customer and encoded slot: value, contribution to the log-odds, base value."""
+    from pyspark.ml import PipelineModel
+
+    from churnwatch.operators.explain import explain
+
+    model, entry = champion(spark, data_dir)
+    customers, tickets, labels = tables(spark, data_dir, "customers", "service_tickets", "churn_labels")
+    inputs = datasets.scoring_inputs(labels, customers, tickets, "test")
+    names = [n for n, _, _ in preprocess.slot_names(PipelineModel(stages=model.stages[:-1]))]
+    return explain(spark, model, entry["path"], inputs, names)
+
+
+def contribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded slots ranked by mean absolute contribution on the test split."""
+    from churnwatch.operators.explain import importance
+
+    return importance(explain_churn_model(spark, data_dir))
