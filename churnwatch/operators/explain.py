@@ -131,6 +131,64 @@ def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
     recurse(0, [], 1.0, 1.0, -1)
 
 
+def _leaf_paths(tree: dict):
+    """Every root-to-leaf path as (leaf, [(node, child), ...])."""
+    out, stack = [], [(0, [])]
+    left, right = tree["left"], tree["right"]
+    while stack:
+        node, steps = stack.pop()
+        if left[node] < 0:
+            out.append((node, steps))
+            continue
+        stack.append((left[node], steps + [(node, left[node])]))
+        stack.append((right[node], steps + [(node, right[node])]))
+    return out
+
+
+def tree_shap_batch(tree: dict, X: np.ndarray, phi: np.ndarray, scale: float) -> None:
+    """``tree_shap`` for every row of ``X`` at once.
+
+    On one root-to-leaf path a row matters only through which of the path's
+    features it follows (every split on that feature satisfied or not), so
+    the path weights are computed once per pattern of at most 2^depth and
+    scattered to the rows with that pattern.  The weights do not depend on
+    the order of the path's elements, so this equals the recursive walk.
+    """
+    cover, value = tree["cover"], tree["value"]
+    n = X.shape[0]
+    for leaf, steps in _leaf_paths(tree):
+        if not steps:
+            continue
+        feats, zero, follows = [], [], []
+        for node, child in steps:
+            d = int(tree["feature"][node])
+            cats = tree["categories"][node]
+            col = X[:, d]
+            went_left = np.isin(col, list(cats)) if cats is not None else col <= tree["threshold"][node]
+            ok = went_left if child == tree["left"][node] else ~went_left
+            ratio = cover[child] / cover[node]
+            if d in feats:
+                k = feats.index(d)
+                zero[k] *= ratio
+                follows[k] &= ok
+            else:
+                feats.append(d)
+                zero.append(ratio)
+                follows.append(ok.copy())
+        bits = np.zeros(n, dtype=np.int64)
+        for k, f in enumerate(follows):
+            bits |= f.astype(np.int64) << k
+        for pattern in np.unique(bits):
+            ones = [float((pattern >> k) & 1) for k in range(len(feats))]
+            path = _extend([], 1.0, 1.0, -1)
+            for k in range(len(feats)):
+                path = _extend(path, zero[k], ones[k], feats[k])
+            rows = bits == pattern
+            for i in range(1, len(path)):
+                w = sum(e[3] for e in _unwind(path, i))
+                phi[rows, path[i][0]] += scale * w * (path[i][2] - path[i][1]) * value[leaf]
+
+
 def expected_value(tree: dict) -> float:
     """Cover-weighted mean leaf value of a tree."""
     leaves = tree["left"] < 0
@@ -145,23 +203,18 @@ def explain_rows(trees: list[dict], weights: list[float], names: list[str]):
 
     def run(batches):
         for pdf in batches:
-            ids, xs, phis = [], [], []
-            for cid, x in zip(pdf["customer_id"], pdf["x"]):
-                x = np.asarray(x, dtype=float)
-                phi = np.zeros(n_slots)
-                for s, t in zip(scales, trees):
-                    tree_shap(t, x, phi, s)
-                ids.append(cid)
-                xs.append(x)
-                phis.append(phi)
-            if not ids:
+            if len(pdf) == 0:
                 continue
+            X = np.vstack([np.asarray(x, dtype=float) for x in pdf["x"]])
+            phi = np.zeros_like(X)
+            for s, t in zip(scales, trees):
+                tree_shap_batch(t, X, phi, s)
             yield pd.DataFrame(
                 {
-                    "customer_id": np.repeat(np.array(ids, dtype=object), n_slots),
-                    "feature_name": np.tile(np.array(names, dtype=object), len(ids)),
-                    "feature_value": np.concatenate(xs),
-                    "contribution": np.concatenate(phis),
+                    "customer_id": np.repeat(pdf["customer_id"].to_numpy(dtype=object), n_slots),
+                    "feature_name": np.tile(np.array(names, dtype=object), len(pdf)),
+                    "feature_value": X.ravel(),
+                    "contribution": phi.ravel(),
                     "base_value": base,
                 }
             )
