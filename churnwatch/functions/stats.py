@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Ship this module's functions with the task instead of importing the package
 # on every executor.
@@ -70,7 +71,7 @@ def chi2_sf(statistic: float, dof: float) -> float:
     return upper_gamma_regularized(dof / 2.0, statistic / 2.0)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def chi2_pvalue_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([chi2_sf(s, d) for s, d in zip(statistic, dof)], dtype="float64")
 
