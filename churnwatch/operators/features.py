@@ -109,7 +109,7 @@ FROM t WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
 
-# The feature columns without the run stamp, used by several reference queries.
+# The feature columns without the run stamp, shared by several reference SQL statements.
 FEATURES_CTE_SQL = """
 c AS (SELECT DISTINCT ON (customer_id) * FROM customers),
 t AS (SELECT DISTINCT ON (ticket_id) * FROM service_tickets),
