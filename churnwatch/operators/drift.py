@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from churnwatch.functions import round_half_up
 from churnwatch.functions.stats import chi2_pvalue, ks_pvalue
 from churnwatch.operators.monitor import AS_OF, long_values, window_rows
-from churnwatch.operators.running import cumulative, exact_quantiles
+from churnwatch.operators.running import choose_buckets, cumulative, exact_quantiles
+from churnwatch.sources.workspace import materialize
 from churnwatch.schema import MONITOR_CATEGORICAL, MONITOR_NUMERIC
 
 WGROUP = ["model_id", "window_date", "column_name"]
@@ -139,21 +140,121 @@ def _with_sizes(frame: DataFrame, p: DataFrame, q: DataFrame, stats: DataFrame)
 def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
     """KS statistic and p-value, and Wasserstein distance, per model, window and column.
 
-    Over pooled distinct values x: D = max |Fp(x) - Fq(x)| and
-    W = sum |Fp(x) - Fq(x)| * (x' - x) for consecutive values x < x'.
+    Definitions over pooled distinct values x: D = max |Fp(x) - Fq(x)| and
+    W = sum |Fp(x) - Fq(x)| * (x' - x) over consecutive values, i.e. the
+    integral of |Fp - Fq|.
+
+    The baseline is never replicated per window.  Per model and column, one
+    ordered pass over baseline and window points carries the baseline CDF Fp
+    and its integral G to every window point (running maxima act as an as-of
+    lookup), and a second pass by CDF level finds, for every window level Q,
+    the first baseline point c where Fp reaches Q.  Between consecutive window
+    points a < b, Fq is the constant Q, so the interval's KS candidates are
+    Fp(a) and Fp(b-), and its share of W is
+    Q(c' - a) - (G(c') - G(a)) + (G(b) - G(c')) - Q(b - c') with c' = c clamped
+    to [a, b].  Work is proportional to baseline plus window points.
     """
     p, q = inputs.numeric_counts(cols)
-    pooled = p.join(inputs.windows, "model_id", "inner").join(q, WGROUP + ["value"], "full_outer")
-    pooled = pooled.fillna(0, ["p_cnt", "q_cnt"])
-    cum = cumulative(pooled, WGROUP, "value", ["p_cnt", "q_cnt"], with_next=True)
-    n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("_n"))
-    m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("_m"))
-    j = cum.join(n, BGROUP, "inner").join(m, WGROUP, "inner")
-    gap = F.abs(F.col("cum_p_cnt") / F.col("_n") - F.col("cum_q_cnt") / F.col("_m"))
-    stats = j.groupBy(*WGROUP).agg(
-        F.max(gap).alias("statistic"),
-        F.sum(F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))).alias("wasserstein_distance"),
+    p, q = materialize(p), materialize(q)
+    n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
+    m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
+    # One ordered task per group is safe when every group is proven small.
+    by_model = choose_buckets(p.select(*BGROUP).unionByName(q.select(*BGROUP)), BGROUP)
+    by_window = choose_buckets(q, WGROUP)
+
+    # Baseline CDF at its own points and G(b) = integral of Fp up to b.
+    pc = cumulative(p, BGROUP, "value", ["p_cnt"], by_model, with_next=True).join(n, BGROUP, "inner")
+    pc = pc.select(
+        *BGROUP,
+        "value",
+        "p_cnt",
+        (F.col("cum_p_cnt") / F.col("n")).alias("fp"),
+        F.coalesce((F.col("cum_p_cnt") / F.col("n")) * (F.col("next_value") - F.col("value")), F.lit(0.0)).alias("t"),
+    )
+    pg = cumulative(pc, BGROUP, "value", ["t"], by_model).withColumn("g", F.col("cum_t") - F.col("t"))
+    top = pg.groupBy(*BGROUP).agg(F.max("value").alias("b_max"), F.max_by("g", "value").alias("g_max"))
+
+    # As-of by value: Fp(w), Fp(w-) and G(w) at every distinct window value.
+    wv = q.select(*BGROUP, "value").distinct()
+    union_v = pg.select(*BGROUP, "value", F.lit(0).alias("side"), F.col("value").alias("b"), "fp", "g").unionByName(
+        wv.select(
+            *BGROUP,
+            "value",
+            F.lit(1).alias("side"),
+            F.lit(None).cast("double").alias("b"),
+            F.lit(None).cast("double").alias("fp"),
+            F.lit(None).cast("double").alias("g"),
+        )
+    )
+    carried = cumulative(union_v, BGROUP, "value", [], by_model, max_cols=["b", "fp", "g"], tie_col="side")
+    at_w = (
+        carried.filter(F.col("side") == 1)
+        .join(p.select(*BGROUP, "value", F.col("p_cnt").alias("p_eq")), BGROUP + ["value"], "left")
+        .join(n, BGROUP, "inner")
+        .select(
+            *BGROUP,
+            "value",
+            F.coalesce(F.col("run_fp"), F.lit(0.0)).alias("fp_le"),
+            (F.coalesce(F.col("run_fp"), F.lit(0.0)) - F.coalesce(F.col("p_eq"), F.lit(0)) / F.col("n")).alias("fp_lt"),
+            F.coalesce(F.col("run_g") + F.col("run_fp") * (F.col("value") - F.col("run_b")), F.lit(0.0)).alias("g_w"),
+        )
+    )
+
+    # Window CDF level Q at each window point, and the next window point.
+    qc = cumulative(q, WGROUP, "value", ["q_cnt"], by_window, with_next=True).join(m, WGROUP, "inner")
+    qc = qc.select(
+        *WGROUP,
+        "value",
+        "next_value",
+        (F.col("cum_q_cnt") == F.col("q_cnt")).alias("first"),
+        (F.col("cum_q_cnt") / F.col("m")).alias("level"),
+    )
+
+    # Crossing: for each level Q, the first baseline point c with Fp(c) >= Q, and G(c).
+    levels = pg.select(
+        *BGROUP, (-F.col("fp")).alias("neg"), F.lit(0).alias("side"), (-F.col("value")).alias("nb"), (-F.col("g")).alias("ng")
+    ).unionByName(
+        qc.select(*BGROUP, "level").distinct().select(
+            *BGROUP,
+            (-F.col("level")).alias("neg"),
+            F.lit(1).alias("side"),
+            F.lit(None).cast("double").alias("nb"),
+            F.lit(None).cast("double").alias("ng"),
+        )
+    )
+    crossed = cumulative(levels, BGROUP, "neg", [], by_model, max_cols=["nb", "ng"], tie_col="side")
+    cross = crossed.filter(F.col("side") == 1).select(
+        *BGROUP, (-F.col("neg")).alias("level"), (-F.col("run_nb")).alias("c"), (-F.col("run_ng")).alias("g_c")
+    )
+
+    nxt = at_w.select(*BGROUP, F.col("value").alias("next_value"), F.col("fp_lt").alias("fp_lt_next"), F.col("g_w").alias("g_next"))
+    w = (
+        qc.join(at_w, BGROUP + ["value"], "inner")
+        .join(nxt, BGROUP + ["next_value"], "left")
+        .join(cross, BGROUP + ["level"], "left")
+        .join(top, BGROUP, "inner")
+    )
+    a, b, lvl = F.col("value"), F.col("next_value"), F.col("level")
+    c = F.col("c")
+    c_clamped = F.when(c <= a, a).when(c >= b, b).otherwise(c)
+    g_clamped = F.when(c <= a, F.col("g_w")).when(c >= b, F.col("g_next")).otherwise(F.col("g_c"))
+    middle = (
+        lvl * (c_clamped - a)
+        - (g_clamped - F.col("g_w"))
+        + (F.col("g_next") - g_clamped)
+        - lvl * (b - c_clamped)
+    )
+    tail = F.when(a < F.col("b_max"), (F.col("b_max") - a) - (F.col("g_max") - F.col("g_w"))).otherwise(F.lit(0.0))
+    area = (
+        F.when(b.isNull(), tail).otherwise(middle)
+        + F.when(F.col("first"), F.col("g_w")).otherwise(F.lit(0.0))
+    )
+    gap = F.greatest(
+        F.abs(F.col("fp_le") - lvl),
+        F.when(b.isNotNull(), F.abs(F.col("fp_lt_next") - lvl)).otherwise(F.lit(0.0)),
+        F.when(F.col("first"), F.col("fp_lt")).otherwise(F.lit(0.0)),
     )
+    stats = w.groupBy(*WGROUP).agg(F.max(gap).alias("statistic"), F.sum(area).alias("wasserstein_distance"))
     out = _with_sizes(inputs.frame(cols), p, q, stats)
     return out.select(
         *WGROUP,

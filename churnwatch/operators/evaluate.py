@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions import model_version, round_half_up
 from churnwatch.operators.monitor import distinct_log
 from churnwatch.operators.running import cumulative
+from churnwatch.sources.workspace import materialize
 
 EPS = 1e-15
 
@@ -86,6 +87,7 @@ def _score_steps(scored: DataFrame, group: list[str]) -> DataFrame:
         .groupBy(*group, "score")
         .agg(F.count_if(F.col("actual")).alias("pos"), F.count_if(~F.col("actual")).alias("neg"))
     )
+    counts = materialize(counts)
     totals = counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = cumulative(counts, group, "score", ["pos", "neg"])
     return cum.join(totals, group, "inner").select(

@@ -26,23 +26,49 @@ def _bucketed(df: DataFrame, group_cols: list[str], order_col: str, buckets: int
     )
 
 
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    """Rows in the largest group (one small aggregate; only the number reaches the driver)."""
+    row = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def choose_buckets(df: DataFrame, group_cols: list[str], buckets: int = 32, limit: int = SINGLE_TASK_ROWS) -> int:
+    """1 (one ordered task per group) when every group is proven small, else ``buckets``."""
+    return 1 if largest_group(df, group_cols) <= limit else buckets
+
+
 def cumulative(
     df: DataFrame,
     group_cols: list[str],
     order_col: str,
     sum_cols: list[str],
-    buckets: int = 32,
+    buckets: int | None = None,
     with_next: bool = False,
+    max_cols: list[str] | None = None,
+    tie_col: str | None = None,
 ) -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over rows of the group ordered at or before this row.
+    """Add running totals in ``order_col`` order within each group.
 
-    ``df`` must hold one row per group and distinct, non-null ``order_col``
-    value (aggregate to value counts first).  With ``with_next`` also add
-    ``next_value``, the next larger value in the group (null for the largest).
+    ``cum_<c>`` is the sum of ``c`` over the group's rows at or before this
+    row, and ``run_<c>`` (for ``max_cols``) the running maximum, which carries
+    the latest non-null value forward when ``c`` never decreases.  Rows are
+    ordered by ``order_col`` and then ``tie_col``; ``order_col`` must not be
+    null, and without ``tie_col`` it must be distinct within a group.  With
+    ``with_next`` also add ``next_value``, the next larger ``order_col`` in
+    the group (null for the largest).
     """
+    max_cols = max_cols or []
+    if buckets is None:
+        buckets = choose_buckets(df, group_cols)
+    if buckets <= 1:
+        return _cumulative_by_group(df, group_cols, order_col, sum_cols, with_next, max_cols, tie_col)
     b = _bucketed(df, group_cols, order_col, buckets)
     totals = b.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_bt_{c}") for c in sum_cols],
+        *[F.max(c).alias(f"_bm_{c}") for c in max_cols],
         F.min(order_col).alias("_bmin"),
     )
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,23 +77,40 @@ def cumulative(
         *group_cols,
         "_bucket",
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.max(f"_bm_{c}").over(before).alias(f"_moff_{c}") for c in max_cols],
         F.lead("_bmin").over(by_bucket).alias("_next_bucket_min"),
     )
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
+    order = [order_col] + ([tie_col] if tie_col else [])
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
     local = b.select(
         "*",
         *[F.sum(c).over(running).alias(f"_loc_{c}") for c in sum_cols],
+        *[F.max(c).over(running).alias(f"_mloc_{c}") for c in max_cols],
         F.lead(order_col).over(inside).alias("_lead"),
     )
     joined = local.join(offsets, group_cols + ["_bucket"], "inner")
     out_cols = [F.col(c) for c in df.columns]
     out_cols += [(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols]
+    out_cols += [F.greatest(F.col(f"_mloc_{c}"), F.col(f"_moff_{c}")).alias(f"run_{c}") for c in max_cols]
     if with_next:
         out_cols.append(F.coalesce(F.col("_lead"), F.col("_next_bucket_min")).alias("next_value"))
     return joined.select(*out_cols)
 
 
+def _cumulative_by_group(df, group_cols, order_col, sum_cols, with_next, max_cols, tie_col) -> DataFrame:
+    """The same running totals with one ordered window per group, for groups of proven small size."""
+    order = [order_col] + ([tie_col] if tie_col else [])
+    ordered = Window.partitionBy(*group_cols).orderBy(*order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    cols = [F.col(c) for c in df.columns]
+    cols += [F.sum(c).over(running).alias(f"cum_{c}") for c in sum_cols]
+    cols += [F.max(c).over(running).alias(f"run_{c}") for c in max_cols]
+    if with_next:
+        cols.append(F.lead(order_col).over(ordered).alias("next_value"))
+    return df.select(*cols)
+
+
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """Rows per group and distinct non-null value, with optional extra sums."""
     aggs = [F.count(F.lit(1)).alias("cnt")]
@@ -82,7 +125,7 @@ def exact_quantiles(
     value_col: str,
     probs: list[float],
     out_col: str = "quantiles",
-    buckets: int = 32,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group from value counts.
 
@@ -93,6 +136,9 @@ def exact_quantiles(
     default.  Each order statistic is the smallest value whose running count
     exceeds its rank, found by one conditional ``min`` per rank.
     """
+    from churnwatch.sources.workspace import materialize
+
+    counts = materialize(counts)
     cum = cumulative(counts, group_cols, value_col, ["cnt"], buckets)
     totals = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("_n"))
     ranked = cum.join(totals, group_cols, "inner")

@@ -164,8 +164,8 @@ def raise_alerts(spark: SparkSession, data_dir: str, alerts: DataFrame) -> DataF
 def drift_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Alert rows, highest PSI first; the job signals when any row is returned."""
     alerts = drift.drift_alerts(*_log_and_baseline(spark, data_dir), as_of)
-    raise_alerts(spark, data_dir, alerts)
-    return alerts
+    stored = raise_alerts(spark, data_dir, alerts)
+    return stored.orderBy(F.col("psi").desc_nulls_last(), F.col("pvalue").asc_nulls_last(), "column_name", "window_date", "model_id")
 
 
 def refresh_monitor_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, source: DataFrame | None = None) -> DataFrame:

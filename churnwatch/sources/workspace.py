@@ -84,3 +84,13 @@ def assert_unique_key(df: DataFrame, keys: list[str], what: str = "table") -> No
     if bad:
         sample = ", ".join(str(tuple(r[k] for k in keys)) for r in bad)
         raise ValueError(f"{what}: null or repeated key {keys}: {sample}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage (a lost executor recomputes from the checkpoint, not from
+    the sources) and lets a result that several later steps read be computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
