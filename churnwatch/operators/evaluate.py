@@ -23,9 +23,10 @@ EPS = 1e-15
 
 def scored_rows(log: DataFrame) -> DataFrame:
     """Distinct log rows with a known outcome: group, actual, predicted and score."""
+    # Copies of a request are identical, so filtering before the de-duplication
+    # is equivalent and lets the filter reach the scan.
     return (
-        distinct_log(log)
-        .filter(F.col("churn_label").isNotNull())
+        distinct_log(log.filter(F.col("churn_label").isNotNull()))
         .select(
             "model_id",
             "inference_timestamp",

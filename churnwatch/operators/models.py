@@ -208,19 +208,25 @@ def _val_scores(fitted, va: DataFrame) -> dict:
     return evaluate_scores(probability_of_churn(fitted.transform(va)))
 
 
-def tune(train: DataFrame, val: DataFrame, n_trials: int = 10, seed: int = SEED, parallelism: int = 4):
+def tune(train: DataFrame, val: DataFrame, n_trials: int = 10, seed: int = SEED, parallelism: int | None = None):
     """Seeded random search over boosted-tree settings, scored on validation F1 and AUC.
 
-    The encoding is fitted once; trials run concurrently (each fit is its
-    own set of distributed jobs).  Returns (trial rows, best params).
+    The encoding is fitted once; trials run concurrently (each fit is a long
+    chain of small distributed jobs, so concurrent fits share the executors
+    instead of leaving them idle).  Each trial's fit is seeded, so the best
+    trial's fitted model is exactly what a refit of its settings on the same
+    train rows gives; it is returned as the refit instead of being fitted twice.
+    Returns (trial rows, best params, best PipelineModel).
     """
+    parallelism = parallelism or n_trials
     rng = random.Random(seed)
     draws = [_draw_gbt(rng) for _ in range(n_trials)]
-    _, tr, va = _encoded(train, val)
+    encoder, tr, va = _encoded(train, val)
+    fitted = {}
 
     def run(i):
-        fitted = _gbt_from(draws[i], seed + i).fit(tr)
-        return i, _val_scores(fitted, va)
+        fitted[i] = _gbt_from(draws[i], seed + i).fit(tr)
+        return i, _val_scores(fitted[i], va)
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -231,7 +237,8 @@ def tune(train: DataFrame, val: DataFrame, n_trials: int = 10, seed: int = SEED,
     order = sorted(range(n_trials), key=lambda i: (-(results[i]["f1"] or 0.0), i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(i, draws[i], results[i]["f1"], results[i]["auc"], rank[i], rank[i] == 1) for i in range(n_trials)]
-    return rows, draws[order[0]]
+    best = order[0]
+    return rows, draws[best], PipelineModel(stages=list(encoder.stages) + [fitted[best]])
 
 
 FAMILIES = ["boosted_trees", "logistic_regression", "decision_tree", "random_forest"]
@@ -265,7 +272,7 @@ def auto_classify(
     max_trials: int = 20,
     timeout_s: float = 600.0,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ):
     """Search four classifier families within a trial and time budget; best by validation F1.
 

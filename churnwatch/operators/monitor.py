@@ -33,6 +33,15 @@ def clean_log(log: DataFrame) -> DataFrame:
     return distinct_log(log).withColumn("inference_date", utc_day("inference_timestamp"))
 
 
+def by_date_ranges(df: DataFrame, date_col: str = "inference_date") -> DataFrame:
+    """Range-partition by (date, request_id) before a date-partitioned write.
+
+    Each task then writes a contiguous run of dates (few files per date), and a
+    date holding a large share of the rows is still split over several tasks.
+    """
+    return df.repartitionByRange(date_col, "request_id")
+
+
 def window_rows(log: DataFrame, as_of: datetime = AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Distinct log rows with as_of - lookback <= inference_timestamp <= as_of, dated by UTC day."""
     lower = as_of - timedelta(days=lookback_days)

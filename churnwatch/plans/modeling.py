@@ -78,12 +78,11 @@ def train_churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_churn_classifier(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """Ten seeded boosted-tree trials scored on validation; the best settings are refitted and saved."""
     train, val = training_frames(spark, data_dir)
-    rows, best = models.tune(train, val, n_trials)
+    rows, best, refit = models.tune(train, val, n_trials)
     trials = spark.createDataFrame(
         rows, "trial int, params map<string,double>, val_f1 double, val_auc double, rank int, is_best boolean"
     )
     stored = write_and_read(spark, data_dir, "tuning_trials", trials)
-    refit = models.fit_pipeline(train, models._gbt_from(best, models.SEED))
     registry = Registry(spark, data_dir)
     entry = registry.register(refit, MODEL_NAME, params=best)
     registry.set_alias("tuned", entry["version"])

@@ -20,7 +20,7 @@ from churnwatch.plans.common import log, tables, write_and_read
 def clean_inference_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct log rows stored partitioned by UTC ``inference_date``; returns the stored table."""
     (raw,) = tables(spark, data_dir, "inference_log")
-    cleaned = monitor.clean_log(raw)
+    cleaned = monitor.by_date_ranges(monitor.clean_log(raw))
     return write_and_read(spark, data_dir, "inference_log_clean", cleaned, ["inference_date"])
 
 
@@ -209,7 +209,7 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = A
     Returns the alert rows (empty when nothing drifted).
     """
     raw, labels, base = tables(spark, data_dir, "inference_log", "churn_labels", "scoring_baseline")
-    cleaned = monitor.clean_log(monitor.attach_labels(raw, labels))
+    cleaned = monitor.by_date_ranges(monitor.clean_log(monitor.attach_labels(raw, labels)))
     stored = write_and_read(spark, data_dir, "inference_log_clean", cleaned, ["inference_date"])
     refresh_monitor_tables(spark, data_dir, as_of, source=stored)
     alerts = drift.drift_alerts(stored, base, as_of)
