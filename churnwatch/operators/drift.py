@@ -168,6 +168,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
         *BGROUP,
         "value",
         "p_cnt",
+        F.col("cum_p_cnt").alias("cp"),
         (F.col("cum_p_cnt") / F.col("n")).alias("fp"),
         F.coalesce((F.col("cum_p_cnt") / F.col("n")) * (F.col("next_value") - F.col("value")), F.lit(0.0)).alias("t"),
     )
@@ -176,17 +177,19 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
 
     # As-of by value: Fp(w), Fp(w-) and G(w) at every distinct window value.
     wv = q.select(*BGROUP, "value").distinct()
-    union_v = pg.select(*BGROUP, "value", F.lit(0).alias("side"), F.col("value").alias("b"), "fp", "g").unionByName(
+    union_v = pg.select(*BGROUP, "value", F.lit(0).alias("side"), F.col("value").alias("b"), "cp", "g").unionByName(
         wv.select(
             *BGROUP,
             "value",
             F.lit(1).alias("side"),
             F.lit(None).cast("double").alias("b"),
-            F.lit(None).cast("double").alias("fp"),
+            F.lit(None).cast("bigint").alias("cp"),
             F.lit(None).cast("double").alias("g"),
         )
     )
-    carried = cumulative(union_v, BGROUP, "value", [], by_model, max_cols=["b", "fp", "g"], tie_col="side")
+    carried = cumulative(union_v, BGROUP, "value", [], by_model, max_cols=["b", "cp", "g"], tie_col="side")
+    # Counts stay integers until one division, so equal shares compare exactly.
+    le = F.coalesce(F.col("run_cp"), F.lit(0))
     at_w = (
         carried.filter(F.col("side") == 1)
         .join(p.select(*BGROUP, "value", F.col("p_cnt").alias("p_eq")), BGROUP + ["value"], "left")
@@ -194,9 +197,11 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
         .select(
             *BGROUP,
             "value",
-            F.coalesce(F.col("run_fp"), F.lit(0.0)).alias("fp_le"),
-            (F.coalesce(F.col("run_fp"), F.lit(0.0)) - F.coalesce(F.col("p_eq"), F.lit(0)) / F.col("n")).alias("fp_lt"),
-            F.coalesce(F.col("run_g") + F.col("run_fp") * (F.col("value") - F.col("run_b")), F.lit(0.0)).alias("g_w"),
+            (le / F.col("n")).alias("fp_le"),
+            ((le - F.coalesce(F.col("p_eq"), F.lit(0))) / F.col("n")).alias("fp_lt"),
+            F.coalesce(
+                F.col("run_g") + (F.col("run_cp") / F.col("n")) * (F.col("value") - F.col("run_b")), F.lit(0.0)
+            ).alias("g_w"),
         )
     )
 
@@ -238,12 +243,18 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     c = F.col("c")
     c_clamped = F.when(c <= a, a).when(c >= b, b).otherwise(c)
     g_clamped = F.when(c <= a, F.col("g_w")).when(c >= b, F.col("g_next")).otherwise(F.col("g_c"))
-    middle = (
+    crossing = (
         lvl * (c_clamped - a)
         - (g_clamped - F.col("g_w"))
         + (F.col("g_next") - g_clamped)
         - lvl * (b - c_clamped)
     )
+    # With no baseline point strictly between a and b, Fp is constant there and
+    # the area is a plain rectangle; otherwise use the crossing split (an
+    # integral of an absolute value, so never below zero).
+    middle = F.when(
+        F.col("fp_lt_next") == F.col("fp_le"), F.abs(F.col("fp_le") - lvl) * (b - a)
+    ).otherwise(F.greatest(crossing, F.lit(0.0)))
     tail = F.when(a < F.col("b_max"), (F.col("b_max") - a) - (F.col("g_max") - F.col("g_w"))).otherwise(F.lit(0.0))
     area = (
         F.when(b.isNull(), tail).otherwise(middle)
