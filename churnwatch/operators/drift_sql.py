@@ -215,3 +215,10 @@ STREAM_DRIFT_PSI_SQL = DRIFT_PSI_SQL.replace(
         AND inference_timestamp <= TIMESTAMPTZ '2025-10-01 00:00:00+00'""",
     "",
 )
+
+
+PROFILE_REPORT_SQL = (
+    "SELECT column_name, \"window\", model_id, count, avg, stddev, min, max, percent_zeros, percent_nulls FROM ("
+    + PROFILE_COLUMNS_SQL
+    + ") WHERE log_type = 'INPUT' ORDER BY column_name, \"window\".start, model_id"
+)

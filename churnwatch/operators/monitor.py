@@ -200,6 +200,15 @@ def profile_columns(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF
     return inp.unionByName(base)
 
 
+def profile_report(profile: DataFrame) -> DataFrame:
+    """The INPUT statistics of a profile table, sorted by column and window."""
+    return (
+        profile.filter(F.col("log_type") == "INPUT")
+        .select("column_name", "window", "model_id", "count", "avg", "stddev", "min", "max", "percent_zeros", "percent_nulls")
+        .orderBy("column_name", F.col("window.start"), "model_id")
+    )
+
+
 _PROFILE_STATS = [
     "column_name",
     "count",
@@ -374,6 +383,7 @@ w AS (SELECT DISTINCT * FROM inference_log
         AND inference_timestamp <= TIMESTAMPTZ '2025-10-01 00:00:00+00'),
 wd AS (SELECT *, CAST(timezone('UTC', inference_timestamp) AS DATE) AS window_date FROM w)"""
 
+
 LOOKBACK_WINDOWS_SQL = (
     "WITH"
     + _WINDOW_ROWS_SQL

@@ -94,6 +94,12 @@ def profile_columns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return monitor.profile_columns(lg, base, as_of)
 
 
+def profile_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """INPUT profile statistics of every numeric monitored column, sorted by column and window."""
+    lg, base = _log_and_baseline(spark, data_dir)
+    return monitor.profile_report(monitor.profile_columns(lg, base, as_of))
+
+
 def approx_profile_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     return monitor.approx_profile_quantiles(_log(spark, data_dir), as_of)
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwatch.sources.csv_ingest import is_file
 from churnwatch.sources.tables import table_path
 from churnwatch.sources.workspace import workspace
 
@@ -30,7 +31,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A table stored as one file: stream the folder, filtered to that file.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

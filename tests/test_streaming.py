@@ -53,3 +53,25 @@ def test_window_counts_resume(spark, small):
     parts[1].coalesce(1).write.mode("append").parquet(table)
     final = jobs.stream_window_manifest(spark, folder)
     assert not compare(final, duck(small), monitor.WINDOW_MANIFEST_SQL)
+
+
+def test_request_scoring_resumes_without_loss_or_repeats(spark, small):
+    from churnwatch.operators.requests import parse_requests, request_status
+    from churnwatch.plans import modeling
+
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    for name in ("customers", "service_tickets", "churn_labels"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    table = os.path.join(folder, "scoring_requests.parquet")
+    parts = _split_copy(spark, small, folder, "scoring_requests", "received_at", ["2025-08-15"])
+    parts[0].coalesce(1).write.mode("append").parquet(table)
+    modeling.score_request_stream(spark, folder)
+    # the later file also re-sends every earlier request
+    parts[1].unionByName(parts[0]).coalesce(1).write.mode("append").parquet(table)
+    final = modeling.score_request_stream(spark, folder)
+    requests = spark.read.parquet(os.path.join(small, "scoring_requests.parquet"))
+    parsed = parse_requests(requests)
+    ok = request_status(parsed).filter(F.col("error").isNull()).select("request_id")
+    expected = parsed.join(ok, "request_id", "left_semi").select(F.sum(F.size("_records"))).first()[0]
+    assert final.count() == expected
+    assert final.select("request_id", "record_index").distinct().count() == expected
