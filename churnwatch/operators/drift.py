@@ -36,6 +36,7 @@ class DriftInputs:
         self.rows = window_rows(log, as_of)
         self.baseline = baseline
         self.windows = self.rows.select("model_id", "window_date").distinct()
+        self._counts = {}
 
     def frame(self, cols: list[str]) -> DataFrame:
         """One row per model, window with a row, and column (a generator, not a cross join)."""
@@ -44,7 +45,37 @@ class DriftInputs:
         )
 
     def numeric_counts(self, cols: list[str] = MONITOR_NUMERIC):
-        """Value counts: baseline per (model, column, value), window per (model, day, column, value)."""
+        """Value counts: baseline per (model, column, value), window per (model, day, column, value).
+
+        Computed once per run and kept in the checkpoint folder: every numeric
+        metric (KS, Wasserstein, binned shares) starts from these small tables.
+        """
+        key = ("numeric", tuple(cols))
+        if key not in self._counts:
+            p, q = self._numeric_counts(cols)
+            self._counts[key] = (materialize(p), materialize(q))
+        return self._counts[key]
+
+    def categorical_counts(self, cols: list[str] = MONITOR_CATEGORICAL):
+        """Value counts of the text columns, as stored, computed once per run."""
+        key = ("categorical", tuple(cols))
+        if key not in self._counts:
+            q = (
+                _long_text(self.rows, ["model_id", "window_date"], cols)
+                .filter(F.col("bin").isNotNull())
+                .groupBy(*WGROUP, "bin")
+                .agg(F.count(F.lit(1)).alias("q_cnt"))
+            )
+            p = (
+                _long_text(self.baseline, ["model_id"], cols)
+                .filter(F.col("bin").isNotNull())
+                .groupBy(*BGROUP, "bin")
+                .agg(F.count(F.lit(1)).alias("p_cnt"))
+            )
+            self._counts[key] = (materialize(p), materialize(q))
+        return self._counts[key]
+
+    def _numeric_counts(self, cols: list[str]):
         q = (
             long_values(self.rows, ["model_id", "window_date"], cols)
             .filter(F.col("value").isNotNull())
@@ -78,18 +109,7 @@ class DriftInputs:
             parts_p.append(bin_of(p).groupBy(*BGROUP, "bin").agg(F.sum("p_cnt").alias("p_cnt")))
             parts_q.append(bin_of(q).groupBy(*WGROUP, "bin").agg(F.sum("q_cnt").alias("q_cnt")))
         if cat_cols:
-            q = (
-                _long_text(self.rows, ["model_id", "window_date"], cat_cols)
-                .filter(F.col("bin").isNotNull())
-                .groupBy(*WGROUP, "bin")
-                .agg(F.count(F.lit(1)).alias("q_cnt"))
-            )
-            p = (
-                _long_text(self.baseline, ["model_id"], cat_cols)
-                .filter(F.col("bin").isNotNull())
-                .groupBy(*BGROUP, "bin")
-                .agg(F.count(F.lit(1)).alias("p_cnt"))
-            )
+            p, q = self.categorical_counts(cat_cols)
             parts_p.append(p)
             parts_q.append(q)
         p_all = parts_p[0] if len(parts_p) == 1 else parts_p[0].unionByName(parts_p[1])
@@ -155,7 +175,6 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     to [a, b].  Work is proportional to baseline plus window points.
     """
     p, q = inputs.numeric_counts(cols)
-    p, q = materialize(p), materialize(q)
     n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
     m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
     # One ordered task per group is safe when every group is proven small.
