@@ -207,3 +207,17 @@ def test_window_edge_rows_belong_to_their_start_day(spark):
     windows = monitor.lookback_windows(log_frame(spark, rows)).collect()
     starts = sorted(r["window"]["start"].replace(tzinfo=None) for r in windows)
     assert starts == [datetime(2025, 9, 1), datetime(2025, 9, 20)]
+
+
+def test_alerts_from_stored_drift_table_equal_direct_alerts(spark, small):
+    from compare import spark_rows
+
+    from churnwatch.plans.common import tables
+
+    log, base = tables(spark, small, "inference_log", "scoring_baseline")
+    direct = sorted(spark_rows(drift.drift_alerts(log, base)), key=str)
+    stored = sorted(spark_rows(drift.alerts_from_table(drift.drift_table(log, base))), key=str)
+    assert len(direct) == len(stored)
+    for a, b in zip(direct, stored):
+        assert a[:3] == b[:3] and a[5] == b[5]
+        assert a[3] == pytest.approx(b[3], rel=1e-12, abs=1e-15)
