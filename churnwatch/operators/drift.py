@@ -487,7 +487,21 @@ SEVERITY = {
 
 def drift_alerts(log, baseline, as_of=AS_OF) -> DataFrame:
     """Columns with PSI > 0.1 or p < 0.05, graded by severity; an empty result means no alert."""
-    d = psi_and_pvalue(log, baseline, as_of)
+    return grade_alerts(psi_and_pvalue(log, baseline, as_of))
+
+
+def alerts_from_table(drift_metrics: DataFrame) -> DataFrame:
+    """The same alerts read from a stored drift metrics table (see ``drift_table``)."""
+    d = drift_metrics.select(
+        *WGROUP,
+        F.col("population_stability_index").alias("psi"),
+        F.coalesce(F.col("ks_test.pvalue"), F.col("chi_squared_test.pvalue")).alias("pvalue"),
+    )
+    return grade_alerts(d)
+
+
+def grade_alerts(d: DataFrame) -> DataFrame:
+    """Keep rows with PSI > 0.1 or p < 0.05 and grade them critical, warning or alert."""
     ps = F.coalesce(F.col("psi"), F.lit(0.0))
     pv = F.coalesce(F.col("pvalue"), F.lit(1.0))
     severity = (
