@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from churnwatch.operators.evaluate import binary_metrics, confusion_counts, roc_auc
+from churnwatch.operators.evaluate import binary_metrics, roc_auc
+from churnwatch.functions import encode_label
 from churnwatch.operators.preprocess import fit_encoder
 from churnwatch.schema import INPUT_TYPES, MODEL_INPUTS
 from churnwatch.sources.workspace import workspace
@@ -49,7 +50,7 @@ def input_schema() -> StructType:
 
 def with_label(df: DataFrame, positive: str = "Yes") -> DataFrame:
     """Add ``label``: 1.0 when churn is exactly ``positive``, else 0.0."""
-    return df.withColumn("label", F.when(F.col("churn") == positive, 1.0).otherwise(0.0))
+    return df.withColumn("label", encode_label("churn", positive))
 
 
 def probability_of_churn(scored: DataFrame) -> DataFrame:

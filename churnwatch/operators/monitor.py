@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.functions import day_window, round_half_up, utc_day
+from churnwatch.functions import day_window, encode_label, round_half_up, utc_day
 from churnwatch.operators.running import exact_quantiles
 from churnwatch.schema import NUMERIC_INPUTS, PROFILE_COLUMNS
 
@@ -61,7 +61,7 @@ def attach_labels(log: DataFrame, labels: DataFrame, positive: str = "Yes") -> D
     row it stays null.
     """
     lab = labels.dropDuplicates(["customer_id"]).select(
-        "customer_id", F.when(F.col("churn") == positive, 1.0).otherwise(0.0).alias("_truth")
+        "customer_id", encode_label("churn", positive).alias("_truth")
     )
     return (
         distinct_log(log)

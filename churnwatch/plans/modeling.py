@@ -13,9 +13,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwatch.functions import encode_label
 from churnwatch.operators import datasets, models, preprocess
 from churnwatch.operators.models import MODEL_NAME, Registry
-from churnwatch.operators.monitor import AS_OF, window_manifest
+from churnwatch.operators.monitor import AS_OF, union_windows, window_manifest
 from churnwatch.operators.requests import parse_requests, record_checks, record_inputs, request_status, validate
 from churnwatch.plans.common import log, tables, write_and_read
 from churnwatch.schema import MODEL_INPUTS
@@ -136,9 +137,7 @@ def batch_score_test_split(spark: SparkSession, data_dir: str, version: int | No
 
 
 def _scored_with_truth(model, inputs: DataFrame, labels: DataFrame, ts: datetime, model_id: str) -> DataFrame:
-    truth = labels.dropDuplicates(["customer_id"]).select(
-        "customer_id", F.when(F.col("churn") == "Yes", 1.0).otherwise(0.0).alias("churn_label")
-    )
+    truth = labels.dropDuplicates(["customer_id"]).select("customer_id", encode_label("churn").alias("churn_label"))
     scored = models.score(model, inputs, ["customer_id", *MODEL_INPUTS])
     return scored.join(truth, "customer_id", "left").select(
         "customer_id",
@@ -174,7 +173,7 @@ def score_monitor_windows(spark: SparkSession, data_dir: str, as_of: datetime =
     inputs = datasets.scoring_inputs(labels, customers, tickets, "test")
     plain = _scored_with_truth(model, inputs, labels, as_of - timedelta(days=14), model_id)
     drifted = _scored_with_truth(model, datasets.perturb_features(inputs), labels, as_of - timedelta(days=2), model_id)
-    stored = write_and_read(spark, data_dir, "monitor_inference_log", plain.unionByName(drifted))
+    stored = write_and_read(spark, data_dir, "monitor_inference_log", union_windows([plain, drifted]))
     report = window_manifest(stored.withColumn("request_id", F.concat_ws("@", "customer_id", F.col("inference_timestamp").cast("string"))))
     for r in report.collect():
         log.info("window %s %s: %d rows, %.1f%% predicted churn, %d labelled", r["model_id"], r["window_date"], r["rows"], r["pct_predicted_churn"], r["labeled_rows"])

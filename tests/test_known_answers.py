@@ -221,3 +221,14 @@ def test_alerts_from_stored_drift_table_equal_direct_alerts(spark, small):
     for a, b in zip(direct, stored):
         assert a[:3] == b[:3] and a[5] == b[5]
         assert a[3] == pytest.approx(b[3], rel=1e-12, abs=1e-15)
+
+
+def test_price_ratio_sql_function_matches_expression(spark):
+    from churnwatch.functions import register_sql_functions
+
+    register_sql_functions(spark)
+    df = spark.createDataFrame([(10.0, 4), (10.0, 0), (10.0, None), (None, 3), (7.5, -2)], "m double, t bigint")
+    df.createOrReplaceTempView("price_cases")
+    via_sql = [r[0] for r in spark.sql("SELECT avg_price_increase(m, t) FROM price_cases").collect()]
+    via_expr = [r[0] for r in df.select(price_ratio("m", "t")).collect()]
+    assert via_sql == via_expr == [2.5, 0.0, 0.0, None, 0.0]
