@@ -52,11 +52,11 @@ def _key(row):
     return tuple((x is None, str(x) if not isinstance(x, float) else round(x, 6)) for x in row)
 
 
-def _close(a, b, rel=1e-6, abs_=1e-6):
+def close_enough(a, b, rel=1e-6, abs_=1e-6):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(close_enough(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
@@ -83,7 +83,7 @@ def compare(df, con, sql, ordered: bool = False, rel: float = 1e-6) -> list[str]
         left = sorted(left, key=_key)
         right = sorted(right, key=_key)
     for i, (a, b) in enumerate(zip(left, right)):
-        if not _close(a, b, rel):
+        if not close_enough(a, b, rel):
             problems.append(f"row {i}: {a} != {b}")
             if len(problems) > 5:
                 break
