@@ -16,9 +16,12 @@ selective than the frequent grams alone, and their number grows with the text
 only linearly.
 
 How groups stay cheap. Copies with equal sets are one class. In each bucket of
-the index, every class is first compared with one other, which joins most of a
-large group. Only classes of a bucket that are still in different groups are
-then compared pair by pair, all of them. So no link between groups is lost.
+the index, every class is first compared with one other. Classes of a bucket
+that are then still in different groups are all compared. In small buckets this
+is a join. The members of large buckets, which often overlap, are dealt into
+blocks; two blocks that meet in any bucket are compared once, by a matrix
+product, and return only the links that hold their groups together. So no link
+between groups is lost, and no list of all pairs is ever made.
 
 Hashes of 63 bits stand for n-grams and for whole sets.
 """
@@ -29,16 +32,19 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import connected_components, key_filter, may_hold, store
+from churnwatch.llm.tables import connected_components, key_filter, least_reached, may_hold, store
 from churnwatch.llm.text import groups, mix_int, shingle_sets, text_bytes
 from churnwatch.sources.tables import scan_table
 
 #: A gram in more texts than this is frequent, and no index key by itself.
 FREQUENT = 32
+#: Members of a bucket that are compared by a join at most, and members of a block, on average.
+SMALL, BLOCK = 16, 1024
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -194,6 +200,50 @@ def _index(sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> tu
     return store(rare.unionByName(pairs), "gram-index"), sets
 
 
+def _block_links(percent: int):
+    """Links (a, b) that connect what the links between the sets of two blocks connect."""
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        grams = [*left["grams"], *right["grams"]]
+        sizes = np.array([*map(len, grams)])
+        of = np.repeat(np.arange(len(grams)), sizes)
+        _, gram, texts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        column = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[gram]
+        shared = np.zeros((len(left), len(right)), dtype=np.float32)
+        for low in range(0, column.max(initial=-1) + 1, 2048):
+            some = (column >= low) & (column < low + 2048)
+            marks = np.zeros((len(grams), 2048), dtype=np.float32)
+            marks[of[some], column[some] - low] = 1
+            shared += marks[: len(left)] @ marks[len(left) :].T
+        both = sizes[: len(left), None] + sizes[len(left) :]
+        a, b = np.nonzero(100 * shared >= percent * (both - shared))
+        ids, place = np.unique(np.concatenate([left["set_key"], right["set_key"]]), return_inverse=True)
+        root = least_reached(len(ids), place[a], place[len(left) + b])
+        linked = root != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[root[linked]], "b": ids[linked]})
+
+    return compare
+
+
+def _large_bucket_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within buckets (key, set_key, members) by comparing blocks of sets.
+
+    A set's block is a part of the largest bucket that it is in, so that sets
+    which meet in many buckets are mostly in one block.
+    """
+    largest = buckets.groupBy("set_key").agg(F.max(F.struct("members", "key")).alias("in"))
+    part = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("in.members") / BLOCK))
+    dealt = store(largest.select("set_key", F.xxhash64("in.key", part).alias("block")), "set-blocks")
+    met = buckets.join(dealt, "set_key").select("key", "block").distinct()
+    pairs = store(
+        met.withColumnRenamed("block", "block_a").join(met.withColumnRenamed("block", "block_b"), "key").where("block_a <= block_b").select("block_a", "block_b").distinct(), "block-pairs"
+    )
+    held = store(dealt.join(sets, "set_key"), "block-sets")
+    left = held.withColumnRenamed("block", "block_a").join(pairs, "block_a").select("block_a", "block_b", "set_key", "grams")
+    right = held.withColumnRenamed("block", "block_b").join(pairs, "block_b").select("block_a", "block_b", "set_key", "grams").toDF("block_a", "block_b", "set_key", "grams")
+    return left.groupBy("block_a", "block_b").cogroup(right.groupBy("block_a", "block_b")).applyInPandas(_block_links(percent), "a long, b long")
+
+
 def _set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect exactly the sets which all links connect."""
     least = index.groupBy("key").agg(F.min("set_key").alias("a"), F.max("set_key").alias("most")).where("a != most").select("key", "a")
@@ -201,12 +251,14 @@ def _set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = store(_verified(stars, sets, percent), "first-links")
     roots = connected_components(links).withColumnRenamed("node", "set_key")
     grouped = index.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    open_keys = grouped.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
-    grouped = store(grouped.join(open_keys, "key", "left_semi"), "open-buckets")
-    left = grouped.select("key", F.col("set_key").alias("a"), F.col("root").alias("root_a"))
-    right = grouped.select("key", F.col("set_key").alias("b"), F.col("root").alias("root_b"))
+    open_keys = grouped.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("members")).where("x != y").select("key", "members")
+    grouped = store(grouped.join(open_keys, "key"), "open-buckets")
+    small = grouped.where(F.col("members") <= SMALL)
+    left = small.select("key", F.col("set_key").alias("a"), F.col("root").alias("root_a"))
+    right = small.select("key", F.col("set_key").alias("b"), F.col("root").alias("root_b"))
     rest = left.join(right, "key").where("a < b and root_a != root_b").select("a", "b").distinct()
-    return links.unionByName(_verified(rest, sets, percent))
+    large = _large_bucket_links(grouped.where(F.col("members") > SMALL).select("key", "set_key", "members"), sets, percent)
+    return links.unionByName(_verified(rest, sets, percent)).unionByName(large)
 
 
 def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

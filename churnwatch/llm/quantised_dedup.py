@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import connected_components, store
+from churnwatch.llm.tables import connected_components, least_reached, store
 from churnwatch.llm.vectors import matrix, usable_vectors
 from churnwatch.sources.tables import scan_table
 
@@ -133,12 +133,7 @@ def _links(quantiser, least: float):
         copies = np.zeros(len(ids), dtype=np.int64)
         copies[place] = np.concatenate([guests["copies"].to_numpy(), members["copies"].to_numpy()])
         counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        root, before = np.arange(len(ids)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            np.minimum.at(root, b, before[a])
-            root = root[root]
+        root = least_reached(len(ids), a, b)
         linked = counts > 0
         return pd.DataFrame({"class_id": ids[linked], "n_links": counts[linked].astype(np.int64), "root": ids[root[linked]]})
 
