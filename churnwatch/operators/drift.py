@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions import round_half_up
 from churnwatch.functions.stats import chi2_pvalue, ks_pvalue
 from churnwatch.operators.monitor import AS_OF, long_values, window_rows
-from churnwatch.operators.running import choose_buckets, cumulative, exact_quantiles
+from churnwatch.operators.running import cumulative, exact_quantiles
 from churnwatch.sources.workspace import materialize
 from churnwatch.schema import MONITOR_CATEGORICAL, MONITOR_NUMERIC
 
@@ -177,12 +177,9 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     p, q = inputs.numeric_counts(cols)
     n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
     m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
-    # One ordered task per group is safe when every group is proven small.
-    by_model = choose_buckets(p.select(*BGROUP).unionByName(q.select(*BGROUP)), BGROUP)
-    by_window = choose_buckets(q, WGROUP)
 
     # Baseline CDF at its own points and G(b) = integral of Fp up to b.
-    pc = cumulative(p, BGROUP, "value", ["p_cnt"], by_model, with_next=True).join(n, BGROUP, "inner")
+    pc = cumulative(p, BGROUP, "value", ["p_cnt"], with_next=True).join(n, BGROUP, "inner")
     pc = pc.select(
         *BGROUP,
         "value",
@@ -191,7 +188,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
         (F.col("cum_p_cnt") / F.col("n")).alias("fp"),
         F.coalesce((F.col("cum_p_cnt") / F.col("n")) * (F.col("next_value") - F.col("value")), F.lit(0.0)).alias("t"),
     )
-    pg = cumulative(pc, BGROUP, "value", ["t"], by_model).withColumn("g", F.col("cum_t") - F.col("t"))
+    pg = cumulative(pc, BGROUP, "value", ["t"]).withColumn("g", F.col("cum_t") - F.col("t"))
     top = pg.groupBy(*BGROUP).agg(F.max("value").alias("b_max"), F.max_by("g", "value").alias("g_max"))
 
     # As-of by value: Fp(w), Fp(w-) and G(w) at every distinct window value.
@@ -206,7 +203,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
             F.lit(None).cast("double").alias("g"),
         )
     )
-    carried = cumulative(union_v, BGROUP, "value", [], by_model, max_cols=["b", "cp", "g"], tie_col="side")
+    carried = cumulative(union_v, BGROUP, "value", [], max_cols=["b", "cp", "g"], tie_col="side")
     # Counts stay integers until one division, so equal shares compare exactly.
     le = F.coalesce(F.col("run_cp"), F.lit(0))
     at_w = (
@@ -225,7 +222,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     )
 
     # Window CDF level Q at each window point, and the next window point.
-    qc = cumulative(q, WGROUP, "value", ["q_cnt"], by_window, with_next=True).join(m, WGROUP, "inner")
+    qc = cumulative(q, WGROUP, "value", ["q_cnt"], with_next=True).join(m, WGROUP, "inner")
     qc = qc.select(
         *WGROUP,
         "value",
@@ -246,7 +243,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
             F.lit(None).cast("double").alias("ng"),
         )
     )
-    crossed = cumulative(levels, BGROUP, "neg", [], by_model, max_cols=["nb", "ng"], tie_col="side")
+    crossed = cumulative(levels, BGROUP, "neg", [], max_cols=["nb", "ng"], tie_col="side")
     cross = crossed.filter(F.col("side") == 1).select(
         *BGROUP, (-F.col("neg")).alias("level"), (-F.col("run_nb")).alias("c"), (-F.col("run_ng")).alias("g_c")
     )

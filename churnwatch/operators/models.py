@@ -13,7 +13,9 @@ import json
 import math
 import os
 import random
+import threading
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -214,32 +216,30 @@ def tune(train: DataFrame, val: DataFrame, n_trials: int = 10, seed: int = SEED,
 
     The encoding is fitted once; trials run concurrently (each fit is a long
     chain of small distributed jobs, so concurrent fits share the executors
-    instead of leaving them idle).  Each trial's fit is seeded, so the best
-    trial's fitted model is exactly what a refit of its settings on the same
-    train rows gives; it is returned as the refit instead of being fitted twice.
+    instead of leaving them idle).  The best settings are then fitted again on
+    the train rows.
     Returns (trial rows, best params, best PipelineModel).
     """
     parallelism = parallelism or n_trials
     rng = random.Random(seed)
     draws = [_draw_gbt(rng) for _ in range(n_trials)]
     encoder, tr, va = _encoded(train, val)
-    fitted = {}
 
     def run(i):
-        fitted[i] = _gbt_from(draws[i], seed + i).fit(tr)
-        return i, _val_scores(fitted[i], va)
+        return i, _val_scores(_gbt_from(draws[i], seed + i).fit(tr), va)
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = dict(pool.map(run, range(n_trials)))
+        order = sorted(range(n_trials), key=lambda i: (-(results[i]["f1"] or 0.0), i))
+        refit = _gbt_from(draws[order[0]], seed + order[0]).fit(tr)
     finally:
         tr.unpersist()
         va.unpersist()
-    order = sorted(range(n_trials), key=lambda i: (-(results[i]["f1"] or 0.0), i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(i, draws[i], results[i]["f1"], results[i]["auc"], rank[i], rank[i] == 1) for i in range(n_trials)]
     best = order[0]
-    return rows, draws[best], PipelineModel(stages=list(encoder.stages) + [fitted[best]])
+    return rows, draws[best], PipelineModel(stages=list(encoder.stages) + [refit])
 
 
 FAMILIES = ["boosted_trees", "logistic_regression", "decision_tree", "random_forest"]
@@ -278,7 +278,8 @@ def auto_classify(
     """Search four classifier families within a trial and time budget; best by validation F1.
 
     The first round gives every family one trial; further rounds run while
-    the budget lasts.  Returns (trial rows, best fitted classifier, encoder).
+    the budget lasts, and their jobs are cancelled when it ends.  Returns
+    (trial rows, best fitted classifier, encoder).
     """
     rng = random.Random(seed)
     plan = [(i, FAMILIES[i % len(FAMILIES)]) for i in range(max_trials)]
@@ -290,15 +291,33 @@ def auto_classify(
     def run(i):
         if i >= len(FAMILIES) and time.monotonic() > deadline:
             return i, None, None
-        m = estimators[i].fit(tr)
-        return i, m, _val_scores(m, va)
+        if i >= len(FAMILIES):
+            sc.addJobTag(tag)
+        try:
+            m = estimators[i].fit(tr)
+            return i, m, _val_scores(m, va)
+        except Exception:
+            if i >= len(FAMILIES) and time.monotonic() > deadline:
+                return i, None, None  # cancelled at the deadline
+            raise
+        finally:
+            sc.removeJobTag(tag)
+
+    def stop_late_trials():
+        while not ended.wait(0.5):  # a trial goes on starting jobs until one of them fails
+            if time.monotonic() > deadline:
+                sc.cancelJobsWithTag(tag)
 
+    sc, tag, ended = train.sparkSession.sparkContext, f"trials-{uuid.uuid4().hex}", threading.Event()
+    watcher = threading.Thread(target=stop_late_trials, daemon=True)
+    watcher.start()
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for i, m, res in pool.map(run, [i for i, _ in plan]):
                 if m is not None:
                     fitted_models[i], results[i] = m, res
     finally:
+        ended.set()
         tr.unpersist()
         va.unpersist()
     done = sorted(results)

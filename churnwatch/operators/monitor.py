@@ -125,7 +125,7 @@ def custom_metric(
     return rows.groupBy(*group_cols).agg(F.expr(sql).cast(output_type).alias("value"))
 
 
-HIGH_RISK_TEMPLATE = "avg(CASE WHEN {{prediction_col}} = 1 THEN 1.0 ELSE 0.0 END) * 100.0"
+HIGH_RISK_TEMPLATE = "100.0D * count_if({{prediction_col}} = 1) / count(*)"
 
 
 def high_risk_percentage(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

@@ -2,11 +2,11 @@
 
 A window ``partitionBy(group).orderBy(value)`` puts a whole group in one task;
 when one model or one day holds a third of all rows that task holds a third of
-the data.  ``cumulative`` instead cuts every group into ordered buckets at
-approximate quantiles, sums within each bucket in parallel (window partitioned
-by group and bucket), and adds the totals of the earlier buckets, which come
-from a small per-bucket table.  The result is exact; only the cut points are
-approximate, and they only decide how work is split.
+the data.  ``cumulative`` instead deals the rows by ranges of group and value,
+so that the number of tasks follows the data and a large group covers many.
+Each range is summed by itself, and the totals of a group's earlier ranges,
+which come from a small table, are added.  The result is exact, and the method
+is the same for every size.
 """
 
 from __future__ import annotations
@@ -14,30 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucketed(df: DataFrame, group_cols: list[str], order_col: str, buckets: int) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, probs, 10000).alias("_cuts"))
-    order = F.col(order_col)
-    return (
-        df.join(cuts, group_cols, "inner")
-        .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < order)))
-        .drop("_cuts")
-    )
-
-
-SINGLE_TASK_ROWS = 2_000_000
+from churnwatch.sources.workspace import materialize
 
 
-def largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    """Rows in the largest group (one small aggregate; only the number reaches the driver)."""
-    row = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def choose_buckets(df: DataFrame, group_cols: list[str], buckets: int = 32, limit: int = SINGLE_TASK_ROWS) -> int:
-    """1 (one ordered task per group) when every group is proven small, else ``buckets``."""
-    return 1 if largest_group(df, group_cols) <= limit else buckets
+def _ranges(df: DataFrame, group_cols: list[str], order: list[str], ranges: int | None) -> DataFrame:
+    """Rows with the number of their range, stored so that later readers see the same ranges."""
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *group_cols, *order)
+    return materialize(dealt.withColumn("_bucket", F.spark_partition_id()))
 
 
 def cumulative(
@@ -45,7 +28,7 @@ def cumulative(
     group_cols: list[str],
     order_col: str,
     sum_cols: list[str],
-    buckets: int | None = None,
+    ranges: int | None = None,
     with_next: bool = False,
     max_cols: list[str] | None = None,
     tie_col: str | None = None,
@@ -58,14 +41,12 @@ def cumulative(
     ordered by ``order_col`` and then ``tie_col``; ``order_col`` must not be
     null, and without ``tie_col`` it must be distinct within a group.  With
     ``with_next`` also add ``next_value``, the next larger ``order_col`` in
-    the group (null for the largest).
+    the group (null for the largest).  ``ranges`` sets the number of ranges;
+    by default it is the session's number of shuffle partitions.
     """
     max_cols = max_cols or []
-    if buckets is None:
-        buckets = choose_buckets(df, group_cols)
-    if buckets <= 1:
-        return _cumulative_by_group(df, group_cols, order_col, sum_cols, with_next, max_cols, tie_col)
-    b = _bucketed(df, group_cols, order_col, buckets)
+    order = [order_col] + ([tie_col] if tie_col else [])
+    b = _ranges(df, group_cols, order, ranges)
     totals = b.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_bt_{c}") for c in sum_cols],
         *[F.max(c).alias(f"_bm_{c}") for c in max_cols],
@@ -80,7 +61,6 @@ def cumulative(
         *[F.max(f"_bm_{c}").over(before).alias(f"_moff_{c}") for c in max_cols],
         F.lead("_bmin").over(by_bucket).alias("_next_bucket_min"),
     )
-    order = [order_col] + ([tie_col] if tie_col else [])
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
     local = b.select(
@@ -98,26 +78,13 @@ def cumulative(
     return joined.select(*out_cols)
 
 
-def _cumulative_by_group(df, group_cols, order_col, sum_cols, with_next, max_cols, tie_col) -> DataFrame:
-    """The same running totals with one ordered window per group, for groups of proven small size."""
-    order = [order_col] + ([tie_col] if tie_col else [])
-    ordered = Window.partitionBy(*group_cols).orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    cols = [F.col(c) for c in df.columns]
-    cols += [F.sum(c).over(running).alias(f"cum_{c}") for c in sum_cols]
-    cols += [F.max(c).over(running).alias(f"run_{c}") for c in max_cols]
-    if with_next:
-        cols.append(F.lead(order_col).over(ordered).alias("next_value"))
-    return df.select(*cols)
-
-
 def exact_quantiles(
     counts: DataFrame,
     group_cols: list[str],
     value_col: str,
     probs: list[float],
     out_col: str = "quantiles",
-    buckets: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group from value counts.
 
@@ -128,10 +95,8 @@ def exact_quantiles(
     default.  Each order statistic is the smallest value whose running count
     exceeds its rank, found by one conditional ``min`` per rank.
     """
-    from churnwatch.sources.workspace import materialize
-
     counts = materialize(counts)
-    cum = cumulative(counts, group_cols, value_col, ["cnt"], buckets)
+    cum = cumulative(counts, group_cols, value_col, ["cnt"], ranges)
     totals = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("_n"))
     ranked = cum.join(totals, group_cols, "inner")
     aggs = [F.first("_n").alias("_n")]

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwatch.sources.tables import scan_table
-from churnwatch.sources.workspace import overwrite_table, read_written, table_location
+from churnwatch.sources.workspace import table_location, write_version
 
 log = logging.getLogger("churnwatch")
 
@@ -19,7 +19,5 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def write_and_read(
     spark: SparkSession, data_dir: str, name: str, df: DataFrame, partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Replace the workspace table ``name`` with ``df`` and return the stored table."""
-    path = table_location(spark, data_dir, name)
-    overwrite_table(df, path, partition_by)
-    return read_written(spark, path)
+    """Store ``df`` as the newest version of the workspace table ``name`` and return it as stored."""
+    return spark.read.parquet(write_version(df, table_location(spark, data_dir, name), partition_by))

@@ -127,10 +127,9 @@ def upsert_feature_table(spark: SparkSession, data_dir: str, cutoff: datetime =
     store = FeatureStore(spark, table_location(spark, data_dir, "feature_store"))
     created = F.col("created_date")
     if not store.commits():
-        store.build(tickets.filter(created < F.lit(cutoff)), cutoff)
+        store.build(tickets.filter(created < F.lit(cutoff)), datetime.now(timezone.utc))
     batch = tickets.filter(created >= F.lit(cutoff))
-    arrived = batch.agg(F.max("created_date")).first()[0] or cutoff
-    store.merge(batch, arrived)
+    store.merge(batch, datetime.now(timezone.utc))
     return store.table(customers)
 
 

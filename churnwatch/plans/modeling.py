@@ -173,7 +173,10 @@ def score_monitor_windows(spark: SparkSession, data_dir: str, as_of: datetime =
     inputs = datasets.scoring_inputs(labels, customers, tickets, "test")
     plain = _scored_with_truth(model, inputs, labels, as_of - timedelta(days=14), model_id)
     drifted = _scored_with_truth(model, datasets.perturb_features(inputs), labels, as_of - timedelta(days=2), model_id)
-    stored = write_and_read(spark, data_dir, "monitor_inference_log", union_windows([plain, drifted]))
+    windows = union_windows([plain, drifted])
+    last = ["inference_timestamp", "model_id", "churn_label"]
+    windows = windows.select(*[c for c in windows.columns if c not in last], *last)
+    stored = write_and_read(spark, data_dir, "monitor_inference_log", windows)
     report = window_manifest(stored.withColumn("request_id", F.concat_ws("@", "customer_id", F.col("inference_timestamp").cast("string"))))
     for r in report.collect():
         log.info("window %s %s: %d rows, %.1f%% predicted churn, %d labelled", r["model_id"], r["window_date"], r["rows"], r["pct_predicted_churn"], r["labeled_rows"])

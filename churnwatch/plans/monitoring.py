@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnwatch.operators import drift, evaluate, monitor
 from churnwatch.operators.monitor import AS_OF
 from churnwatch.plans.common import log, tables, write_and_read
-from churnwatch.sources.workspace import table_location
+from churnwatch.sources.workspace import read_latest, table_location
 
 
 def clean_inference_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = A
     """
     raw, labels, base = tables(spark, data_dir, "inference_log", "churn_labels", "scoring_baseline")
     cleaned = monitor.by_date_ranges(monitor.clean_log(monitor.attach_labels(raw, labels)))
-    stored = write_and_read(spark, data_dir, "inference_log_clean", cleaned, ["inference_date"])
+    stored = write_and_read(spark, data_dir, "inference_log_labelled", cleaned, ["inference_date"])
     refresh_monitor_tables(spark, data_dir, as_of, source=stored)
-    drift_metrics = spark.read.parquet(table_location(spark, data_dir, "monitor_drift_metrics"))
+    drift_metrics = read_latest(spark, table_location(spark, data_dir, "monitor_drift_metrics"))
     return raise_alerts(spark, data_dir, drift.alerts_from_table(drift_metrics))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """The folder that holds everything derived from ``data_dir``."""
-    norm = os.path.abspath(data_dir).rstrip("/")
+    norm = (data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)).rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     return os.path.join(checkpoint_root(spark), "churnwatch", f"{tag}-{digest}")
@@ -50,17 +52,31 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(workspace(spark, data_dir), "tables", name)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace a table's data and schema with ``df``."""
-    writer = df.write.mode("overwrite")
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the newest version of a table; returns the version's folder.
+
+    Every version has its own folder, so results that still read an earlier
+    one stay valid.  Spark writes ``_SUCCESS`` last, and only versions that
+    have it count.
+    """
+    folder = os.path.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(folder)
+    return folder
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table, on whatever file system the path names."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+    folders = sorted(str(x.getPath()) for x in fs.listStatus(hadoop_path(path)))
+    done = [x for x in folders if fs.exists(hadoop_path(x, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete version of the table in {path}")
+    return spark.read.parquet(done[-1])
 
 
 def assert_unique_key(df: DataFrame, keys: list[str], what: str = "table") -> None:

@@ -9,6 +9,8 @@ the de-duplication state stays bounded while late rows still count.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from churnwatch.operators.models import score
 from churnwatch.operators.monitor import long_values
 from churnwatch.operators.requests import parse_requests, record_inputs
 from churnwatch.schema import MODEL_INPUTS, MONITOR_CATEGORICAL, MONITOR_NUMERIC
+from churnwatch.sources.csv_ingest import path_exists
 from churnwatch.streaming.common import (
     batch_partition_writer,
     latest_per_key,
@@ -28,7 +31,6 @@ from churnwatch.streaming.common import (
 
 TICKET_LATENESS = "40 days"
 LOG_LATENESS = "5 days"
-REQUEST_LATENESS = "30 days"
 
 
 def ticket_summaries(tickets: DataFrame, lateness: str = TICKET_LATENESS) -> DataFrame:
@@ -138,10 +140,9 @@ def stream_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return psi.select("model_id", "window_date", "column_name", "population_stability_index")
 
 
-def scored_request_stream(requests: DataFrame, model, model_id: str, lateness: str = REQUEST_LATENESS):
-    """(scored records, rejected requests) of a request stream; repeated requests once."""
-    once = requests.withWatermark("received_at", lateness).dropDuplicates(["request_id", "received_at"])
-    parsed = parse_requests(once)
+def scored_requests(requests: DataFrame, model, model_id: str) -> tuple[DataFrame, DataFrame]:
+    """(scored records, rejected requests) of distinct requests."""
+    parsed = parse_requests(requests)
     from churnwatch.operators.requests import record_reason
 
     all_valid = F.forall("_records", lambda r: record_reason(r).isNull())
@@ -166,12 +167,32 @@ def scored_request_stream(requests: DataFrame, model, model_id: str, lateness: s
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str, model, model_id: str) -> DataFrame:
-    """Score requests as they arrive; append scored records to the log, set rejects aside."""
+    """Score requests as they arrive, however late; keep scored records and rejects apart.
+
+    A request that was stored before is left out.  Repeats are identical, so
+    only stored ids of the dates in the micro-batch are read.  Each micro-batch
+    replaces its own folders and ignores what an earlier attempt left there.
+    """
     checkpoint, output = stream_location(spark, data_dir, "request_scoring")
-    scored, rejected = scored_request_stream(read_stream(spark, data_dir, "scoring_requests"), model, model_id)
-    run_until_caught_up(scored.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    reject_ck, reject_out = stream_location(spark, data_dir, "request_rejects")
-    run_until_caught_up(
-        rejected.writeStream.format("parquet").option("path", reject_out).outputMode("append"), reject_ck
-    )
-    return spark.read.parquet(output)
+    scored_path, rejects_path, seen_path = (os.path.join(output, x) for x in ("scored", "rejects", "seen"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        once = batch.dropDuplicates(["request_id"]).withColumn("received_date", F.to_date("received_at"))
+        if path_exists(session, seen_path):
+            dates = [r[0] for r in once.select("received_date").distinct().collect()]
+            stored = session.read.schema("request_id string, batch_id int, received_date date").parquet(seen_path)
+            stored = stored.where((F.col("batch_id") < batch_id) & F.col("received_date").isin(dates))
+            once = once.join(stored.select("request_id", "received_date"), ["request_id", "received_date"], "left_anti")
+        once = once.persist()
+        try:
+            scored, rejected = scored_requests(once.drop("received_date"), model, model_id)
+            folder = f"batch_id={batch_id}"
+            scored.write.mode("overwrite").parquet(os.path.join(scored_path, folder))
+            rejected.write.mode("overwrite").parquet(os.path.join(rejects_path, folder))
+            once.select("request_id", "received_date").write.mode("overwrite").partitionBy("received_date").parquet(os.path.join(seen_path, folder))
+        finally:
+            once.unpersist()
+
+    run_until_caught_up(read_stream(spark, data_dir, "scoring_requests").writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(scored_path).drop("batch_id")

@@ -1,17 +1,17 @@
-"""The bucketed running sums (used for very large groups) equal the one-window-per-group ones."""
+"""Running sums dealt over many ranges equal those of a single range."""
 
 from __future__ import annotations
 
 import random
 
-from churnwatch.operators.running import cumulative, exact_quantiles
+from churnwatch.operators.running import _ranges, cumulative, exact_quantiles
 
 
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_bucketed_running_sums_equal_single_window(spark):
+def test_ranges_give_the_sums_of_one_range(spark):
     rng = random.Random(7)
     rows = []
     for g, size in (("hot", 3000), ("a", 40), ("b", 1)):  # one group holds most rows
@@ -22,9 +22,11 @@ def test_bucketed_running_sums_equal_single_window(spark):
     one = cumulative(df, ["g"], "v", ["c"], 1, with_next=True, max_cols=["m"])
     many = cumulative(df, ["g"], "v", ["c"], 16, with_next=True, max_cols=["m"])
     assert _rows(one, cols) == _rows(many, cols)
+    pieces = _ranges(df, ["g"], ["v"], 16).where("g = 'hot'").select("_bucket").distinct()
+    assert pieces.count() > 10  # the dominant group is spread over tasks
 
 
-def test_bucketed_running_sums_with_ties(spark):
+def test_ranges_with_ties(spark):
     rng = random.Random(11)
     drawn = [("g", float(rng.randint(0, 300)), rng.randint(0, 1), 1, float(i)) for i in range(2000)]
     # one row per (value, side): the ordering key must be distinct within a group
@@ -46,6 +48,6 @@ def test_exact_quantiles_match_numpy(spark):
         counts[v] = counts.get(v, 0) + 1
     df = spark.createDataFrame([("g", v, c) for v, c in counts.items()], "g string, value double, cnt bigint")
     probs = [0.1, 0.25, 0.5, 0.9]
-    for buckets in (1, 8):
-        got = exact_quantiles(df, ["g"], "value", probs, buckets=buckets).first()["quantiles"]
+    for ranges in (1, 8):
+        got = exact_quantiles(df, ["g"], "value", probs, ranges=ranges).first()["quantiles"]
         assert np.allclose(got, np.quantile(values, probs))

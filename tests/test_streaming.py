@@ -63,11 +63,14 @@ def test_request_scoring_resumes_without_loss_or_repeats(spark, small):
     for name in ("customers", "service_tickets", "churn_labels"):
         spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
     table = os.path.join(folder, "scoring_requests.parquet")
-    parts = _split_copy(spark, small, folder, "scoring_requests", "received_at", ["2025-08-15"])
+    parts = _split_copy(spark, small, folder, "scoring_requests", "received_at", ["2025-08-01", "2025-09-10"])
+    parts = [parts[2], parts[1], parts[0]]  # the oldest requests come last, far behind the newest
     parts[0].coalesce(1).write.mode("append").parquet(table)
     modeling.score_request_stream(spark, folder)
-    # the later file also re-sends every earlier request
+    # the later files also re-send every earlier request
     parts[1].unionByName(parts[0]).coalesce(1).write.mode("append").parquet(table)
+    modeling.score_request_stream(spark, folder)
+    parts[2].unionByName(parts[1]).coalesce(1).write.mode("append").parquet(table)
     final = modeling.score_request_stream(spark, folder)
     requests = spark.read.parquet(os.path.join(small, "scoring_requests.parquet"))
     parsed = parse_requests(requests)
