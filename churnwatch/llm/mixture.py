@@ -39,23 +39,11 @@ def word_counts(column: pa.Array) -> list[pa.Array]:
     return [pa.array(np.diff(total[offsets]))]
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near to `budget` from below as found."""
-    total = int((lengths * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    take = np.array([int(c) * budget // total for c in counts.tolist()], dtype=np.int64)
-    left = budget - int((lengths * take).sum())
-    order = np.argsort(-lengths)
-    for i in chain(order, order):
-        if left <= FINE_WORDS:
-            break
-        more = min(int(counts[i] - take[i]), 1, left // max(1, int(lengths[i])))
-        take[i] += more
-        left -= more * int(lengths[i])
+def _fill(lengths: np.ndarray, counts: np.ndarray, take: np.ndarray, left: int) -> int:
+    """Add documents to `take` for up to `left` words, as many as can be reached exactly; returns the words still left."""
     reached, steps = [1], []
     whole = (1 << (left + 1)) - 1
-    for i in order[::-1]:
+    for i in np.argsort(lengths):
         length, spare = int(lengths[i]), int(counts[i] - take[i])
         spare, size = min(spare, left // length) if length else 0, 1
         while spare and not reached[-1] >> left & 1:
@@ -65,11 +53,37 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             spare, size = spare - size, size * 2
         if reached[-1] >> left & 1:
             break
-    at = reached[-1].bit_length() - 1
+    at = best = reached[-1].bit_length() - 1
     for before, (i, size) in zip(reached[-2::-1], steps[::-1]):
         if not before >> at & 1:
             take[i] += size
             at -= size * int(lengths[i])
+    return left - best
+
+
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near to `budget` from below as found.
+
+    Each length gives its proportional share first. If the rest can't be met
+    exactly, a budget that is small enough is fitted from nothing as well.
+    """
+    total = int((lengths * counts).sum())
+    if budget >= total:
+        return counts.copy()
+    take = np.array([int(c) * budget // total for c in counts.tolist()], dtype=np.int64)
+    left = budget - int((lengths * take).sum())
+    order = np.argsort(-lengths)
+    for i in chain(order, order):
+        if left <= FINE_WORDS:
+            break
+        more = min(int(counts[i] - take[i]), 1, left // max(1, int(lengths[i])))
+        take[i] += more
+        left -= more * int(lengths[i])
+    missed = _fill(lengths, counts, take, left)
+    if missed and budget <= FINE_WORDS:
+        anew = np.zeros_like(take)
+        if _fill(lengths, counts, anew, budget) < missed:
+            return anew
     return take
 
 

@@ -169,11 +169,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
 
     rows = sample.select("toxic", "patterns", "terms").mapInArrow(listed_terms, "toxic int, patterns array<boolean>, places array<long>").toArrow()
     rows = rows.sort_by("toxic")
-    # Each listed insult also counts as a few short toxic texts, so that it has weight before any text is labelled.
-    places = rows["places"].to_pylist() + [[int(np.searchsorted(vocabulary, x))] for x in seeds for _ in range(3)]
-    extra = len(seeds) * 3
+    # Each listed insult also counts as a few short toxic texts, and as many texts without terms as clean ones.
+    # So the insults have weight before any text is labelled.
+    places = rows["places"].to_pylist() + [[int(np.searchsorted(vocabulary, x))] for x in seeds for _ in range(3)] + [[]] * (3 * len(seeds))
+    extra = 6 * len(seeds)
     styles = np.concatenate([np.array(rows["patterns"].to_pylist(), dtype=bool).reshape(-1, PATTERNS), np.zeros((extra, PATTERNS), dtype=bool)])
-    given = np.concatenate([rows["toxic"].to_numpy(), np.ones(extra)])
+    given = np.concatenate([rows["toxic"].to_numpy(), np.ones(extra // 2), np.zeros(extra // 2)])
     row, column = np.repeat(np.arange(len(places)), [*map(len, places)]), np.array([x for found in places for x in found], dtype=np.int64)
     votes = np.zeros((len(places), len(voters) + PATTERNS), dtype=bool)
     votes[:, len(voters) :] = styles
