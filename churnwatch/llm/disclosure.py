@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import add_text_columns, key_filter, may_hold, store
+from churnwatch.llm.tables import add_text_columns, in_small_batches, key_filter, may_hold, store
 from churnwatch.llm.text import LOWER, groups, text_bytes, words
 from churnwatch.sources.tables import scan_table
 
@@ -117,7 +117,7 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.95, contexts: int = 3
     the entity's own information content; 1 means that the term occurs only
     near the entity. It must hold in at least `contexts` different contexts.
     """
-    texts = docs.select(F.col("text").cast("string"))
+    texts = in_small_batches(docs).select(F.col("text").cast("string"))
     seen = texts.mapInArrow(_mentions, "entity long, term long, context long").groupBy("entity", "term", "context").count()
     near = store(seen.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("contexts")), "entity-terms")
     mentions = near.where("term = 0").select("entity", F.col("together").alias("mentions"))

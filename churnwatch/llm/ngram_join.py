@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import connected_components, key_filter, least_reached, may_hold, store
+from churnwatch.llm.tables import connected_components, in_small_batches, key_filter, least_reached, may_hold, store
 from churnwatch.llm.text import groups, mix_int, shingle_sets, text_bytes
 from churnwatch.sources.tables import scan_table
 
@@ -273,7 +273,7 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = store(
         texts.mapInArrow(_sketches(width, percent), "doc_id long, set_key long, n_shingles long, pooled int, grams array<long>"),
         "gram-sketches",

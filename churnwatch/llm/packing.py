@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import store
+from churnwatch.llm.tables import in_small_batches, store
 from churnwatch.llm.text import groups, span_hashes, text_bytes
 from churnwatch.sources.tables import scan_table
 
@@ -32,7 +32,7 @@ SPECIAL = {"<|endoftext|>": 50256}
 #: Id after each document.
 END = 0
 #: Pieces of text whose ids a task remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 # A piece may begin at a space before one of these bytes: none of them begins a white space character.
 _AFTER_SPACE = np.zeros(256, dtype=bool)
@@ -132,7 +132,7 @@ def encode_stream(docs: DataFrame, ranks_file: str) -> DataFrame:
     `ids` are little-endian 16-bit numbers and end with id 0. Null texts count
     as empty. The table is stored, so that places stay as they are.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     stored = store(texts.mapInArrow(_encoded(ranks_file), "doc_id long, task long, place long, ids binary"), "token-ids")
     totals = stored.groupBy("task").agg(F.max(F.col("place") + F.length("ids") / 2).cast("long").alias("n")).toArrow()
     tasks, sizes = totals["task"].to_numpy(), totals["n"].to_numpy()

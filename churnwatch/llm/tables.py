@@ -18,6 +18,18 @@ from churnwatch.sources.workspace import checkpoint_root
 FILTER_BITS = 1 << 26
 
 
+#: Rows that a Python worker gets at once. Spark's default of 10,000 whole texts takes too much memory.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same table, in a session whose Arrow batches hold few enough whole texts; smaller settings stay."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name) or 0) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder under the shared checkpoint folder and read it back.
 
@@ -101,7 +113,7 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Arra
     """
     new = StructType.fromDDL(added)
     keep = [c for c in keep if c.lower() not in {n.lower() for n in new.names}]
-    source = docs.select(*(F.col(f"`{c}`") for c in keep), F.col("text").cast("string").alias("text being read"))
+    source = in_small_batches(docs).select(*(F.col(f"`{c}`") for c in keep), F.col("text").cast("string").alias("text being read"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

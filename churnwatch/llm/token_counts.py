@@ -27,7 +27,7 @@ NEVER = np.int64(1) << 40
 #: Slots of each level of the table of pairs; a power of two.
 SLOTS = 1 << 19
 #: Pre-tokens whose counts a task remembers at most, and characters that are merged at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 MERGED_BYTES = 1 << 20
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.llm.kernel_language import held_out
-from churnwatch.llm.tables import add_text_columns, store
+from churnwatch.llm.tables import add_text_columns, in_small_batches, store
 from churnwatch.llm.text import LOWER, groups, shingle_sets, span_hashes, text_bytes, words
 from churnwatch.sources.tables import scan_table
 
@@ -147,7 +147,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") > 0, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
     chosen = F.broadcast(known.where(draw < share))
-    sample = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").select("text", "toxic")
+    sample = in_small_batches(docs).select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").select("text", "toxic")
     sample = sample.mapInArrow(_sampled, "toxic int, least long, most long, patterns array<boolean>, terms array<long>")
     sample = store(sample.dropDuplicates(["least"]).dropDuplicates(["most"]), "toxicity-sample")
     seeds = np.concatenate([_terms(np.frombuffer(x.encode(), dtype=np.uint8), np.array([0, len(x)]))[0][:1] for x in INSULTS]).view(np.int64)
