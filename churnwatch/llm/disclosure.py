@@ -8,7 +8,8 @@ reads the term can tell the entity. Such terms are marked wherever they occur,
 also in texts without the entity.
 
 A mention counts with its context, so that copies of one passage are a single
-piece of evidence.
+piece of evidence. An entity whose contexts are hardly more than edited copies
+of each other gives no evidence.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from churnwatch.sources.tables import scan_table
 KINDS = ("email", "ip", "card", "phone")
 #: Words on each side of a mention that are its context.
 NEAR = 6
+#: New words that each further context of an entity brings, on average, if the contexts aren't copies.
+NEW_WORDS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -120,8 +123,11 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.95, contexts: int = 3
     texts = in_small_batches(docs).select(F.col("text").cast("string"))
     seen = texts.mapInArrow(_mentions, "entity long, term long, context long").groupBy("entity", "term", "context").count()
     near = store(seen.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("contexts")), "entity-terms")
-    mentions = near.where("term = 0").select("entity", F.col("together").alias("mentions"))
-    likely = near.where(F.col("term") != 0).where(F.col("contexts") >= contexts)
+    own = lambda column: F.max(F.when(F.col("term") == 0, F.col(column)))
+    entities = near.groupBy("entity").agg(own("together").alias("mentions"), own("contexts").alias("places"), F.count_if(F.col("term") != 0).alias("words"))
+    # Edited copies of one passage differ in a word or two; real contexts bring more new words each.
+    mentions = entities.where(F.col("words") - 2 * NEAR >= NEW_WORDS * (F.col("places") - 1)).select("entity", "mentions")
+    likely = near.where(F.col("term") != 0).where(F.col("contexts") >= contexts).join(mentions.select("entity"), "entity", "left_semi")
     bits = docs.sparkSession.sparkContext.broadcast(key_filter(likely.select("term")))
     counts = store(texts.mapInArrow(_term_counts(bits), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
     total = (counts.where("term = 0").first() or [0, 0])[1]
@@ -161,11 +167,14 @@ def locate_personal_data(docs: DataFrame, terms: DataFrame, keep: list[str]) ->
     if not any_terms:
         return located
     # A filter may also let other words pass, so rows with possible terms are joined with the terms themselves.
-    located = store(located.withColumn("row_hash", F.xxhash64(*(F.col(f"`{c}`") for c in located.columns))), "located")
-    possible = located.select("row_hash", F.explode("spans").alias("x")).where("x.term is not null").select("row_hash", F.col("x.term").alias("term")).distinct()
+    # The others, nearly all, needn't be stored or shuffled.
+    doubtful = F.exists("spans", lambda x: x["term"].isNotNull())
+    rest = store(located.where(doubtful).withColumn("row_hash", F.xxhash64(*(F.col(f"`{c}`") for c in located.columns))), "located")
+    possible = rest.select("row_hash", F.explode("spans").alias("x")).where("x.term is not null").select("row_hash", F.col("x.term").alias("term")).distinct()
     sure = possible.join(terms, "term").groupBy("row_hash").agg(F.collect_set("term").alias("sure"))
     kept = F.filter("spans", lambda x: x["term"].isNull() | F.coalesce(F.array_contains("sure", x["term"]), F.lit(False)))
-    return located.join(sure, "row_hash", "left").withColumn("spans", kept).drop("row_hash", "sure")
+    rest = rest.join(sure, "row_hash", "left").withColumn("spans", kept).drop("row_hash", "sure")
+    return located.where(~doubtful).unionByName(rest)
 
 
 def redact(located: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import connected_components, in_small_batches, key_filter, least_reached, may_hold, store
+from churnwatch.llm.tables import connected_components, in_small_batches, key_filter, least_reached, may_hold, store, temporary_tables
 from churnwatch.llm.text import groups, mix_int, shingle_sets, text_bytes
 from churnwatch.sources.tables import scan_table
 
@@ -274,16 +274,18 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = store(
-        texts.mapInArrow(_sketches(width, percent), "doc_id long, set_key long, n_shingles long, pooled int, grams array<long>"),
-        "gram-sketches",
-    )
-    index, sets = _index(sketches, texts, width, percent)
-    roots = connected_components(_set_links(index, sets, percent)).withColumnRenamed("node", "set_key")
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")).join(roots, "set_key", "left")
+    with temporary_tables(docs.sparkSession):
+        sketches = store(
+            texts.mapInArrow(_sketches(width, percent), "doc_id long, set_key long, n_shingles long, pooled int, grams array<long>"),
+            "gram-sketches",
+        )
+        rows = store(sketches.select("doc_id", "n_shingles", "set_key"), "gram-counts", lasting=True)
+        index, sets = _index(sketches, texts, width, percent)
+        roots = store(connected_components(_set_links(index, sets, percent)), "linked-sets", lasting=True).withColumnRenamed("node", "set_key")
+    classes = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")).join(roots, "set_key", "left")
     linked = classes.where("root is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
     named = classes.join(linked, "root", "left").select("set_key", F.coalesce("least_id", "first_id").alias("component_id"))
-    return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,7 +208,7 @@ def pack_sequences(stream: DataFrame, length: int = 1024) -> DataFrame:
         if len(rest):
             yield out(np.array([at // length]), np.array([at % length]), rest, np.array([len(rest)]))
 
-    parts = store(stream.mapInArrow(run, "sequence_id long, offset long, tokens array<int>"), "sequence-parts")
+    parts = stream.mapInArrow(run, "sequence_id long, offset long, tokens array<int>")
     whole = F.size("tokens") == length
     joined = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("offset", "tokens"))), lambda x: x["tokens"]))
     return parts.where(whole).select("sequence_id", "tokens").unionByName(parts.where(~whole).groupBy("sequence_id").agg(joined.alias("tokens")))

@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnwatch.sources.workspace import checkpoint_root
 
+#: Folders that store() has written for each open temporary_tables(), innermost last.
+_temporary: list[list[str]] = []
+
 #: A key filter always has this many bits (8 MB), however many keys it holds.
 FILTER_BITS = 1 << 26
 
@@ -30,7 +34,7 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write a table to a new folder under the shared checkpoint folder and read it back.
 
     Later steps then start from the stored copy: a lost executor doesn't lead
@@ -39,10 +43,27 @@ def store(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     root = spark.sparkContext.getCheckpointDir() or checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    if _temporary and not lasting:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the folders that store() writes meanwhile, but for `lasting` ones.
+
+    Results that are used later must not read from them.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit for each value that the low bits of a long column take.
 

@@ -92,10 +92,12 @@ def test_languages_of_held_out_texts(spark, medium, odd_docs, no_docs):
 
 def test_personal_data_and_disclosing_terms(spark, odd_docs, no_docs):
     # Made-up address, numbers and sentences.
-    told = [(i, f"note{i} item{i * 7} the handle zorblax writes from jo.doe@example.com on day{i} about{i}") for i in range(5)]
+    told = [(i, f"{sentence(i, 3)} handle zorblax writes from jo.doe@example.com on {sentence(50 + i, 5)}") for i in range(5)]
+    told += [(100 + i, f"copied line with word{i} and querty beside mail.me@example.com in one passage {'abcdefgh'[i]}{'xyzuvwts'[i]}q") for i in range(8)]
     docs = spark.createDataFrame(told + [(9, "somebody met zorblax again, card 4111 1111 1111 1111, 10.0.0.256, +1 (555) 010-9999"), (10, None)] + [(i, f"the handle from on writes {i}") for i in range(20, 70)], "doc_id long, text string")
     clean = {r["doc_id"]: r["text"] for r in disclosure.redact(disclosure.locate_personal_data(docs, disclosure.disclosing_terms(docs), ["doc_id", "text"])).collect()}
-    assert clean[0] == "note0 item0 the handle <term> writes from <email> on day0 about0"
+    assert clean[0] == f"{sentence(0, 3)} handle <term> writes from <email> on {sentence(50, 5)}"
+    assert "querty beside <email>" in clean[100]
     assert clean[9] == "somebody met <term> again, card <card>, 10.0.0.256, <phone>" and clean[10] is None and clean[20] == "the handle from on writes 20"
     for table in (odd_docs, no_docs):
         located = disclosure.locate_personal_data(table, disclosure.disclosing_terms(table), ["doc_id", "spans"])
