@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -102,14 +101,9 @@ class TokenEncoder:
         return ids, total[np.searchsorted(starts, offsets)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks_file: str) -> TokenEncoder:
-    return TokenEncoder(ranks_file)
-
-
 def _encoded(ranks_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, done = _encoder(ranks_file), TaskContext.get().partitionId(), 0
+        encoder, task, done = TokenEncoder(ranks_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for first, last in groups(offsets):

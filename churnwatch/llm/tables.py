@@ -140,5 +140,6 @@ def add_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Arra
         for batch in batches:
             n = batch.num_columns - 1
             yield pa.RecordBatch.from_arrays(batch.columns[:n] + compute(batch.column(n)), keep + new.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on and shares memory with others
 
     return source.mapInArrow(run, StructType(source.schema.fields[:-1] + new.fields))
