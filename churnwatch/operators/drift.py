@@ -30,10 +30,14 @@ SHARE_FLOOR = 1e-4
 
 
 class DriftInputs:
-    """Window rows and baseline of one monitor run, shared by the drift metrics."""
+    """Window rows and baseline of one monitor run, shared by the drift metrics.
 
-    def __init__(self, log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF):
-        self.rows = window_rows(log, as_of)
+    Without ``as_of``, ``log`` holds distinct rows that have a ``window_date``
+    already, and all of them count.
+    """
+
+    def __init__(self, log: DataFrame, baseline: DataFrame, as_of: datetime | None = AS_OF):
+        self.rows = log if as_of is None else window_rows(log, as_of)
         self.baseline = baseline
         self.windows = self.rows.select("model_id", "window_date").distinct()
         self._counts = {}
@@ -295,6 +299,26 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     )
 
 
+def score_drift(scores: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Drift of ``churn_probability`` per model and day of distinct, dated log rows.
+
+    A model without a baseline keeps its days, with 0 baseline rows and null metrics.
+    """
+    inputs = DriftInputs(scores, baseline, as_of=None)
+    distances = ecdf_distances(inputs, ["churn_probability"])
+    shares = share_distances(inputs, ["churn_probability"], []).select(*WGROUP, "population_stability_index")
+    return distances.join(shares, WGROUP).select(
+        "model_id",
+        "window_date",
+        F.col("n").alias("baseline_rows"),
+        F.col("m").alias("rows"),
+        "wasserstein_distance",
+        F.col("ks_test.statistic").alias("ks_statistic"),
+        F.col("ks_test.pvalue").alias("ks_pvalue"),
+        "population_stability_index",
+    )
+
+
 def share_distances(inputs: DriftInputs, num_cols=MONITOR_NUMERIC, cat_cols=MONITOR_CATEGORICAL) -> DataFrame:
     """PSI, Jensen-Shannon, total variation and largest bin gap per model, window and column."""
     p, q = inputs.binned_counts(num_cols, cat_cols)

@@ -39,6 +39,7 @@ from churnwatch.sources.workspace import workspace
 
 MODEL_NAME = "churn_model"
 CHAMPION = "champion"
+DEFAULT = "default"
 DEFAULT_GBT = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 5, "subsamplingRate": 1.0}
 SEED = 42
 

@@ -13,15 +13,19 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.functions import encode_label
-from churnwatch.operators import datasets, models, preprocess
+from churnwatch.functions import encode_label, round_half_up
+from churnwatch.operators import datasets, evaluate, history, models, preprocess
+from churnwatch.operators.features import customer_features
 from churnwatch.operators.models import MODEL_NAME, Registry
 from churnwatch.operators.monitor import AS_OF, union_windows, window_manifest
 from churnwatch.operators.requests import parse_requests, record_checks, record_inputs, request_status, validate
+from churnwatch.operators.running import cumulative
 from churnwatch.plans.common import log, tables, write_and_read
+from churnwatch.plans.monitoring import drift_alerts
 from churnwatch.schema import MODEL_INPUTS
 
 BASELINE_TS = datetime(2025, 6, 1, tzinfo=timezone.utc)
+RETRAIN_CUTOFF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
 
 def training_frames(spark: SparkSession, data_dir: str):
@@ -43,6 +47,7 @@ def _fit_and_register(spark: SparkSession, data_dir: str):
     registry = Registry(spark, data_dir)
     val_metrics = models.evaluate_scores(models.score(model, val, ["label"]))
     entry = registry.register(model, MODEL_NAME, metrics={"val": val_metrics}, params=models.DEFAULT_GBT)
+    registry.set_alias(models.DEFAULT, entry["version"])
     registry.set_alias(models.CHAMPION, entry["version"])
     return model, entry, val
 
@@ -55,6 +60,14 @@ def champion(spark: SparkSession, data_dir: str, version: int | None = None):
     return model, entry
 
 
+def default_model(spark: SparkSession, data_dir: str):
+    """The boosted trees that ``train_churn_classifier`` saved last, and their entry; trains them when none exist."""
+    model, entry = Registry(spark, data_dir).load(MODEL_NAME, alias=models.DEFAULT)
+    if model is None:
+        model, entry, _ = _fit_and_register(spark, data_dir)
+    return model, entry
+
+
 def model_label(entry) -> str:
     return f"{entry['name']} version {entry['version']}"
 
@@ -97,8 +110,8 @@ def auto_select_classifier(spark: SparkSession, data_dir: str, max_trials: int =
     train, val = training_frames(spark, data_dir)
     rows, best_model, encoder = models.auto_classify(train, val, max_trials, timeout_s)
     registry = Registry(spark, data_dir)
-    entry = registry.register(PipelineModel(stages=list(encoder.stages) + [best_model]), "churn_model_auto")
-    registry.set_alias("best", entry["version"], "churn_model_auto")
+    entry = registry.register(PipelineModel(stages=list(encoder.stages) + [best_model]), MODEL_NAME)
+    registry.set_alias("automatic", entry["version"])
     return spark.createDataFrame(rows, "trial int, family string, val_f1 double, val_auc double, is_best boolean")
 
 
@@ -225,10 +238,13 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test customer and encoded slot: value, contribution to the log-odds, base value."""
     from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import GBTClassificationModel
 
     from churnwatch.operators.explain import explain
 
     model, entry = champion(spark, data_dir)
+    if not isinstance(model.stages[-1], GBTClassificationModel):  # only boosted trees can be explained
+        model, entry = default_model(spark, data_dir)
     customers, tickets, labels = tables(spark, data_dir, "customers", "service_tickets", "churn_labels")
     inputs = datasets.scoring_inputs(labels, customers, tickets, "test")
     names = [n for n, _, _ in preprocess.slot_names(PipelineModel(stages=model.stages[:-1]))]
@@ -240,3 +256,121 @@ def contribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwatch.operators.explain import importance
 
     return importance(explain_churn_model(spark, data_dir))
+
+
+def _quality(rows: DataFrame, group: str) -> dict:
+    """rows, f1, log_loss and auc of each candidate's scored, labelled rows."""
+    metrics = evaluate.binary_metrics(rows, [group]).join(evaluate.roc_auc(rows, [group]).select(group, "auc"), group, "left")
+    return {r[group]: {"rows": r["tp"] + r["fp"] + r["fn"] + r["tn"], **r.asDict()} for r in metrics.collect()}
+
+
+def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the default, tuned and automatically selected models on the test split; make the best the champion.
+
+    A model that isn't saved yet is trained first. The highest F1 wins, then
+    the higher AUC, then the model's name.
+    """
+    registry = Registry(spark, data_dir)
+    trainers = {"automatic": auto_select_classifier, models.DEFAULT: train_churn_classifier, "tuned": tune_churn_classifier}
+    inputs = write_and_read(spark, data_dir, "model_test_set", test_frame(spark, data_dir))
+    entries, scored = {}, None
+    for name, train in trainers.items():
+        if registry.resolve(MODEL_NAME, alias=name) is None:
+            train(spark, data_dir)
+        model, entries[name] = registry.load(MODEL_NAME, alias=name)
+        rows = models.score(model, inputs, ["label"]).select(
+            F.lit(name).alias("model"),
+            (F.col("label") == 1.0).alias("actual"),
+            (F.col("prediction") == 1.0).alias("predicted"),
+            F.col("churn_probability").alias("score"),
+        )
+        scored = rows if scored is None else scored.unionByName(rows)
+    nothing = {"rows": 0, "f1": 0.0, "auc": None}
+    found = _quality(scored, "model")
+    quality = {name: found.get(name, nothing) for name in entries}
+    best = min(quality, key=lambda n: (-quality[n]["f1"], -(quality[n]["auc"] or 0.0), n))
+    registry.set_alias(models.CHAMPION, entries[best]["version"])
+    table = [(n, entries[n]["version"], q["rows"], q["f1"], q["auc"], n == best) for n, q in quality.items()]
+    out = spark.createDataFrame(table, "model string, version int, rows bigint, f1 double, auc double, promoted boolean")
+    return out.withColumns({c: round_half_up(c, 4) for c in ("f1", "auc")})
+
+
+def retrain_on_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cutoff: datetime = RETRAIN_CUTOFF) -> DataFrame:
+    """When drift alerts fire, fit a model on logged outcomes before ``cutoff`` and judge it on later ones.
+
+    The new model is saved, and becomes the champion only if its F1 beats that
+    of the logged predictions. Without alerts, or without labelled rows on both
+    sides of the cutoff, nothing is trained and no rows return.
+    """
+    schema = "candidate string, train_rows bigint, rows bigint, f1 double, auc double, log_loss double, chosen boolean"
+    if drift_alerts(spark, data_dir, as_of).isEmpty():
+        return spark.createDataFrame([], schema)
+    (raw,) = tables(spark, data_dir, "inference_log")
+    known = raw.where(F.col("churn_label").isNotNull() & (F.col("inference_timestamp") <= F.lit(as_of))).dropDuplicates(["request_id"])
+    rows = known.select(
+        *MODEL_INPUTS,
+        F.col("churn_label").alias("label"),
+        F.col("prediction").alias("served_prediction"),
+        F.col("churn_probability").alias("served_probability"),
+        (F.col("inference_timestamp") < F.lit(cutoff)).alias("trains"),
+    )
+    rows = write_and_read(spark, data_dir, "retraining_set", rows)
+    train, judge = rows.where("trains"), rows.where("NOT trains")
+    train_rows = train.count()
+    if not train_rows or judge.isEmpty():
+        return spark.createDataFrame([], schema)
+    model = models.train_classifier(train)
+    scored = models.score(model, judge, ["label", "served_prediction", "served_probability"])
+
+    def candidate(name, prediction, probability):
+        return F.struct(F.lit(name).alias("candidate"), (F.col(prediction) == 1.0).alias("predicted"), F.col(probability).alias("score"))
+
+    both = F.array(candidate("served", "served_prediction", "served_probability"), candidate("retrained", "prediction", "churn_probability"))
+    quality = _quality(scored.select((F.col("label") == 1.0).alias("actual"), F.explode(both).alias("c")).select("actual", "c.*"), "candidate")
+    registry = Registry(spark, data_dir)
+    entry = registry.register(model, MODEL_NAME, metrics=quality["retrained"], params=models.DEFAULT_GBT)
+    better = quality["retrained"]["f1"] > quality["served"]["f1"]
+    if better:
+        registry.set_alias(models.CHAMPION, entry["version"])
+    table = [
+        (name, n, quality[name]["rows"], quality[name]["f1"], quality[name]["auc"], quality[name]["log_loss"], chosen)
+        for name, n, chosen in (("served", None, not better), ("retrained", train_rows, better))
+    ]
+    return spark.createDataFrame(table, schema)
+
+
+def rank_customers_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's churn score and rank, with up to three inputs that raise the score most."""
+    from pyspark.ml import PipelineModel
+
+    from churnwatch.operators.explain import explain
+
+    model, entry = default_model(spark, data_dir)
+    customers, tickets = tables(spark, data_dir, "customers", "service_tickets")
+    inputs = datasets.add_price_ratio(customer_features(customers, tickets)).select("customer_id", *MODEL_INPUTS)
+    inputs = write_and_read(spark, data_dir, "customer_inputs", inputs)
+
+    slots = preprocess.slot_names(PipelineModel(stages=model.stages[:-1]))
+    contributions = explain(spark, model, entry["path"], inputs, [name for name, _, _ in slots])
+    # A customer's slots leave one task together, so the sums are one row each before the shuffle.
+    effects = contributions.groupBy("customer_id").agg(*[
+        F.sum(F.when(F.col("feature_name").isin([n for n, source, _ in slots if source == c]), F.col("contribution"))).alias(c)
+        for c in MODEL_INPUTS
+    ])
+    ordered = F.array_sort(F.array(*[
+        F.struct((-F.col(c)).alias("effect"), F.lit(i).alias("place"), F.lit(c).alias("name")) for i, c in enumerate(MODEL_INPUTS)
+    ]))
+    reasons = effects.select("customer_id", F.slice(F.filter(ordered, lambda e: e["effect"] < 0), 1, 3)["name"].alias("reasons"))
+
+    scored = models.score(model, inputs, ["customer_id"]).select(
+        "customer_id", "churn_probability", (-F.col("churn_probability")).alias("order"), F.lit(1).cast("bigint").alias("one"), F.lit("all").alias("group")
+    )
+    ranked = cumulative(scored, ["group"], "order", ["one"], tie_col="customer_id")
+    table = ranked.join(reasons, "customer_id").select("customer_id", "churn_probability", F.col("cum_one").alias("risk_rank"), "reasons")
+    return write_and_read(spark, data_dir, "customers_at_risk", table)
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests with known outcomes, with the ticket inputs known at scoring time; stored."""
+    requests, tickets = tables(spark, data_dir, "inference_log", "service_tickets")
+    return write_and_read(spark, data_dir, "point_in_time_training_set", history.point_in_time_inputs(requests, tickets))

@@ -21,6 +21,7 @@ from churnwatch.operators.monitor import long_values
 from churnwatch.operators.requests import parse_requests, record_inputs
 from churnwatch.schema import MODEL_INPUTS, MONITOR_CATEGORICAL, MONITOR_NUMERIC
 from churnwatch.sources.csv_ingest import path_exists
+from churnwatch.sources.tables import scan_table
 from churnwatch.streaming.common import (
     batch_partition_writer,
     latest_per_key,
@@ -140,6 +141,29 @@ def stream_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return psi.select("model_id", "window_date", "column_name", "population_stability_index")
 
 
+def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of logged churn probabilities per model and UTC day, however late rows arrive.
+
+    Each micro-batch stores the scores of requests not stored before. Repeats
+    are identical, so only stored ids of the days in the micro-batch are read.
+    """
+    checkpoint, output = stream_location(spark, data_dir, "score_drift")
+    columns = "request_id string, model_id string, churn_probability double, batch_id int, window_date date"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch.dropDuplicates(["request_id"]).withColumn("window_date", utc_day("inference_timestamp"))
+        once = once.select("request_id", "model_id", "churn_probability", "window_date")
+        if path_exists(batch.sparkSession, output):
+            days = [r[0] for r in once.select("window_date").distinct().collect()]
+            stored = batch.sparkSession.read.schema(columns).parquet(output)
+            stored = stored.where((F.col("batch_id") < batch_id) & F.col("window_date").isin(days))
+            once = once.join(stored.select("request_id", "window_date"), ["request_id", "window_date"], "left_anti")
+        once.write.mode("overwrite").partitionBy("window_date").parquet(os.path.join(output, f"batch_id={batch_id}"))
+
+    run_until_caught_up(read_stream(spark, data_dir, "inference_log").writeStream.foreachBatch(write), checkpoint)
+    return drift.score_drift(spark.read.schema(columns).parquet(output), scan_table(spark, data_dir, "scoring_baseline"))
+
+
 def scored_requests(requests: DataFrame, model, model_id: str) -> tuple[DataFrame, DataFrame]:
     """(scored records, rejected requests) of distinct requests."""
     parsed = parse_requests(requests)
