@@ -171,14 +171,28 @@ def cut_pieces(stream: DataFrame, length: int = 1024) -> DataFrame:
 
 
 def pack_sequences(stream: DataFrame, length: int = 1024) -> DataFrame:
-    """The packed sequences: (sequence_id, tokens), each of `length` tokens but for the last."""
+    """The packed sequences: (sequence_id, tokens, doc_ids), each of `length` tokens but for the last.
+
+    `doc_ids` names the documents that have tokens in the sequence, in order. A
+    repeated document is named as often as it occurs, and one without an id is null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(sequences: np.ndarray, offsets: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(tokens.astype(np.int32)))
-            return pa.RecordBatch.from_arrays([pa.array(sequences), pa.array(offsets), lists], ["sequence_id", "offset", "tokens"])
+        def lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
+
+        def out(begins: np.ndarray, end: int, tokens: np.ndarray, docs: pa.Array, starts: np.ndarray) -> pa.RecordBatch:
+            """Parts that begin at these places and have no gap between them; `docs` begin at `starts`."""
+            ends = np.append(begins[1:], end)
+            first, last = np.searchsorted(starts, begins, side="right") - 1, np.searchsorted(starts, ends, side="left")
+            named = last - first
+            rows = np.repeat(first - np.cumsum(named) + named, named) + np.arange(named.sum())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(begins // length), pa.array(begins % length), lists(pa.array(tokens.astype(np.int32)), ends - begins), lists(docs.take(pa.array(rows)), named)],
+                ["sequence_id", "offset", "tokens", "doc_ids"],
+            )
 
-        rest, at = np.zeros(0, dtype="<u2"), 0
+        rest, at, docs, starts = np.zeros(0, dtype="<u2"), 0, pa.array([], pa.int64()), np.zeros(0, dtype=np.int64)
         for batch in batches:
             data, ends = text_bytes(batch.column("ids"))
             tokens, places = data.view("<u2"), batch.column("place").to_numpy()
@@ -186,26 +200,29 @@ def pack_sequences(stream: DataFrame, length: int = 1024) -> DataFrame:
             for first, last in zip([0, *jumps.tolist()], [*jumps.tolist(), len(places)]):
                 if last == first:
                     continue
-                run_of = tokens[ends[first] // 2 : ends[last] // 2]
+                run_of, new_docs, new_starts = tokens[ends[first] // 2 : ends[last] // 2], batch.column("doc_id")[first:last], places[first:last]
                 if len(rest) and places[first] == at + len(rest):
-                    run_of = np.concatenate([rest, run_of])
+                    run_of, docs, starts = np.concatenate([rest, run_of]), pa.concat_arrays([docs, new_docs]), np.concatenate([starts, new_starts])
                 else:
                     if len(rest):
-                        yield out(np.array([at // length]), np.array([at % length]), rest, np.array([len(rest)]))
-                    at = int(places[first])
-                cuts = np.arange((at // length + 1) * length, at + len(run_of) + 1, length) - at
+                        yield out(np.array([at]), at + len(rest), rest, docs, starts)
+                    at, docs, starts = int(places[first]), new_docs, new_starts
+                cuts = np.arange((at // length + 1) * length, at + len(run_of) + 1, length)
                 if len(cuts):
-                    begins = np.concatenate([[0], cuts[:-1]])
-                    yield out((at + begins) // length, (at + begins) % length, run_of[: cuts[-1]], cuts - begins)
-                    at, run_of = at + int(cuts[-1]), run_of[cuts[-1] :]
+                    end = int(cuts[-1])
+                    yield out(np.concatenate([[at], cuts[:-1]]), end, run_of[: end - at], docs, starts)
+                    open_doc = int(np.searchsorted(starts, end, side="right")) - 1
+                    at, run_of, docs, starts = end, run_of[end - at :], docs[open_doc:], starts[open_doc:]
                 rest = run_of.copy()
         if len(rest):
-            yield out(np.array([at // length]), np.array([at % length]), rest, np.array([len(rest)]))
+            yield out(np.array([at]), at + len(rest), rest, docs, starts)
 
-    parts = stream.mapInArrow(run, "sequence_id long, offset long, tokens array<int>")
+    parts = stream.mapInArrow(run, "sequence_id long, offset long, tokens array<int>, doc_ids array<long>")
     whole = F.size("tokens") == length
-    joined = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("offset", "tokens"))), lambda x: x["tokens"]))
-    return parts.where(whole).select("sequence_id", "tokens").unionByName(parts.where(~whole).groupBy("sequence_id").agg(joined.alias("tokens")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens", "doc_ids")))
+    joined = [F.flatten(F.col(f"parts.{c}")).alias(c) for c in ("tokens", "doc_ids")]
+    rest = parts.where(~whole).groupBy("sequence_id").agg(in_order.alias("parts")).select("sequence_id", *joined)
+    return parts.where(whole).select("sequence_id", "tokens", "doc_ids").unionByName(rest)
 
 
 def vocabulary_file(name: str) -> str:

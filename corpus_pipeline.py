@@ -79,7 +79,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens: (sequence_id, tokens)."""
+    """Pack all documents into sequences of 1024 tokens: (sequence_id, tokens, doc_ids)."""
     return pack_sequences(encode_stream(docs, vocabulary_file("byte_bpe_50k.tiktoken")))
 
 

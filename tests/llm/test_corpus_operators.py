@@ -134,6 +134,10 @@ def test_packing_gives_every_token_once(spark, odd_docs, no_docs):
     whole = np.concatenate([np.frombuffer(r["ids"], dtype="<u2") for r in stream.orderBy("place").collect()])
     assert [x for r in sequences for x in r["tokens"]] == whole.tolist()
     pieces = packing.cut_pieces(stream, 64).orderBy("sequence_id", "offset").collect()
+    named = {}
+    for piece in pieces:
+        named.setdefault(piece["sequence_id"], []).append(piece["doc_id"])
+    assert {r["sequence_id"]: r["doc_ids"] for r in sequences} == named
     assert np.concatenate([np.frombuffer(r["ids"], dtype="<u4") for r in pieces]).tolist() == whole.tolist()
     assert packing.pack_sequences(packing.encode_stream(no_docs, packing.vocabulary_file("byte_bpe_50k.tiktoken"))).count() == 0
 
