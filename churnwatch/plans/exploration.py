@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.operators import datasets, explore, features, quality
@@ -16,7 +16,7 @@ from churnwatch.plans.common import tables, write_and_read
 from churnwatch.schema import FEATURE_COLUMNS, SOURCE_TABLES
 from churnwatch.operators.feature_store import FeatureStore
 from churnwatch.sources.csv_ingest import ingest_csv
-from churnwatch.sources.workspace import assert_unique_key, table_location
+from churnwatch.sources.workspace import assert_unique_key, table_location, write_version
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +107,14 @@ def perturb_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts per table and check; violating rows go to quarantine tables."""
-    customers, tickets, labels = tables(spark, data_dir, *SOURCE_TABLES)
-    for table, rows in quality.quarantine_rows(customers, tickets, labels).items():
-        rows.write.mode("overwrite").parquet(table_location(spark, data_dir, f"quarantine_{table}"))
-    return quality.source_quality_report(customers, tickets, labels)
+    sources = dict(zip(SOURCE_TABLES, tables(spark, data_dir, *SOURCE_TABLES)))
+    report = []
+    for table, rows in sources.items():
+        counts = Observation()
+        failed = quality.quarantine_rows(table, rows, sources["customers"], counts)
+        write_version(failed, table_location(spark, data_dir, f"quarantine_{table}"))
+        report += [(table, check, violations) for check, violations in counts.get.items()]
+    return spark.createDataFrame(report, "table_name string, check_name string, violations bigint")
 
 
 ARRIVAL_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)

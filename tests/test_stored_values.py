@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import Observation
+
 from churnwatch.operators.monitor import HIGH_RISK_TEMPLATE, custom_metric
+from churnwatch.operators.quality import quarantine_rows
 from churnwatch.functions import round_half_up
 from churnwatch.sources.csv_ingest import ingest_csv, write_csv
 from churnwatch.sources.workspace import read_latest, workspace, write_version
@@ -50,3 +53,14 @@ def test_merged_features_carry_the_run_time(spark, small):
     started = datetime.now()
     stamps = upsert_feature_table(spark, small).selectExpr("min(update_timestamp)", "max(update_timestamp)").first()
     assert abs((stamps[1] - started).total_seconds()) < 86400
+
+
+def test_quarantine_holds_each_counted_violation(spark):
+    customers = spark.createDataFrame([("a",), ("b",)], "customer_id string")
+    rows = [("a", "Yes"), ("a", "Yes"), ("zz", "yes"), ("zz", "yes"), (None, "No"), ("b", None)]
+    counts = Observation()
+    kept = quarantine_rows("churn_labels", spark.createDataFrame(rows, "customer_id string, churn string"), customers, counts)
+    assert sorted(map(tuple, kept.collect()), key=str) == [
+        ("b", None, "nonstandard_churn"), ("zz", "yes", "nonstandard_churn"), ("zz", "yes", "unknown_customer"), (None, "No", "unknown_customer"),
+    ]
+    assert counts.get == {"repeated_rows": 2, "unknown_customer": 2, "nonstandard_churn": 2}
