@@ -8,6 +8,7 @@ train and promote one first when none exists yet.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,22 +42,29 @@ def test_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.labelled_inputs(labels, customers, tickets, "test")
 
 
+def stored_scores(spark: SparkSession, data_dir: str, model, rows: DataFrame, split: str) -> DataFrame:
+    """Score one split's rows once; every metric then reads the stored scores."""
+    return write_and_read(spark, data_dir, f"{split}_scores", models.score(model, rows, ["customer_id", "label"]))
+
+
 def _fit_and_register(spark: SparkSession, data_dir: str):
+    """Fit, save and promote the default model; returns it, its entry, the validation rows and their stored scores."""
     train, val = training_frames(spark, data_dir)
     model = models.train_classifier(train)
     registry = Registry(spark, data_dir)
-    val_metrics = models.evaluate_scores(models.score(model, val, ["label"]))
+    scores = stored_scores(spark, data_dir, model, val, "val")
+    val_metrics = models.evaluate_scores(scores)
     entry = registry.register(model, MODEL_NAME, metrics={"val": val_metrics}, params=models.DEFAULT_GBT)
     registry.set_alias(models.DEFAULT, entry["version"])
     registry.set_alias(models.CHAMPION, entry["version"])
-    return model, entry, val
+    return model, entry, val, scores
 
 
 def champion(spark: SparkSession, data_dir: str, version: int | None = None):
     """The promoted model (or a given version) and its registry entry; trains one when none exists."""
     model, entry = Registry(spark, data_dir).load(MODEL_NAME, version=version)
     if model is None:
-        model, entry, _ = _fit_and_register(spark, data_dir)
+        model, entry, *_ = _fit_and_register(spark, data_dir)
     return model, entry
 
 
@@ -64,7 +72,7 @@ def default_model(spark: SparkSession, data_dir: str):
     """The boosted trees that ``train_churn_classifier`` saved last, and their entry; trains them when none exist."""
     model, entry = Registry(spark, data_dir).load(MODEL_NAME, alias=models.DEFAULT)
     if model is None:
-        model, entry, _ = _fit_and_register(spark, data_dir)
+        model, entry, *_ = _fit_and_register(spark, data_dir)
     return model, entry
 
 
@@ -74,18 +82,15 @@ def model_label(entry) -> str:
 
 def train_churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the train split, save with the input schema, reload-check, report val and test quality."""
-    model, entry, val = _fit_and_register(spark, data_dir)
-    test = test_frame(spark, data_dir)
+    model, entry, val, scores = _fit_and_register(spark, data_dir)
     reloaded, _ = Registry(spark, data_dir).load(MODEL_NAME, version=entry["version"])
-    a = models.score(model, val, ["customer_id"]).select("customer_id", F.col("churn_probability").alias("p0"))
-    b = models.score(reloaded, val, ["customer_id"]).select("customer_id", F.col("churn_probability").alias("p1"))
-    worst = a.join(b, "customer_id").agg(F.max(F.abs(F.col("p0") - F.col("p1")))).first()[0]
+    again = models.score(reloaded, val, ["customer_id"]).select("customer_id", F.col("churn_probability").alias("reloaded"))
+    worst = scores.join(again, "customer_id").agg(F.max(F.abs(F.col("churn_probability") - F.col("reloaded")))).first()[0]
     if worst is not None and worst > 1e-12:
         raise RuntimeError(f"reloaded model scores differ by {worst}")
-    rows = []
-    for split, df in (("val", val), ("test", test)):
-        m = models.evaluate_scores(models.score(model, df, ["label"]))
-        rows.append((split, m["rows"], m["auc"], m["f1"], m["log_loss"]))
+    test_scores = stored_scores(spark, data_dir, model, test_frame(spark, data_dir), "test")
+    metrics = {"val": json.loads(entry["metrics"])["val"], "test": models.evaluate_scores(test_scores)}
+    rows = [(split, m["rows"], m["auc"], m["f1"], m["log_loss"]) for split, m in metrics.items()]
     return spark.createDataFrame(rows, "split string, rows bigint, auc double, f1 double, log_loss double")
 
 
