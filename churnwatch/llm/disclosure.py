@@ -8,8 +8,8 @@ reads the term can tell the entity. Such terms are marked wherever they occur,
 also in texts without the entity.
 
 A mention counts with its context, so that copies of one passage are a single
-piece of evidence. An entity whose contexts are hardly more than edited copies
-of each other gives no evidence.
+piece of evidence. Contexts that share most of their words are edited copies of
+one passage, and count once as well. More mentions never take evidence away.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from churnwatch.sources.tables import scan_table
 KINDS = ("email", "ip", "card", "phone")
 #: Words on each side of a mention that are its context.
 NEAR = 6
-#: New words that each further context of an entity brings, on average, if the contexts aren't copies.
-NEW_WORDS = 3
+#: Percentage of the longer context's words that edited copies of one passage share at least.
+COPIED = 67
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -81,21 +81,19 @@ def _hashes(text: bytes) -> np.ndarray:
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entity, term, context) of the words near each mention, and a row with term 0 for the mention itself."""
+    """(entity, words, terms) of each mention: the distinct words near it, and those of them that can disclose it."""
     for batch in batches:
-        entities, terms, contexts = [], [], []
+        entities, near, terms = [], [], []
         for text in batch.column(0).to_pylist():
             for start, kind, end in pattern_spans(text or ""):
                 before = text[max(0, start - 40 * NEAR) : start].encode().split()[-NEAR:]
                 after = text[end : end + 40 * NEAR].encode().split()[:NEAR]
-                near = _hashes(b" ".join(before + after))
-                plain = _hashes(b" ".join(w for w in before + after if len(w) > 2 and not re.search(rb"[0-9@]", w)))
-                entity = int(_hashes(KINDS[kind].encode() + text[start:end].replace(" ", "").encode())[0])
-                for term in {0, *plain.tolist()}:
-                    entities.append(entity)
-                    terms.append(term)
-                    contexts.append(int(near.sum()))
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (entities, terms, contexts)], ["entity", "term", "context"])
+                plain = [w for w in before + after if len(w) > 2 and not re.search(rb"[0-9@]", w)]
+                entities.append(int(_hashes(KINDS[kind].encode() + text[start:end].replace(" ", "").encode())[0]))
+                near.append(np.unique(_hashes(b" ".join(before + after))))
+                terms.append(np.unique(_hashes(b" ".join(plain))))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (near, terms)]
+        yield pa.RecordBatch.from_arrays([pa.array(entities, pa.int64()), *lists], ["entity", "words", "terms"])
 
 
 def _term_counts(bits: np.ndarray):
@@ -113,27 +111,41 @@ def _term_counts(bits: np.ndarray):
     return run
 
 
+def _independent(evidence: DataFrame, contexts: int) -> DataFrame:
+    """The terms in `evidence` (entity, term, words) with at least `contexts` contexts that aren't copies of each other.
+
+    Each round takes one context of every entity and term, and drops its edited
+    copies. One context can't be a copy of two that share less than a third of
+    their words, so contexts that differ that much are always told apart,
+    however many others there are.
+    """
+    for _ in range(contexts - 1):
+        first = evidence.groupBy("entity", "term").agg(F.min("words").alias("first"))
+        shared = F.size(F.array_intersect("words", "first"))
+        evidence = evidence.join(first, ["entity", "term"]).where(100 * shared < COPIED * F.greatest(F.size("words"), F.size("first"))).drop("first")
+    return evidence.select("term").distinct()
+
+
 def disclosing_terms(docs: DataFrame, threshold: float = 0.95, contexts: int = 3) -> DataFrame:
     """Hashes of the terms that disclose an entity: (term).
 
     A term's disclosure is its mutual information with the entity as a share of
     the entity's own information content; 1 means that the term occurs only
-    near the entity. It must hold in at least `contexts` different contexts.
+    near the entity. It must hold in at least `contexts` independent contexts.
     """
     texts = in_small_batches(docs).select(F.col("text").cast("string"))
-    seen = texts.mapInArrow(_mentions, "entity long, term long, context long").groupBy("entity", "term", "context").count()
-    near = store(seen.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("contexts")), "entity-terms")
-    own = lambda column: F.max(F.when(F.col("term") == 0, F.col(column)))
-    entities = near.groupBy("entity").agg(own("together").alias("mentions"), own("contexts").alias("places"), F.count_if(F.col("term") != 0).alias("words"))
-    # Edited copies of one passage differ in a word or two; real contexts bring more new words each.
-    mentions = entities.where(F.col("words") - 2 * NEAR >= NEW_WORDS * (F.col("places") - 1)).select("entity", "mentions")
-    likely = near.where(F.col("term") != 0).where(F.col("contexts") >= contexts).join(mentions.select("entity"), "entity", "left_semi")
+    seen = store(texts.mapInArrow(_mentions, "entity long, words array<long>, terms array<long>").groupBy("entity", "words", "terms").count(), "entity-contexts")
+    mentions = seen.groupBy("entity").agg(F.sum("count").alias("mentions"))
+    near = seen.select("entity", "count", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("contexts"))
+    likely = store(near.where(F.col("contexts") >= contexts).drop("contexts"), "entity-terms")
     bits = docs.sparkSession.sparkContext.broadcast(key_filter(likely.select("term")))
     counts = store(texts.mapInArrow(_term_counts(bits), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
     total = (counts.where("term = 0").first() or [0, 0])[1]
     information = F.log(F.lit(float(max(total, 1))) / F.col("mentions"))
     disclosure = 1 - F.log(F.col("n") / F.least("n", "together")) / information
-    return likely.join(counts, "term").join(mentions, "entity").where(disclosure >= threshold).select("term").distinct()
+    telling = store(likely.join(counts, "term").join(mentions, "entity").where(disclosure >= threshold).select("entity", "term"), "telling-terms")
+    evidence = seen.select("entity", F.explode("terms").alias("term"), "words").join(telling, ["entity", "term"])
+    return _independent(evidence, contexts)
 
 
 def locate_personal_data(docs: DataFrame, terms: DataFrame, keep: list[str]) -> DataFrame:

@@ -104,6 +104,17 @@ def test_personal_data_and_disclosing_terms(spark, odd_docs, no_docs):
         assert located.where(F.size("spans") > 0).count() == 0 and located.count() == table.count()
 
 
+def test_many_mentions_still_disclose(spark):
+    # Made-up address, name and sentences. The words around it come from a small vocabulary.
+    draw = random.Random(3)
+    some = lambda n: " ".join(draw.choice(WORDS) for _ in range(n))
+    often = [(i, f"{some(5)} zorblax jo.doe@example.com {some(6)}") for i in range(300)]
+    docs = spark.createDataFrame(often + [(1000 + i, some(40)) for i in range(300)] + [(5000, "we met zorblax")], "doc_id long, text string")
+    for table in (docs, docs.where("doc_id < 10 or doc_id >= 1000")):
+        clean = disclosure.redact(disclosure.locate_personal_data(table, disclosure.disclosing_terms(table), ["doc_id", "text"]))
+        assert clean.where("doc_id = 5000").first()["text"] == "we met <term>"
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "w " * (i % 37 + 1), None if i % 4 == 0 else f"s{i % 4}") for i in range(2000)], "doc_id long, text string, source string")
     mixed = mixture.mix_sources(docs)
