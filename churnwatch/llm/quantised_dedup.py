@@ -2,10 +2,10 @@
 
 A coarse quantiser puts every vector into an inverted list. What remains of it
 after taking off the list's centre is stored as one code for each of a few
-subspaces. A vector is compared with its own list and with those whose border
-is near enough for a partner to lie beyond it. Distances to the coded vectors
-come from lookup tables. The code's own error is known for each vector, so this
-step drops no partner. Exact cosines then decide.
+subspaces. A vector is compared with its own list and with all those whose
+border is no farther away than a partner can be. Distances to the coded vectors
+come from lookup tables. The code's own error is known for each vector. So
+neither step drops a partner, and exact cosines then decide.
 
 Lists are cut into blocks of bounded size, and a pair of blocks is the unit of
 work. It returns the number of links for each vector and only as many links as
@@ -30,8 +30,6 @@ from churnwatch.sources.tables import scan_table
 LIST, LISTS, BLOCK = 1024, 4096, 1024
 #: Subspaces of a code, codes of each, and the vectors that both quantisers are fitted on at most.
 SUBSPACES, CODES, SAMPLE = 8, 256, 20_000
-#: How many standard deviations of a partner's random offset the probes cover.
-COVERED = 3.5
 
 
 def _means(points: np.ndarray, k: int, rounds: int = 8, seed: int = 1) -> np.ndarray:
@@ -163,7 +161,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     if sample.empty:
         sample = classes.limit(1).select("class_id", "vector").toPandas()
     quantiser = embeddings.sparkSession.sparkContext.broadcast(Quantiser.fit(matrix(sample["vector"]), min(LISTS, max(1, n // LIST))))
-    reach = COVERED * math.sqrt(2 - 2 * least) / math.sqrt(widths["width"])
+    reach = math.sqrt(2 - 2 * least) + 1e-6
     placed = store(
         classes.select("class_id", "copies", "vector").mapInPandas(
             _place(quantiser, reach), "class_id long, copies long, vector array<double>, list int, codes binary, missed double, visits array<int>"

@@ -223,3 +223,13 @@ def test_vector_links_against_all_cosines(spark, vectors):
     assert (named["n_links"].to_numpy() == links.sum(axis=1) - 1).mean() > 0.99
     assert (named["component_id"].to_numpy()[300:340] == 300).all() and (got[got["vec_id"] >= 5000]["n_links"] == 0).all()
     assert quantised_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vector_links_across_lists(spark):
+    # Nearly all variance lies in two dimensions, which also separate the lists.
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(6000, 64)) * np.array([1.0, 1.0, *[0.05] * 62])
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    got = quantised_dedup.near_duplicate_vectors(table).toPandas().sort_values("vec_id")
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    assert (got["n_links"].to_numpy() == (units @ units.T >= 0.9).sum(axis=1) - 1).all()
