@@ -23,8 +23,8 @@ from churnwatch.llm.tables import add_text_columns, store
 from churnwatch.llm.text import SPACE, text_bytes
 from churnwatch.sources.tables import scan_table
 
-#: Words of the budget that are left to dynamic programming.
-FINE_WORDS = 1 << 15
+#: Words of the budget that are left to dynamic programming at first, and how many of the longest documents are if that misses.
+FINE_WORDS, FINE_DOCUMENTS = 1 << 15, 16
 #: Documents that are ordered in one task at most, on average.
 ORDERED = 1 << 16
 
@@ -61,28 +61,37 @@ def _fill(lengths: np.ndarray, counts: np.ndarray, take: np.ndarray, left: int)
     return left - best
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near to `budget` from below as found.
-
-    Each length gives its proportional share first. If the rest can't be met
-    exactly, a budget that is small enough is fitted from nothing as well.
-    """
+def _share_out(lengths: np.ndarray, counts: np.ndarray, budget: int, shared: int, rest: int) -> tuple[np.ndarray, int]:
+    """Each length's share of `shared` words, then longest documents until at most `rest` of the budget is left; returns what is left too."""
     total = int((lengths * counts).sum())
-    if budget >= total:
-        return counts.copy()
-    take = np.array([int(c) * budget // total for c in counts.tolist()], dtype=np.int64)
+    take = np.array([int(c) * shared // total for c in counts.tolist()], dtype=np.int64)
     left = budget - int((lengths * take).sum())
     order = np.argsort(-lengths)
     for i in chain(order, order):
-        if left <= FINE_WORDS:
+        if left <= rest:
             break
         more = min(int(counts[i] - take[i]), 1, left // max(1, int(lengths[i])))
         take[i] += more
         left -= more * int(lengths[i])
+    return take, left
+
+
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near to `budget` from below as found.
+
+    Each length gives its proportional share first. If the rest can't be met
+    exactly, a rest as large as many of the longest documents is fitted as
+    well. A budget no larger than that is fitted from nothing.
+    """
+    if budget >= int((lengths * counts).sum()):
+        return counts.copy()
+    take, left = _share_out(lengths, counts, budget, budget, FINE_WORDS)
     missed = _fill(lengths, counts, take, left)
-    if missed and budget <= FINE_WORDS:
-        anew = np.zeros_like(take)
-        if _fill(lengths, counts, anew, budget) < missed:
+    # All sums are multiples of the lengths' common divisor, so a smaller gap can't be closed.
+    if missed >= np.gcd.reduce(lengths[counts > 0]):
+        rest = max(FINE_WORDS, FINE_DOCUMENTS * int(lengths[counts > 0].max()))
+        anew, left = _share_out(lengths, counts, budget, max(0, budget - rest), rest)
+        if _fill(lengths, counts, anew, left) < missed:
             return anew
     return take
 

@@ -133,6 +133,13 @@ def test_fitted_counts_use_up_the_budget():
         assert (taken <= counts).all() and (taken >= 0).all() and (taken * lengths).sum() == best
 
 
+def test_fitted_counts_of_few_long_documents():
+    assert mixture.fit_counts(np.array([60_000, 90_000, 100_000]), np.ones(3, dtype=np.int64), 150_000).tolist() == [1, 1, 0]
+    lengths = np.random.default_rng(2).integers(100_000, 400_000, 60)
+    taken = mixture.fit_counts(lengths, np.ones(60, dtype=np.int64), 10_000_000)
+    assert taken.max() == 1 and (taken * lengths).sum() == 10_000_000
+
+
 def test_packing_gives_every_token_once(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer
 
