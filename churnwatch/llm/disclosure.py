@@ -81,17 +81,26 @@ def _hashes(text: bytes) -> np.ndarray:
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entity, words, terms) of each mention: the distinct words near it, and those of them that can disclose it."""
+    """(entity, words, terms) of each mention: the distinct words near it, and those of them that no pattern match overlaps."""
     for batch in batches:
         entities, near, terms = [], [], []
         for text in batch.column(0).to_pylist():
-            for start, kind, end in pattern_spans(text or ""):
-                before = text[max(0, start - 40 * NEAR) : start].encode().split()[-NEAR:]
-                after = text[end : end + 40 * NEAR].encode().split()[:NEAR]
-                plain = [w for w in before + after if len(w) > 2 and not re.search(rb"[0-9@]", w)]
+            if not (spans := pattern_spans(text or "")):
+                continue
+            raw = np.frombuffer(text.encode(), dtype=np.uint8)
+            found = words(LOWER[raw], np.array([0, len(raw)]))
+            hashes, point = found.hashes.view(np.int64), np.cumsum((raw & 0xC0) != 0x80)
+            # The first word that ends after a match starts, and the first that starts after it ends.
+            first = np.searchsorted(point[found.ends - 1], [start for start, _, _ in spans], side="right")
+            after = np.searchsorted(point[found.starts] - 1, [end for _, _, end in spans])
+            free = np.ones(len(hashes), dtype=bool)
+            for i, j in zip(first, after):
+                free[i:j] = False
+            for (start, kind, end), i, j in zip(spans, first, after):
+                places = np.r_[max(0, i - NEAR) : i, j : min(len(hashes), j + NEAR)]
                 entities.append(int(_hashes(KINDS[kind].encode() + text[start:end].replace(" ", "").encode())[0]))
-                near.append(np.unique(_hashes(b" ".join(before + after))))
-                terms.append(np.unique(_hashes(b" ".join(plain))))
+                near.append(np.unique(hashes[places]))
+                terms.append(np.unique(hashes[places[free[places]]]))
         lists = [pa.array(x, pa.list_(pa.int64())) for x in (near, terms)]
         yield pa.RecordBatch.from_arrays([pa.array(entities, pa.int64()), *lists], ["entity", "words", "terms"])
 

@@ -115,6 +115,15 @@ def test_many_mentions_still_disclose(spark):
         assert clean.where("doc_id = 5000").first()["text"] == "we met <term>"
 
 
+def test_logins_and_numbers_disclose(spark):
+    # Made-up address, login, customer number and sentences.
+    told = [(i, f"{sentence(i, 4)} jdoe77 K-4711 <jo.doe@example.com>, é7 {sentence(50 + i, 5)}") for i in range(5)]
+    docs = spark.createDataFrame(told + [(9, "ask jdoe77 or é7 about K-4711"), (10, sentence(99, 400))], "doc_id long, text string")
+    clean = disclosure.redact(disclosure.locate_personal_data(docs, disclosure.disclosing_terms(docs), ["doc_id", "text"]))
+    assert clean.where("doc_id = 9").first()["text"] == "ask <term> or <term> about <term>"
+    assert clean.where("doc_id = 0").first()["text"] == f"{sentence(0, 4)} <term> <term> <<email>>, <term> {sentence(50, 5)}"
+
+
 def test_mixture_meets_targets(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "w " * (i % 37 + 1), None if i % 4 == 0 else f"s{i % 4}") for i in range(2000)], "doc_id long, text string, source string")
     mixed = mixture.mix_sources(docs)
