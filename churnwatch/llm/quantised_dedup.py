@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -138,29 +139,13 @@ def _links(quantiser, least: float):
     return run
 
 
-def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
-    """Link vectors whose cosine is `least` or more: vec_id, n_links, component_id, kept.
-
-    A row for each id. component_id is the smallest id that links reach; kept
-    marks the rows it names. Vectors that usable_vectors leaves out are linked
-    with nothing. Only vectors of the commonest length (then the shortest) are
-    compared. Equal directions in equal numbers are one class with copies.
-    """
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    unit = usable_vectors(embeddings).withColumn("norm", norm).withColumn("vector", F.transform("vector", lambda x: x / F.col("norm"))).drop("norm")
-    unit = store(unit.withColumn("same", F.xxhash64("vector")), "unit-vectors")
-    widths = unit.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    every = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
-    if widths is None:
-        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    classes = store(
-        unit.where(F.size("vector") == widths["width"]).groupBy("same").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.min("vector").alias("vector")), "vector-classes"
-    )
+def _named_classes(classes: DataFrame, least: float) -> DataFrame:
+    """Links and component of each class of equal vectors, all of one length: (same, n_links, component_id)."""
     n = classes.count()
     sample = classes.where(F.pmod(F.xxhash64("class_id", F.lit("fit")), F.lit(1 << 30)) < int(min(1.0, SAMPLE / n) * (1 << 30))).select("class_id", "vector").toPandas().sort_values("class_id")
     if sample.empty:
         sample = classes.limit(1).select("class_id", "vector").toPandas()
-    quantiser = embeddings.sparkSession.sparkContext.broadcast(Quantiser.fit(matrix(sample["vector"]), min(LISTS, max(1, n // LIST))))
+    quantiser = classes.sparkSession.sparkContext.broadcast(Quantiser.fit(matrix(sample["vector"]), min(LISTS, max(1, n // LIST))))
     reach = math.sqrt(2 - 2 * least) + 1e-6
     placed = store(
         classes.select("class_id", "copies", "vector").mapInPandas(
@@ -191,8 +176,28 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     counts = found.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("class_id", "root")).withColumnRenamed("node", "class_id")
     named = classes.select("same", "class_id", "copies").join(counts, "class_id", "left").join(roots, "class_id", "left")
-    named = named.select("same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "class_id").alias("component_id"))
-    linked = unit.where(F.size("vector") == widths["width"]).select("vec_id", "same").join(named, "same").drop("same")
+    return named.select("same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "class_id").alias("component_id"))
+
+
+def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
+    """Link vectors whose cosine is `least` or more: vec_id, n_links, component_id, kept.
+
+    A row for each id. component_id is the smallest id that links reach; kept
+    marks the rows it names. Vectors that usable_vectors leaves out are linked
+    with nothing. Only vectors of equal length are compared; each length is
+    searched by itself. Equal directions in equal numbers are one class with
+    copies.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    unit = usable_vectors(embeddings).withColumn("norm", norm).withColumn("vector", F.transform("vector", lambda x: x / F.col("norm"))).drop("norm")
+    unit = store(unit.withColumn("same", F.xxhash64("vector")).withColumn("width", F.size("vector")), "unit-vectors")
+    every = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
+    classes = unit.groupBy("width", "same").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+    widths = [r["width"] for r in unit.select("width").distinct().orderBy("width").collect()]
+    if not widths:
+        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
+    named = [_named_classes(store(classes.where(F.col("width") == width).drop("width"), "vector-classes"), least).withColumn("width", F.lit(width)) for width in widths]
+    linked = unit.select("vec_id", "width", "same").join(reduce(DataFrame.unionByName, named), ["width", "same"]).drop("width", "same")
     component = F.coalesce("component_id", "vec_id")
     return every.join(linked, "vec_id", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 

@@ -249,3 +249,10 @@ def test_vector_links_across_lists(spark):
     got = quantised_dedup.near_duplicate_vectors(table).toPandas().sort_values("vec_id")
     units = points / np.linalg.norm(points, axis=1)[:, None]
     assert (got["n_links"].to_numpy() == (units @ units.T >= 0.9).sum(axis=1) - 1).all()
+
+
+def test_vector_links_of_each_length(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = quantised_dedup.near_duplicate_vectors(table).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(1, 0), (1, 0), (0, 2), (2, 3), (2, 3), (2, 3)]
