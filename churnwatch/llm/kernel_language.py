@@ -6,6 +6,9 @@ hashed to a fixed number of bits. Landmark texts give the Nyström approximation
 of the kernel, and ridge regression on it fits one scorer per language against
 the rest. Both need only a bounded sample of labelled texts. Scoring a batch is
 two matrix products, and whole texts are read.
+
+The scorers only compare languages. Whether a text is in its best language at
+all is told by the share of its n-grams that the language's landmarks have.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ GRAMS = 1 << 14
 LONGEST = 4
 #: Rows of one matrix product.
 ROWS = 256
+#: Part of a language's labelled texts that may be unlike the others.
+UNLIKE = 0.01
 #: What texts without a letter are called.
 UNKNOWN = "und"
 
@@ -38,11 +43,22 @@ _LETTER[128:] = np.arange(27, 155)
 
 @dataclass
 class LanguageModel:
-    """Languages, the landmarks' n-gram bits, and each landmark's weight for each language."""
+    """Languages, the landmarks' n-gram bits, and each landmark's weight for each language.
+
+    `members` averages over the landmarks of each language. `least` is the
+    share of n-grams that a text has in common with them at least.
+    """
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
+    members: np.ndarray
+    least: np.ndarray
+
+    @classmethod
+    def empty(cls) -> LanguageModel:
+        nothing = np.zeros((0, 0), dtype=np.float32)
+        return cls([], np.zeros((0, GRAMS // 8), dtype=np.uint8), nothing, nothing, np.zeros(0))
 
 
 def _has_letter(column: pa.Array) -> np.ndarray:
@@ -74,6 +90,23 @@ def _kernel(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return rows @ landmarks.T / sizes
 
 
+def _common(kernel: np.ndarray, grams: np.ndarray, marks: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The share of each text's n-grams that a landmark of each language has on average, from their kernel and numbers of n-grams."""
+    return (kernel * np.sqrt(marks)) @ members / np.sqrt(np.maximum(grams, 1))[:, None]
+
+
+def _least_common(common: np.ndarray, own: np.ndarray, marks: int) -> float:
+    """The limit halfway from what other languages' texts have in common with a language to what nearly all of its own have.
+
+    The first `marks` of its own texts are its landmarks, which don't count as
+    their own company.
+    """
+    mine = common[own]
+    mine[:marks] = (mine[:marks] * marks - 1) / max(1, marks - 1)
+    usual = float(np.quantile(mine, UNLIKE))
+    return min(usual, (usual + (0.0 if own.all() else float(np.median(common[~own])))) / 2)
+
+
 def fit_language_model(labelled: DataFrame, per_language: int = 500, landmarks: int = 128, ridge: float = 1e-3) -> LanguageModel:
     """Fit on about `per_language` hash-chosen texts of each language in `labelled` (doc_id, text, lang).
 
@@ -83,7 +116,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, landmarks:
     usable = labelled.where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, GRAMS // 8), dtype=np.uint8), np.zeros((0, 0), dtype=np.float32))
+        return LanguageModel.empty()
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, per_language / n).otherwise(share)
@@ -98,42 +131,51 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, landmarks:
     langs = np.array(sample["lang"].to_pylist(), dtype=object)
     languages = sorted(set(langs))
     if not languages:
-        return LanguageModel([], np.zeros((0, GRAMS // 8), dtype=np.uint8), np.zeros((0, 0), dtype=np.float32))
+        return LanguageModel.empty()
     packed = np.frombuffer(b"".join(sample["grams"].to_pylist()), dtype=np.uint8).reshape(-1, GRAMS // 8)
     chosen = np.concatenate([np.flatnonzero(langs == x)[: max(1, landmarks // len(languages))] for x in languages])
     marks = np.unpackbits(packed[chosen], axis=1).astype(np.float32)
     values, vectors = np.linalg.eigh(_kernel(marks, marks).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    features = np.concatenate([_kernel(np.unpackbits(packed[i : i + ROWS], axis=1).astype(np.float32), marks) for i in range(0, len(packed), ROWS)]) @ root
+    near = np.concatenate([_kernel(np.unpackbits(packed[i : i + ROWS], axis=1).astype(np.float32), marks) for i in range(0, len(packed), ROWS)])
+    features = near @ root
     targets = np.where(langs[:, None] == np.array(languages, dtype=object)[None], 1.0, -1.0)
     weight = 1 / np.array([(langs == x).sum() for x in langs])[:, None]
     fitted = np.linalg.solve(features.T @ (features * weight) + ridge * np.eye(len(marks)), features.T @ (targets * weight))
-    return LanguageModel(languages, packed[chosen], (root @ fitted).astype(np.float32))
+    members = (langs[chosen][:, None] == np.array(languages, dtype=object)[None]).astype(np.float32)
+    common = _common(near, np.bitwise_count(packed).sum(axis=1), marks.sum(axis=1), members / members.sum(axis=0))
+    least = np.array([_least_common(common[:, i], langs == x, int(members[:, i].sum())) for i, x in enumerate(languages)])
+    return LanguageModel(languages, packed[chosen], (root @ fitted).astype(np.float32), members / members.sum(axis=0), least)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to the `keep` columns of `docs`.
+    """Add lang_pred, score (0 to 1) and fits to the `keep` columns of `docs`.
 
-    Null texts and texts without a letter get `und` and score 0. Equal scores
-    go to the first language by name.
+    `fits` tells whether the text is like the labelled texts of lang_pred; one
+    in a language that the model doesn't know is not. Null texts and texts
+    without a letter get `und` and score 0, and don't fit. Equal scores go to
+    the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(column: pa.Array) -> list[pa.Array]:
         model = shared.value
         found = np.full(len(column), len(model.languages))
-        scores = np.zeros(len(column))
+        scores, fits = np.zeros(len(column)), np.zeros(len(column), dtype=bool)
         if model.languages:
             marks = np.unpackbits(model.landmarks, axis=1).astype(np.float32)
             for row, block in presence(column):
-                values = _kernel(block, marks) @ model.weights
-                found[row : row + len(block)] = values.argmax(axis=1)
+                near = _kernel(block, marks)
+                values = near @ model.weights
+                best = found[row : row + len(block)] = values.argmax(axis=1)
+                common = _common(near, block.sum(axis=1), marks.sum(axis=1), model.members)
+                fits[row : row + len(block)] = common[np.arange(len(block)), best] >= model.least[best]
                 scores[row : row + len(block)] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
             silent = ~_has_letter(column)
-            found[silent], scores[silent] = len(model.languages), 0
-        return [pa.array(np.array([*model.languages, UNKNOWN], dtype=object)[found], pa.string()), pa.array(scores)]
+            found[silent], scores[silent], fits[silent] = len(model.languages), 0, False
+        return [pa.array(np.array([*model.languages, UNKNOWN], dtype=object)[found], pa.string()), pa.array(scores), pa.array(fits)]
 
-    return add_text_columns(docs, predict, "lang_pred string, score double", keep)
+    return add_text_columns(docs, predict, "lang_pred string, score double, fits boolean", keep)
 
 
 def held_out(of: int, remainder: int) -> Column:
@@ -145,4 +187,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language with a model fitted on four fifths of the labelled documents."""
     docs = scan_table(spark, data_dir, "documents").withColumn("held_out", held_out(5, 0))
     model = fit_language_model(docs.where("doc_id is not null and not held_out").select("doc_id", "text", "lang"))
-    return predict_language(docs, model, ["doc_id", "held_out"])
+    return predict_language(docs, model, ["doc_id", "held_out"]).drop("fits")

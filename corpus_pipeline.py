@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.llm.disclosure import disclosing_terms, locate_personal_data, redact
-from churnwatch.llm.kernel_language import UNKNOWN, fit_language_model, predict_language
+from churnwatch.llm.kernel_language import fit_language_model, predict_language
 from churnwatch.llm.mixture import mix_sources
 from churnwatch.llm.ngram_join import ngram_jaccard_groups
 from churnwatch.llm.packing import encode_stream, pack_sequences, vocabulary_file
 from churnwatch.llm.tables import key_filter, may_hold, store
 from churnwatch.sources.tables import scan_table
 
-#: Documents whose best language scores less than this are in none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that no language fits.
@@ -35,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     model = fit_language_model(docs.select("doc_id", "text", "lang"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    known = predict_language(rows, model, ["row"]).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    known = predict_language(rows, model, ["row"]).where("fits")
     return known.select("row.*")
 
 

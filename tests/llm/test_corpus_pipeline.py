@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from churnwatch.sources.tables import scan_table
 
@@ -20,6 +22,19 @@ def test_stages_keep_columns_and_take_effect(spark, odd):
     assert mixed.columns == docs.columns and mixed.groupBy("doc_id", "text").count().where("count > 4").count() == 0
 
 
+def test_unknown_languages_go(spark, medium):
+    docs = scan_table(spark, medium, "documents").select("doc_id", "text", "lang")
+    # Made-up texts: Russian, Chinese and random letters.
+    strange = ["Съешь же ещё этих мягких французских булок, да выпей чаю. " * 5, "敏捷的棕色狐狸跳过懒狗。今天天气很好,我们去公园散步。" * 5, "xqzv wkjp zzxq vbnk qwpx jjkz " * 20]
+    more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(strange)], docs.schema)
+    known = corpus_pipeline.keep_known_languages(spark, docs.unionByName(more), medium)
+    assert known.where("doc_id < 0").count() == 0 and known.count() > 0.98 * docs.where("text is not null").count()
+    # Without labels for Spanish, Spanish is unknown.
+    unlabelled = docs.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang"))).withColumn("spanish", F.col("doc_id").isin([r[0] for r in docs.where("lang = 'es'").select("doc_id").collect()]))
+    known = corpus_pipeline.keep_known_languages(spark, unlabelled, medium)
+    assert known.where("spanish").count() < 0.3 * unlabelled.where("spanish").count()
+
+
 def test_run_returns_sequences(spark, small):
     sequences = corpus_pipeline.run(spark, small)
     assert sequences.where("size(tokens) != 1024").count() <= 1 and sequences.count() > 10
