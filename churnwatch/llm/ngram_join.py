@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.llm.tables import connected_components, in_small_batches, key_filter, least_reached, may_hold, store, temporary_tables
+from churnwatch.llm.tables import add_text_columns, connected_components, in_small_batches, key_filter, least_reached, may_hold, store, temporary_tables
 from churnwatch.llm.text import groups, mix_int, shingle_sets, text_bytes
 from churnwatch.sources.tables import scan_table
 
@@ -261,7 +261,21 @@ def _set_links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(_verified(rest, sets, percent)).unionByName(large)
 
 
-def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def add_set_keys(docs: DataFrame, width: int, keep: list[str]) -> DataFrame:
+    """Add `set_key` to the `keep` columns: a key of the text's set of n-grams, null without words."""
+
+    def keys(column: pa.Array) -> list[pa.Array]:
+        data, offsets = text_bytes(column)
+        found = []
+        for first, last in groups(offsets):
+            at = offsets[first : last + 1]
+            found += [_set_key(grams) if len(grams) else None for grams in shingle_sets(data[at[0] : at[-1]], at - at[0], width)]
+        return [pa.array(found, pa.int64())]
+
+    return add_text_columns(docs, keys, "set_key long", keep)
+
+
+def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, keys: bool = False) -> DataFrame:
     """Group texts whose sets of `width`-word n-grams have a Jaccard similarity of `percent` % or more.
 
     `docs` needs `doc_id` and `text`; other columns are ignored. Returns a row
@@ -270,6 +284,10 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Null and wordless texts have 0 n-grams and are linked with nothing. Rows
     that repeat an id are texts of their own. Rows with a null id take part,
     but no component is named after them unless it has no other id.
+
+    As ids may repeat, component_id doesn't always tell components apart. With
+    `keys`, two more columns do: set_key, as add_set_keys gives it, and
+    component_key. Both are null for texts without n-grams.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
@@ -284,8 +302,9 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         roots = store(connected_components(_set_links(index, sets, percent)), "linked-sets", lasting=True).withColumnRenamed("node", "set_key")
     classes = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id")).join(roots, "set_key", "left")
     linked = classes.where("root is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    named = classes.join(linked, "root", "left").select("set_key", F.coalesce("least_id", "first_id").alias("component_id"))
-    return rows.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(linked, "root", "left").select("set_key", F.coalesce("least_id", "first_id").alias("component_id"), F.coalesce("root", "set_key").alias("component_key"))
+    more = ["set_key", "component_key"] if keys else []
+    return rows.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *more)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwatch.llm.disclosure import disclosing_terms, locate_personal_data, redact
 from churnwatch.llm.kernel_language import fit_language_model, predict_language
 from churnwatch.llm.mixture import mix_sources
-from churnwatch.llm.ngram_join import ngram_jaccard_groups
+from churnwatch.llm.ngram_join import add_set_keys, ngram_jaccard_groups
 from churnwatch.llm.packing import encode_stream, pack_sequences, vocabulary_file
 from churnwatch.llm.tables import key_filter, may_hold, store
 from churnwatch.sources.tables import scan_table
@@ -37,24 +37,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80 % of their five-word runs.
+    """Keep one document of each group of documents that share 80 % of their five-word runs: the one with the smallest id.
 
-    Rows that repeat an id and its text are one document. Rows without an id
-    can't be named by a group, and stay.
+    Ids may repeat or be missing, so a document is known by its id and its
+    runs. A row without an id is kept only if its whole group has none.
     """
-    groups = store(ngram_jaccard_groups(docs), "near-copies")
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    bits = spark.sparkContext.broadcast(key_filter(dropped.unionByName(repeated)))
+    groups = ngram_jaccard_groups(docs, keys=True).groupBy("component_key", "doc_id", "set_key").agg(F.count("*").alias("rows"))
+    groups = store(groups, "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_key")
+    first = groups.where("set_key is not null").groupBy("component_key").agg(F.min(order).alias("first"), F.count("*").alias("members")).where("members > 1")
+    dropped = store(groups.join(first.drop("members"), "component_key").where(order != F.col("first")).select("doc_id", "set_key"), "dropped-copies")
+    repeated = groups.where("rows > 1").select("doc_id")
+    bits = spark.sparkContext.broadcast(key_filter(dropped.select("doc_id").unionByName(repeated).where("doc_id is not null")))
 
     @F.pandas_udf("boolean")
     def may_go(ids: pd.Series) -> pd.Series:
-        return pd.Series(ids.notna().to_numpy() & may_hold(bits.value, ids.fillna(0).to_numpy().astype(np.int64)))
+        return pd.Series(ids.isna().to_numpy() | may_hold(bits.value, ids.fillna(0).to_numpy().astype(np.int64)))
 
     # Most documents are surely kept and needn't be shuffled; only the others are joined.
     doubtful = may_go(F.col("doc_id").cast("long"))
-    rest = docs.where(doubtful).join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
-    return docs.where(~doubtful).unionByName(rest.dropDuplicates(["doc_id", "text"]))
+    rows = docs.where(doubtful).select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    keyed, dropped = add_set_keys(rows, 5, ["row", "id"]), dropped.toDF("dropped_id", "dropped_key")
+    rest = keyed.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("set_key") == F.col("dropped_key")), "left_anti")
+    wordless = F.when(F.col("set_key").isNull(), F.col("row.text"))
+    rest = rest.groupBy("id", "set_key", wordless.alias("wordless")).agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return docs.where(~doubtful).unionByName(rest.select("row.*"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,14 @@ def test_stages_keep_columns_and_take_effect(spark, odd):
     assert mixed.columns == docs.columns and mixed.groupBy("doc_id", "text").count().where("count > 4").count() == 0
 
 
+def test_one_of_each_group_of_near_copies_stays(spark, small):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (2, text("a", 59)), (2, text("b")), (3, text("c")), (3, text("c", 59)), (None, text("d")), (None, text("d", 59)), (None, text("d"))]
+    rows += [(None, text("a")), (4, text("e")), (4, text("e")), (None, text("f")), (5, text("g")), (5, text("h")), (6, text("h"))]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
+    assert sorted((r["text"][0], r["doc_id"] or 0) for r in left) == [("a", 1), ("b", 2), ("c", 3), ("d", 0), ("e", 4), ("f", 0), ("g", 5), ("h", 5)]
+
+
 def test_unknown_languages_go(spark, medium):
     docs = scan_table(spark, medium, "documents").select("doc_id", "text", "lang")
     # Made-up texts: Russian, Chinese and random letters.
