@@ -72,8 +72,10 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     capitals, small = (np.concatenate([[0], np.cumsum(x[data])]) for x in (_CAPITAL, _SMALL))
     in_word = signs[found.ends] - signs[found.starts]
     shouted = (capitals[found.ends] - capitals[found.starts] > 1) & (small[found.ends] == small[found.starts])
-    after = np.concatenate([[False], np.isin(data[found.ends[:-1] - 1], [33, 46, 63])]) if len(lengths) else np.zeros(0, dtype=bool)
-    same = np.concatenate([[False], found.hashes[1:] == found.hashes[:-1]]) if len(lengths) else np.zeros(0, dtype=bool)
+    inner = np.ones(len(lengths), dtype=bool)  # words that follow one in the same text
+    inner[ends[:-1][full]] = False
+    after = inner & np.isin(data[np.roll(found.ends, 1) - 1], [33, 46, 63])
+    same = inner & (found.hashes == np.roll(found.hashes, 1))
 
     breaks = data == 10
     begins = np.zeros(len(data), dtype=bool)
