@@ -4,29 +4,33 @@ The log and the baseline are both reduced to value counts first (partial
 aggregation, so no raw row crosses a shuffle twice).  Baseline counts, never
 baseline rows, are replicated once per window of the same model, so a value or
 bin seen on one side only still meets a zero on the other.  Numeric columns
-are compared through their empirical distribution functions (running sums from
-``cumulative``) and through baseline-decile bins; categorical columns through
+are compared through their empirical distribution functions (over one sorted
+layout of all values) and through baseline-decile bins; categorical columns through
 value frequencies.  ``p`` is the baseline share, ``q`` the window's.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwatch.functions import round_half_up
 from churnwatch.functions.stats import chi2_pvalue, ks_pvalue
 from churnwatch.operators.monitor import AS_OF, long_values, window_rows
-from churnwatch.operators.running import cumulative, exact_quantiles
-from churnwatch.sources.workspace import materialize
+from churnwatch.operators.running import exact_quantiles, sorted_ranges
+from churnwatch.sources.workspace import materialize, settle
 from churnwatch.schema import MONITOR_CATEGORICAL, MONITOR_NUMERIC
 
 WGROUP = ["model_id", "window_date", "column_name"]
 BGROUP = ["model_id", "column_name"]
 DECILES = [i / 10 for i in range(1, 10)]
 SHARE_FLOOR = 1e-4
+#: Stands for the baseline among days since 1970.
+_BASELINE = -(1 << 31) + 1
 
 
 class DriftInputs:
@@ -48,16 +52,17 @@ class DriftInputs:
             "model_id", "window_date", F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name")
         )
 
-    def numeric_counts(self, cols: list[str] = MONITOR_NUMERIC):
-        """Value counts: baseline per (model, column, value), window per (model, day, column, value).
+    def numeric_baseline(self, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
+        """Baseline value counts per (model, column, value), computed once per run."""
+        return self._once(("baseline", tuple(cols)), lambda: _value_counts(self.baseline, ["model_id"], cols, "p_cnt"))
 
-        Computed once per run and kept in the checkpoint folder: every numeric
-        metric (KS, Wasserstein, binned shares) starts from these small tables.
-        """
-        key = ("numeric", tuple(cols))
+    def numeric_windows(self, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
+        """Window value counts per (model, day, column, value), computed once per run."""
+        return self._once(("windows", tuple(cols)), lambda: _value_counts(self.rows, ["model_id", "window_date"], cols, "q_cnt"))
+
+    def _once(self, key, make) -> DataFrame:
         if key not in self._counts:
-            p, q = self._numeric_counts(cols)
-            self._counts[key] = (materialize(p), materialize(q))
+            self._counts[key] = materialize(make())
         return self._counts[key]
 
     def categorical_counts(self, cols: list[str] = MONITOR_CATEGORICAL):
@@ -79,46 +84,31 @@ class DriftInputs:
             self._counts[key] = (materialize(p), materialize(q))
         return self._counts[key]
 
-    def _numeric_counts(self, cols: list[str]):
-        q = (
-            long_values(self.rows, ["model_id", "window_date"], cols)
-            .filter(F.col("value").isNotNull())
-            .groupBy(*WGROUP, "value")
-            .agg(F.count(F.lit(1)).alias("q_cnt"))
-        )
-        p = (
-            long_values(self.baseline, ["model_id"], cols)
-            .filter(F.col("value").isNotNull())
-            .groupBy(*BGROUP, "value")
-            .agg(F.count(F.lit(1)).alias("p_cnt"))
-        )
-        return p, q
-
-    def baseline_edges(self, p_counts: DataFrame) -> DataFrame:
-        return edges_from_counts(p_counts)
-
     def binned_counts(self, num_cols: list[str], cat_cols: list[str]):
-        """Counts per bin: numeric values binned at baseline deciles, categorical values as stored."""
+        """Counts per bin: numeric values binned at baseline deciles, categorical values as stored.
+
+        The deciles are known before the windows are read, so a window's values
+        are binned where they are, and only counts of bins are shuffled.
+        """
         parts_p, parts_q = [], []
         if num_cols:
-            p, q = self.numeric_counts(num_cols)
-            edges = self.baseline_edges(p)
-
-            def bin_of(df):
-                v = F.col("value")
-                return df.join(edges, BGROUP, "left").withColumn(
-                    "bin", F.concat(F.lit("#"), F.size(F.filter("edges", lambda e: e < v)).cast("string"))
-                )
-
-            parts_p.append(bin_of(p).groupBy(*BGROUP, "bin").agg(F.sum("p_cnt").alias("p_cnt")))
-            parts_q.append(bin_of(q).groupBy(*WGROUP, "bin").agg(F.sum("q_cnt").alias("q_cnt")))
+            p = self.numeric_baseline(num_cols)
+            known = self._counts.get(("windows", tuple(num_cols)))
+            if known is None:
+                known = long_values(self.rows, ["model_id", "window_date"], num_cols).filter(F.col("value").isNotNull()).withColumn("q_cnt", F.lit(1))
+            edges = settle(edges_from_counts(p))
+            below = [F.coalesce((F.get("edges", F.lit(i)) < F.col("value")).cast("int"), F.lit(0)) for i in range(len(DECILES))]
+            bin_of = F.concat(F.lit("#"), sum(below[1:], below[0]).cast("string")).alias("bin")
+            for counts, group, cnt, parts in ((p, BGROUP, "p_cnt", parts_p), (known, WGROUP, "q_cnt", parts_q)):
+                binned = counts.join(edges, BGROUP, "left").select(*group, bin_of, cnt)
+                parts.append(binned.groupBy(*group, "bin").agg(F.sum(cnt).alias(cnt)))
         if cat_cols:
             p, q = self.categorical_counts(cat_cols)
             parts_p.append(p)
             parts_q.append(q)
         p_all = parts_p[0] if len(parts_p) == 1 else parts_p[0].unionByName(parts_p[1])
         q_all = parts_q[0] if len(parts_q) == 1 else parts_q[0].unionByName(parts_q[1])
-        return p_all, q_all
+        return materialize(p_all), materialize(q_all)
 
     def grid(self, p: DataFrame, q: DataFrame, key: str) -> DataFrame:
         return grid(p, q, self.windows, key)
@@ -144,6 +134,11 @@ def grid(p: DataFrame, q: DataFrame, windows: DataFrame, key: str) -> DataFrame:
     return g.join(n, BGROUP, "left").join(m, WGROUP, "left")
 
 
+def _value_counts(df: DataFrame, id_cols: list[str], cols: list[str], cnt: str) -> DataFrame:
+    long = long_values(df, id_cols, cols).filter(F.col("value").isNotNull())
+    return long.groupBy(*id_cols, "column_name", "value").agg(F.count(F.lit(1)).alias(cnt))
+
+
 def _long_text(df: DataFrame, id_cols: list[str], cols: list[str]) -> DataFrame:
     casted = df.select(*id_cols, *[F.col(c).cast("string").alias(c) for c in cols])
     return casted.unpivot(id_cols, cols, "column_name", "bin")
@@ -161,132 +156,78 @@ def _with_sizes(frame: DataFrame, p: DataFrame, q: DataFrame, stats: DataFrame)
     )
 
 
-def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
-    """KS statistic and p-value, and Wasserstein distance, per model, window and column.
+def _range_distances(points: pa.Table, sides: pa.Table) -> pa.Table:
+    """What one range of values adds to the distances of each window from the baseline.
 
-    Definitions over pooled distinct values x: D = max |Fp(x) - Fq(x)| and
-    W = sum |Fp(x) - Fq(x)| * (x' - x) over consecutive values, i.e. the
-    integral of |Fp - Fq|.
-
-    The baseline is never replicated per window.  Per model and column, one
-    ordered pass over baseline and window points carries the baseline CDF Fp
-    and its integral G to every window point (running maxima act as an as-of
-    lookup), and a second pass by CDF level finds, for every window level Q,
-    the first baseline point c where Fp reaches Q.  Between consecutive window
-    points a < b, Fq is the constant Q, so the interval's KS candidates are
-    Fp(a) and Fp(b-), and its share of W is
-    Q(c' - a) - (G(c') - G(a)) + (G(b) - G(c')) - Q(b - c') with c' = c clamped
-    to [a, b].  Work is proportional to baseline plus window points.
+    ``points`` holds value counts of the baseline (null ``window_date``) and of
+    all windows. ``sides`` is one row: where the range starts and the next one
+    does, and for the baseline and each window the count before the range and in all.
     """
-    p, q = inputs.numeric_counts(cols)
-    n = p.groupBy(*BGROUP).agg(F.sum("p_cnt").alias("n"))
-    m = q.groupBy(*WGROUP).agg(F.sum("q_cnt").alias("m"))
+    (at,) = sides.to_pylist()
+    values, counts = points["value"].to_numpy(), points["cnt"].to_numpy()
+    days = points["window_date"].combine_chunks().cast(pa.int32()).fill_null(_BASELINE).to_numpy()
+    order = np.lexsort((values, days))
+    values, counts, days = values[order], counts[order], days[order]
+
+    def steps(side):
+        """The side's values here, and its share of rows at or below each, led by that before the range."""
+        day = _BASELINE if side["window_date"] is None else (side["window_date"] - date(1970, 1, 1)).days
+        first, last = np.searchsorted(days, [day, day + 1])
+        return values[first:last], (side["before"] + np.concatenate([[0], np.cumsum(counts[first:last])])) / side["total"]
+
+    base = [side for side in at["sides"] if side["window_date"] is None]
+    found = []
+    if base:
+        p_values, p_shares = steps(base[0])
+        for side in at["sides"]:
+            if side["window_date"] is not None:
+                q_values, q_shares = steps(side)
+                xs = np.unique(np.concatenate([[at["start"]], p_values, q_values]))
+                gaps = np.abs(p_shares[np.searchsorted(p_values, xs, side="right")] - q_shares[np.searchsorted(q_values, xs, side="right")])
+                ends = np.append(xs[1:], xs[-1] if at["next_start"] is None else at["next_start"])
+                found.append({"model_id": at["model_id"], "window_date": side["window_date"], "column_name": at["column_name"], "gap": gaps.max(), "area": gaps @ (ends - xs)})
+    names = ["model_id", "window_date", "column_name", "gap", "area"]
+    types = [sides.schema.field("model_id").type, pa.date32(), pa.string(), pa.float64(), pa.float64()]
+    return pa.Table.from_pylist(found, schema=pa.schema(list(zip(names, types))))
 
-    # Baseline CDF at its own points and G(b) = integral of Fp up to b.
-    pc = cumulative(p, BGROUP, "value", ["p_cnt"], with_next=True).join(n, BGROUP, "inner")
-    pc = pc.select(
-        *BGROUP,
-        "value",
-        "p_cnt",
-        F.col("cum_p_cnt").alias("cp"),
-        (F.col("cum_p_cnt") / F.col("n")).alias("fp"),
-        F.coalesce((F.col("cum_p_cnt") / F.col("n")) * (F.col("next_value") - F.col("value")), F.lit(0.0)).alias("t"),
-    )
-    pg = cumulative(pc, BGROUP, "value", ["t"]).withColumn("g", F.col("cum_t") - F.col("t"))
-    top = pg.groupBy(*BGROUP).agg(F.max("value").alias("b_max"), F.max_by("g", "value").alias("g_max"))
-
-    # As-of by value: Fp(w), Fp(w-) and G(w) at every distinct window value.
-    wv = q.select(*BGROUP, "value").distinct()
-    union_v = pg.select(*BGROUP, "value", F.lit(0).alias("side"), F.col("value").alias("b"), "cp", "g").unionByName(
-        wv.select(
-            *BGROUP,
-            "value",
-            F.lit(1).alias("side"),
-            F.lit(None).cast("double").alias("b"),
-            F.lit(None).cast("bigint").alias("cp"),
-            F.lit(None).cast("double").alias("g"),
-        )
-    )
-    carried = cumulative(union_v, BGROUP, "value", [], max_cols=["b", "cp", "g"], tie_col="side")
-    # Counts stay integers until one division, so equal shares compare exactly.
-    le = F.coalesce(F.col("run_cp"), F.lit(0))
-    at_w = (
-        carried.filter(F.col("side") == 1)
-        .join(p.select(*BGROUP, "value", F.col("p_cnt").alias("p_eq")), BGROUP + ["value"], "left")
-        .join(n, BGROUP, "inner")
-        .select(
-            *BGROUP,
-            "value",
-            (le / F.col("n")).alias("fp_le"),
-            ((le - F.coalesce(F.col("p_eq"), F.lit(0))) / F.col("n")).alias("fp_lt"),
-            F.coalesce(
-                F.col("run_g") + (F.col("run_cp") / F.col("n")) * (F.col("value") - F.col("run_b")), F.lit(0.0)
-            ).alias("g_w"),
-        )
-    )
 
-    # Window CDF level Q at each window point, and the next window point.
-    qc = cumulative(q, WGROUP, "value", ["q_cnt"], with_next=True).join(m, WGROUP, "inner")
-    qc = qc.select(
-        *WGROUP,
-        "value",
-        "next_value",
-        (F.col("cum_q_cnt") == F.col("q_cnt")).alias("first"),
-        (F.col("cum_q_cnt") / F.col("m")).alias("level"),
-    )
-
-    # Crossing: for each level Q, the first baseline point c with Fp(c) >= Q, and G(c).
-    levels = pg.select(
-        *BGROUP, (-F.col("fp")).alias("neg"), F.lit(0).alias("side"), (-F.col("value")).alias("nb"), (-F.col("g")).alias("ng")
-    ).unionByName(
-        qc.select(*BGROUP, "level").distinct().select(
-            *BGROUP,
-            (-F.col("level")).alias("neg"),
-            F.lit(1).alias("side"),
-            F.lit(None).cast("double").alias("nb"),
-            F.lit(None).cast("double").alias("ng"),
-        )
-    )
-    crossed = cumulative(levels, BGROUP, "neg", [], max_cols=["nb", "ng"], tie_col="side")
-    cross = crossed.filter(F.col("side") == 1).select(
-        *BGROUP, (-F.col("neg")).alias("level"), (-F.col("run_nb")).alias("c"), (-F.col("run_ng")).alias("g_c")
-    )
+def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
+    """KS statistic and p-value, and Wasserstein distance, per model, window and column.
 
-    nxt = at_w.select(*BGROUP, F.col("value").alias("next_value"), F.col("fp_lt").alias("fp_lt_next"), F.col("g_w").alias("g_next"))
-    w = (
-        qc.join(at_w, BGROUP + ["value"], "inner")
-        .join(nxt, BGROUP + ["next_value"], "left")
-        .join(cross, BGROUP + ["level"], "left")
-        .join(top, BGROUP, "inner")
-    )
-    a, b, lvl = F.col("value"), F.col("next_value"), F.col("level")
-    c = F.col("c")
-    c_clamped = F.when(c <= a, a).when(c >= b, b).otherwise(c)
-    g_clamped = F.when(c <= a, F.col("g_w")).when(c >= b, F.col("g_next")).otherwise(F.col("g_c"))
-    crossing = (
-        lvl * (c_clamped - a)
-        - (g_clamped - F.col("g_w"))
-        + (F.col("g_next") - g_clamped)
-        - lvl * (b - c_clamped)
+    D = max |Fp(x) - Fq(x)| and W = the integral of |Fp(x) - Fq(x)| over x. Both
+    come apart into ranges of x. So the value counts of the baseline and of all
+    windows are sorted together, once, and dealt by ranges of value. A range only
+    needs to know how many rows of each side lie before it, which comes from the
+    ranges' totals, a small table. The baseline is never copied for each window.
+    """
+    p, q = inputs.numeric_baseline(cols), inputs.numeric_windows(cols)
+    no_day = F.lit(None).cast("date").alias("window_date")
+    points = p.select(*BGROUP, no_day, "value", F.col("p_cnt").alias("cnt")).unionByName(q.select(*WGROUP, "value", F.col("q_cnt").alias("cnt")))
+    points = sorted_ranges(points, BGROUP, ["value"], None)
+
+    inside = materialize(points.groupBy(*BGROUP, "_bucket", "window_date").agg(F.sum("cnt").alias("cnt"), F.min("value").alias("start")))
+    in_order = Window.partitionBy(*BGROUP).orderBy("_bucket")
+    ranges = inside.groupBy(*BGROUP, "_bucket").agg(F.min("start").alias("start")).withColumn("next_start", F.lead("start").over(in_order))
+    totals = inside.groupBy(*BGROUP, "window_date").agg(F.sum("cnt").alias("total"))
+    every = ranges.join(totals, BGROUP).alias("e").join(
+        inside.select(*BGROUP, "_bucket", "window_date", "cnt").alias("i"),
+        F.expr("e.model_id = i.model_id AND e.column_name = i.column_name AND e._bucket = i._bucket AND e.window_date <=> i.window_date"),
+        "left",
     )
-    # With no baseline point strictly between a and b, Fp is constant there and
-    # the area is a plain rectangle; otherwise use the crossing split (an
-    # integral of an absolute value, so never below zero).
-    middle = F.when(
-        F.col("fp_lt_next") == F.col("fp_le"), F.abs(F.col("fp_le") - lvl) * (b - a)
-    ).otherwise(F.greatest(crossing, F.lit(0.0)))
-    tail = F.when(a < F.col("b_max"), (F.col("b_max") - a) - (F.col("g_max") - F.col("g_w"))).otherwise(F.lit(0.0))
-    area = (
-        F.when(b.isNull(), tail).otherwise(middle)
-        + F.when(F.col("first"), F.col("g_w")).otherwise(F.lit(0.0))
+    earlier = Window.partitionBy("e.model_id", "e.column_name", "e.window_date").orderBy("e._bucket").rowsBetween(Window.unboundedPreceding, -1)
+    side = F.struct("window_date", "before", "total")
+    sides = (
+        every.select("e.*", F.coalesce(F.sum("i.cnt").over(earlier), F.lit(0)).alias("before"))
+        .groupBy(*BGROUP, "_bucket")
+        .agg(F.first("start").alias("start"), F.first("next_start").alias("next_start"), F.collect_list(side).alias("sides"))
     )
-    gap = F.greatest(
-        F.abs(F.col("fp_le") - lvl),
-        F.when(b.isNotNull(), F.abs(F.col("fp_lt_next") - lvl)).otherwise(F.lit(0.0)),
-        F.when(F.col("first"), F.col("fp_lt")).otherwise(F.lit(0.0)),
+    sides, key = settle(sides), [*BGROUP, "_bucket"]
+    model = points.schema["model_id"].dataType.simpleString()
+    found = points.groupBy(*key).cogroup(sides.groupBy(*key)).applyInArrow(
+        _range_distances, f"model_id {model}, window_date date, column_name string, gap double, area double"
     )
-    stats = w.groupBy(*WGROUP).agg(F.max(gap).alias("statistic"), F.sum(area).alias("wasserstein_distance"))
-    out = _with_sizes(inputs.frame(cols), p, q, stats)
+    stats = found.groupBy(*WGROUP).agg(F.max("gap").alias("statistic"), F.sum("area").alias("wasserstein_distance"))
+    out = materialize(_with_sizes(inputs.frame(cols), p, q, stats))
     return out.select(
         *WGROUP,
         "n",
@@ -408,8 +349,8 @@ def drift_table(log, baseline, as_of=AS_OF) -> DataFrame:
     categorical columns, chi-squared for numeric ones).
     """
     inputs = DriftInputs(log, baseline, as_of)
-    shares = share_distances(inputs)
     ecdf = ecdf_distances(inputs).select(*WGROUP, "ks_test", "wasserstein_distance")
+    shares = share_distances(inputs)
     chi = chi_squared(inputs).select(*WGROUP, "chi_squared_test")
     return (
         shares.join(ecdf, WGROUP, "left")
@@ -464,8 +405,8 @@ def categorical_drift_report(log, baseline, as_of=AS_OF) -> DataFrame:
 def psi_and_pvalue(log, baseline, as_of=AS_OF) -> DataFrame:
     """PSI of every monitored column with its test p-value (KS if numeric, chi-squared if not)."""
     inputs = DriftInputs(log, baseline, as_of)
-    psi = share_distances(inputs).select(*WGROUP, F.col("population_stability_index").alias("psi"))
     ks = ecdf_distances(inputs).select(*WGROUP, F.col("ks_test.pvalue").alias("_ks_p"))
+    psi = share_distances(inputs).select(*WGROUP, F.col("population_stability_index").alias("psi"))
     chi = chi_squared(inputs).select(*WGROUP, F.col("chi_squared_test.pvalue").alias("_chi_p"))
     return (
         psi.join(ks, WGROUP, "left")

@@ -35,13 +35,15 @@ from churnwatch.operators.evaluate import binary_metrics, roc_auc
 from churnwatch.functions import encode_label
 from churnwatch.operators.preprocess import fit_encoder
 from churnwatch.schema import INPUT_TYPES, MODEL_INPUTS
-from churnwatch.sources.workspace import workspace
+from churnwatch.sources.workspace import checkpoint_root, workspace
 
 MODEL_NAME = "churn_model"
 CHAMPION = "champion"
 DEFAULT = "default"
 DEFAULT_GBT = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 5, "subsamplingRate": 1.0}
 SEED = 42
+#: A tuning trial stops when another tree lowers the loss on its stopping rows by less than this share.
+STOP_GAIN = 0.001
 
 
 def input_schema() -> StructType:
@@ -196,16 +198,29 @@ def _gbt_from(params: dict, seed: int) -> GBTClassifier:
             "minInstancesPerNode": int(params["minInstancesPerNode"]),
             "subsamplingRate": params["subsamplingRate"],
             "featureSubsetStrategy": repr(round(params["featureSubsetFraction"], 6)),
+            "validationIndicatorCol": "stops",
+            "validationTol": STOP_GAIN,
         },
         seed,
     )
 
 
 def _encoded(train: DataFrame, val: DataFrame):
+    """The fitted encoding, and a function that reads the encoded ``train`` or ``val`` rows.
+
+    The rows are stored once. Every trial reads them by itself: trials that run
+    at the same time must not share a plan, which Spark sends out with each task
+    while other threads still fill in its parts. A seventh of the train rows is
+    marked with ``stops`` for trials that end early.
+    """
     encoder, _ = fit_encoder(train)
-    tr = encoder.transform(train).select("features", "label").persist()
-    va = encoder.transform(val).select("features", "label").persist()
-    return encoder, tr, va
+    spark = train.sparkSession
+    folder = os.path.join(checkpoint_root(spark), f"trials-{uuid.uuid4().hex}")
+    for name, rows in (("train", train), ("val", val)):
+        encoded = encoder.transform(rows).select("features", "label")
+        stops = F.pmod(F.xxhash64(vector_to_array("features")), F.lit(7)) == 0
+        encoded.withColumn("stops", stops).write.parquet(os.path.join(folder, name))
+    return encoder, lambda name: spark.read.parquet(os.path.join(folder, name))
 
 
 def _val_scores(fitted, va: DataFrame) -> dict:
@@ -217,26 +232,23 @@ def tune(train: DataFrame, val: DataFrame, n_trials: int = 10, seed: int = SEED,
 
     The encoding is fitted once; trials run concurrently (each fit is a long
     chain of small distributed jobs, so concurrent fits share the executors
-    instead of leaving them idle).  The best settings are then fitted again on
-    the train rows.
+    instead of leaving them idle).  A trial adds trees, up to its drawn number,
+    while they improve on train rows that it doesn't fit.  The best settings are
+    then fitted again in the same way.
     Returns (trial rows, best params, best PipelineModel).
     """
     parallelism = parallelism or n_trials
     rng = random.Random(seed)
     draws = [_draw_gbt(rng) for _ in range(n_trials)]
-    encoder, tr, va = _encoded(train, val)
+    encoder, encoded = _encoded(train, val)
 
-    def run(i):
-        return i, _val_scores(_gbt_from(draws[i], seed + i).fit(tr), va)
+    def fit(i):
+        return _gbt_from(draws[i], seed + i).fit(encoded("train"))
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = dict(pool.map(run, range(n_trials)))
-        order = sorted(range(n_trials), key=lambda i: (-(results[i]["f1"] or 0.0), i))
-        refit = _gbt_from(draws[order[0]], seed + order[0]).fit(tr)
-    finally:
-        tr.unpersist()
-        va.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = dict(pool.map(lambda i: (i, _val_scores(fit(i), encoded("val"))), range(n_trials)))
+    order = sorted(range(n_trials), key=lambda i: (-(results[i]["f1"] or 0.0), i))
+    refit = fit(order[0])
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(i, draws[i], results[i]["f1"], results[i]["auc"], rank[i], rank[i] == 1) for i in range(n_trials)]
     best = order[0]
@@ -285,7 +297,7 @@ def auto_classify(
     rng = random.Random(seed)
     plan = [(i, FAMILIES[i % len(FAMILIES)]) for i in range(max_trials)]
     estimators = {i: _draw_family(f, rng, seed + i) for i, f in plan}
-    encoder, tr, va = _encoded(train, val)
+    encoder, encoded = _encoded(train, val)
     deadline = time.monotonic() + timeout_s
     fitted_models, results = {}, {}
 
@@ -295,8 +307,8 @@ def auto_classify(
         if i >= len(FAMILIES):
             sc.addJobTag(tag)
         try:
-            m = estimators[i].fit(tr)
-            return i, m, _val_scores(m, va)
+            m = estimators[i].fit(encoded("train"))
+            return i, m, _val_scores(m, encoded("val"))
         except Exception:
             if i >= len(FAMILIES) and time.monotonic() > deadline:
                 return i, None, None  # cancelled at the deadline
@@ -319,8 +331,6 @@ def auto_classify(
                     fitted_models[i], results[i] = m, res
     finally:
         ended.set()
-        tr.unpersist()
-        va.unpersist()
     done = sorted(results)
     best = min(done, key=lambda i: (-(results[i]["f1"] or 0.0), i))
     rows = [(i, plan[i][1], results[i]["f1"], results[i]["auc"], i == best) for i in done]

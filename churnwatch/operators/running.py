@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnwatch.sources.workspace import materialize
 
 
-def _ranges(df: DataFrame, group_cols: list[str], order: list[str], ranges: int | None) -> DataFrame:
+def sorted_ranges(df: DataFrame, group_cols: list[str], order: list[str], ranges: int | None) -> DataFrame:
     """Rows with the number of their range, stored so that later readers see the same ranges."""
     dealt = df.repartitionByRange(*([ranges] if ranges else []), *group_cols, *order)
     return materialize(dealt.withColumn("_bucket", F.spark_partition_id()))
@@ -46,7 +46,7 @@ def cumulative(
     """
     max_cols = max_cols or []
     order = [order_col] + ([tie_col] if tie_col else [])
-    b = _ranges(df, group_cols, order, ranges)
+    b = sorted_ranges(df, group_cols, order, ranges)
     totals = b.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(f"_bt_{c}") for c in sum_cols],
         *[F.max(c).alias(f"_bm_{c}") for c in max_cols],

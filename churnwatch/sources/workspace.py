@@ -110,3 +110,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but stored as Parquet, whose size Spark knows.
+
+    Spark then broadcasts the table in a join by itself if it is small enough,
+    and not otherwise.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), f"settled-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -85,3 +85,32 @@ def test_retraining_replaces_the_champion_only_when_better(spark, small):
 def test_nothing_is_retrained_without_alerts(spark, small):
     before_the_log = datetime(2024, 1, 1, tzinfo=timezone.utc)
     assert modeling.retrain_on_drift(spark, small, as_of=before_the_log).count() == 0
+
+
+def _trial_rows(rows):
+    return [dict(zip(("trial", "family", "f1", "auc", "best"), r)) for r in rows]
+
+
+def test_a_small_search_tries_every_family_and_keeps_the_best(spark, small):
+    train, val = modeling.training_frames(spark, small)
+    for seed in (1, 2, 3):  # trials run at the same time, so one good run proves little
+        rows, model, encoder = models.auto_classify(train, val, max_trials=4, seed=seed)
+        found = _trial_rows(rows)
+        assert [r["family"] for r in found] == models.FAMILIES
+        (best,) = [r for r in found if r["best"]]
+        assert best["f1"] == max(r["f1"] for r in found)
+        again = models.evaluate_scores(models.probability_of_churn(model.transform(encoder.transform(val))))
+        assert [again["f1"], again["auc"]] == pytest.approx([best["f1"], best["auc"]])
+
+
+def test_tuning_ranks_its_trials_and_refits_the_best(spark, small, monkeypatch):
+    drawn = models._draw_gbt
+    monkeypatch.setattr(models, "_draw_gbt", lambda rng: {**drawn(rng), "maxIter": 50.0, "maxDepth": 3.0})
+    train, val = modeling.training_frames(spark, small)
+    rows, best, model = models.tune(train, val, n_trials=3)
+    assert sorted(r[4] for r in rows) == [1, 2, 3]
+    (first,) = [r for r in rows if r[5]]
+    assert first[4] == 1 and first[1] == best and first[2] == max(r[2] for r in rows)
+    assert model.stages[-1].getNumTrees <= 50
+    again = models.evaluate_scores(models.score(model, val, ["label"]))
+    assert [again["f1"], again["auc"]] == pytest.approx([first[2], first[3]])

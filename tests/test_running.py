@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from churnwatch.operators.running import _ranges, cumulative, exact_quantiles
+from churnwatch.operators.running import cumulative, exact_quantiles, sorted_ranges
 
 
 def _rows(df, cols):
@@ -22,7 +22,7 @@ def test_ranges_give_the_sums_of_one_range(spark):
     one = cumulative(df, ["g"], "v", ["c"], 1, with_next=True, max_cols=["m"])
     many = cumulative(df, ["g"], "v", ["c"], 16, with_next=True, max_cols=["m"])
     assert _rows(one, cols) == _rows(many, cols)
-    pieces = _ranges(df, ["g"], ["v"], 16).where("g = 'hot'").select("_bucket").distinct()
+    pieces = sorted_ranges(df, ["g"], ["v"], 16).where("g = 'hot'").select("_bucket").distinct()
     assert pieces.count() > 10  # the dominant group is spread over tasks
 
 
