@@ -346,7 +346,8 @@ def drift_table(log, baseline, as_of=AS_OF) -> DataFrame:
     """Every drift metric of every monitored column, one row per model, window and column.
 
     The metrics a column's kind does not have are null (KS and Wasserstein for
-    categorical columns, chi-squared for numeric ones).
+    categorical columns, chi-squared for numeric ones). Without ``as_of``,
+    ``log`` holds distinct, dated rows.
     """
     inputs = DriftInputs(log, baseline, as_of)
     ecdf = ecdf_distances(inputs).select(*WGROUP, "ks_test", "wasserstein_distance")

@@ -128,13 +128,16 @@ def custom_metric(
 HIGH_RISK_TEMPLATE = "100.0D * count_if({{prediction_col}} = 1) / count(*)"
 
 
+def day_risk(rows: DataFrame) -> DataFrame:
+    """Rows and percent predicted to churn (not rounded) of distinct, dated rows per model and day."""
+    counts = rows.groupBy("model_id", "window_date").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(custom_metric(rows, HIGH_RISK_TEMPLATE, {"prediction_col": "prediction"}), ["model_id", "window_date"])
+
+
 def high_risk_percentage(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Percent of rows predicted to churn per model and daily window, 2 places."""
-    rows = window_rows(log, as_of)
-    counts = rows.groupBy("model_id", "window_date").agg(F.count(F.lit(1)).alias("rows"))
-    metric = custom_metric(rows, HIGH_RISK_TEMPLATE, {"prediction_col": "prediction"})
     return (
-        counts.join(metric, ["model_id", "window_date"])
+        day_risk(window_rows(log, as_of))
         .orderBy("window_date", "model_id")
         .select(
             "model_id",
@@ -178,26 +181,24 @@ def _profile(long: DataFrame, group_cols: list[str]) -> DataFrame:
     return stats.join(quart, group_cols, "left")
 
 
-def profile_columns(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF, cols=PROFILE_COLUMNS) -> DataFrame:
-    """INPUT profiles per model, daily window and column, and BASELINE profiles per model and column."""
-    rows = window_rows(log, as_of)
+def profile_table(rows: DataFrame, baseline: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
+    """Profiles of distinct, dated rows per model, day and column, and of the baseline per model and column (null ``window_date``)."""
     inp = _profile(long_values(rows, ["model_id", "window_date"], cols), ["model_id", "window_date", "column_name"])
-    inp = inp.select(
-        F.lit("INPUT").alias("log_type"),
-        "model_id",
-        day_window("window_date").alias("window"),
-        F.lit(GRANULARITY).alias("granularity"),
-        *_PROFILE_STATS,
-    )
     base = _profile(long_values(baseline, ["model_id"], cols), ["model_id", "column_name"])
-    base = base.select(
-        F.lit("BASELINE").alias("log_type"),
-        "model_id",
-        F.lit(None).cast("struct<start:timestamp,end:timestamp>").alias("window"),
-        F.lit(None).cast("string").alias("granularity"),
-        *_PROFILE_STATS,
-    )
-    return inp.unionByName(base)
+    base = base.withColumn("window_date", F.lit(None).cast("date"))
+    keys = ["model_id", "window_date", *_PROFILE_STATS]
+    return inp.select(F.lit("INPUT").alias("log_type"), *keys).unionByName(base.select(F.lit("BASELINE").alias("log_type"), *keys))
+
+
+def named_window() -> list:
+    """``window`` and ``granularity`` from ``window_date``; both are null where it is."""
+    dated = F.col("window_date").isNotNull()
+    return [F.when(dated, day_window("window_date")).alias("window"), F.when(dated, F.lit(GRANULARITY)).alias("granularity")]
+
+
+def profile_columns(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF, cols=PROFILE_COLUMNS) -> DataFrame:
+    """INPUT profiles per model, daily window and column, and BASELINE profiles per model and column."""
+    return profile_table(window_rows(log, as_of), baseline, cols).select("log_type", "model_id", *named_window(), *_PROFILE_STATS)
 
 
 def profile_report(profile: DataFrame) -> DataFrame:
@@ -330,8 +331,9 @@ def _averages(tp_pos, fp_pos, fn_pos, tp_neg, fp_neg, fn_neg, n_pos_true, n_neg_
     return out
 
 
-def _window_quality(log: DataFrame, as_of: datetime) -> DataFrame:
-    s = _class_stats(window_rows(log, as_of), ["model_id", "window_date"])
+def day_quality(rows: DataFrame) -> DataFrame:
+    """Quality of distinct, dated rows per model and day with known outcomes."""
+    s = _class_stats(rows, ["model_id", "window_date"])
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     n = F.col("labeled_rows")
     acc = (tp + tn) / n
@@ -350,7 +352,7 @@ def _window_quality(log: DataFrame, as_of: datetime) -> DataFrame:
 
 def window_quality(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Accuracy, log loss and macro/micro/weighted precision, recall, F1 per model and daily window."""
-    q = _window_quality(log, as_of)
+    q = day_quality(window_rows(log, as_of))
     return q.select(
         "model_id",
         day_window("window_date").alias("window"),
@@ -360,7 +362,7 @@ def window_quality(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
 
 def quality_report(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Weighted-average quality per model and daily window with known outcomes."""
-    q = _window_quality(log, as_of)
+    q = day_quality(window_rows(log, as_of))
     return q.select(
         "model_id",
         "window_date",

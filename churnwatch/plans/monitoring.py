@@ -12,9 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.operators import drift, evaluate, monitor
+from churnwatch.operators import drift, evaluate, monitor, periods, slices
+from churnwatch.operators.metric_tables import MetricStore, metric_tables, metric_values
 from churnwatch.operators.monitor import AS_OF
 from churnwatch.plans.common import log, tables, write_and_read
+from churnwatch.schema import LOG_COLUMNS, TEXT_INPUTS
 from churnwatch.sources.workspace import read_latest, table_location
 
 
@@ -176,38 +178,27 @@ def drift_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def refresh_monitor_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, source: DataFrame | None = None) -> DataFrame:
-    """Rebuild the profile and drift metric tables; returns one row per table with its row count."""
+    """Rebuild the profile and drift metric tables; returns their metrics in long form."""
     lg, base = _log_and_baseline(spark, data_dir)
-    if source is not None:
-        lg = source
-    profile = monitor.profile_columns(lg, base, as_of)
-    quality = monitor.window_quality(lg, as_of).select(
-        F.lit("INPUT").alias("log_type"),
-        "model_id",
-        "window",
-        F.lit(monitor.GRANULARITY).alias("granularity"),
-        F.lit(":table").alias("column_name"),
-        F.col("accuracy").alias("accuracy_score"),
-        "precision",
-        "recall",
-        "f1_score",
-        "log_loss",
-    )
-    risk = monitor.high_risk_percentage(lg, as_of).select("model_id", "window", "high_risk_percentage")
-    table_rows = quality.join(risk, ["model_id", "window"], "full_outer").withColumns(
-        {
-            "log_type": F.lit("INPUT"),
-            "granularity": F.lit(monitor.GRANULARITY),
-            "column_name": F.lit(":table"),
-        }
-    )
-    profile_all = profile.unionByName(table_rows, allowMissingColumns=True)
-    prof = write_and_read(spark, data_dir, "monitor_profile_metrics", profile_all)
-    drift_df = drift.drift_table(lg, base, as_of)
-    dr = write_and_read(spark, data_dir, "monitor_drift_metrics", drift_df)
-    return prof.select(F.lit("monitor_profile_metrics").alias("table_name")).groupBy("table_name").count().unionByName(
-        dr.select(F.lit("monitor_drift_metrics").alias("table_name")).groupBy("table_name").count()
-    ).withColumnRenamed("count", "row_count")
+    rows = monitor.window_rows(lg if source is None else source, as_of).select(*LOG_COLUMNS, "window_date")
+    names = ("monitor_profile_metrics", "monitor_drift_metrics")
+    return metric_values(*(write_and_read(spark, data_dir, name, table) for name, table in zip(names, metric_tables(rows, base))))
+
+
+def update_monitor_tables(spark: SparkSession, data_dir: str, arrived: DataFrame, as_of: datetime = AS_OF, name: str = "running_monitor") -> DataFrame:
+    """Bring the metric tables called ``name`` up to date with newly arrived log rows; returns what a full rebuild would."""
+    (base,) = tables(spark, data_dir, "scoring_baseline")
+    return metric_values(*MetricStore(spark, table_location(spark, data_dir, name)).update(arrived, base, as_of))
+
+
+def monitor_slices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, slice_cols: list[str] = TEXT_INPUTS) -> DataFrame:
+    """Profile and PSI of each profiled column within every customer group, and in the whole table."""
+    return slices.monitor_slices(*_log_and_baseline(spark, data_dir), as_of, slice_cols)
+
+
+def profile_periods(spark: SparkSession, data_dir: str, granularities: list[str] | None = None) -> DataFrame:
+    """Profiles of the whole log by hour, day, week and month."""
+    return periods.profile_periods(_log(spark, data_dir), granularities)
 
 
 def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -67,16 +67,24 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return folder
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table, on whatever file system the path names."""
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a table's newest complete version, on whatever file system the path names; None without one."""
     sc = spark.sparkContext
     hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
     fs = hadoop_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path(path)):
+        return None
     folders = sorted(str(x.getPath()) for x in fs.listStatus(hadoop_path(path)))
     done = [x for x in folders if fs.exists(hadoop_path(x, "_SUCCESS"))]
-    if not done:
+    return done[-1] if done else None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table."""
+    folder = latest_version(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no complete version of the table in {path}")
-    return spark.read.parquet(done[-1])
+    return spark.read.parquet(folder)
 
 
 def assert_unique_key(df: DataFrame, keys: list[str], what: str = "table") -> None:
