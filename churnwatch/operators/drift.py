@@ -22,7 +22,7 @@ from churnwatch.functions import round_half_up
 from churnwatch.functions.stats import chi2_pvalue, ks_pvalue
 from churnwatch.operators.monitor import AS_OF, long_values, window_rows
 from churnwatch.operators.running import exact_quantiles, sorted_ranges
-from churnwatch.sources.workspace import materialize, settle
+from churnwatch.sources.workspace import settle
 from churnwatch.schema import MONITOR_CATEGORICAL, MONITOR_NUMERIC
 
 WGROUP = ["model_id", "window_date", "column_name"]
@@ -41,9 +41,11 @@ class DriftInputs:
     """
 
     def __init__(self, log: DataFrame, baseline: DataFrame, as_of: datetime | None = AS_OF):
-        self.rows = log if as_of is None else window_rows(log, as_of)
+        self.rows = log
+        if as_of is not None:  # repeated captures are removed once, not for each metric
+            self.rows = settle(window_rows(log, as_of).select("model_id", "window_date", *MONITOR_NUMERIC, *MONITOR_CATEGORICAL))
         self.baseline = baseline
-        self.windows = self.rows.select("model_id", "window_date").distinct()
+        self.windows = settle(self.rows.select("model_id", "window_date").distinct())
         self._counts = {}
 
     def frame(self, cols: list[str]) -> DataFrame:
@@ -62,7 +64,7 @@ class DriftInputs:
 
     def _once(self, key, make) -> DataFrame:
         if key not in self._counts:
-            self._counts[key] = materialize(make())
+            self._counts[key] = settle(make())
         return self._counts[key]
 
     def categorical_counts(self, cols: list[str] = MONITOR_CATEGORICAL):
@@ -81,7 +83,7 @@ class DriftInputs:
                 .groupBy(*BGROUP, "bin")
                 .agg(F.count(F.lit(1)).alias("p_cnt"))
             )
-            self._counts[key] = (materialize(p), materialize(q))
+            self._counts[key] = (settle(p), settle(q))
         return self._counts[key]
 
     def binned_counts(self, num_cols: list[str], cat_cols: list[str]):
@@ -102,13 +104,14 @@ class DriftInputs:
             for counts, group, cnt, parts in ((p, BGROUP, "p_cnt", parts_p), (known, WGROUP, "q_cnt", parts_q)):
                 binned = counts.join(edges, BGROUP, "left").select(*group, bin_of, cnt)
                 parts.append(binned.groupBy(*group, "bin").agg(F.sum(cnt).alias(cnt)))
+            parts_p, parts_q = [settle(parts_p[0])], [settle(parts_q[0])]
         if cat_cols:
             p, q = self.categorical_counts(cat_cols)
             parts_p.append(p)
             parts_q.append(q)
         p_all = parts_p[0] if len(parts_p) == 1 else parts_p[0].unionByName(parts_p[1])
         q_all = parts_q[0] if len(parts_q) == 1 else parts_q[0].unionByName(parts_q[1])
-        return materialize(p_all), materialize(q_all)
+        return p_all, q_all
 
     def grid(self, p: DataFrame, q: DataFrame, key: str) -> DataFrame:
         return grid(p, q, self.windows, key)
@@ -205,7 +208,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
     points = p.select(*BGROUP, no_day, "value", F.col("p_cnt").alias("cnt")).unionByName(q.select(*WGROUP, "value", F.col("q_cnt").alias("cnt")))
     points = sorted_ranges(points, BGROUP, ["value"], None)
 
-    inside = materialize(points.groupBy(*BGROUP, "_bucket", "window_date").agg(F.sum("cnt").alias("cnt"), F.min("value").alias("start")))
+    inside = settle(points.groupBy(*BGROUP, "_bucket", "window_date").agg(F.sum("cnt").alias("cnt"), F.min("value").alias("start")))
     in_order = Window.partitionBy(*BGROUP).orderBy("_bucket")
     ranges = inside.groupBy(*BGROUP, "_bucket").agg(F.min("start").alias("start")).withColumn("next_start", F.lead("start").over(in_order))
     totals = inside.groupBy(*BGROUP, "window_date").agg(F.sum("cnt").alias("total"))
@@ -227,7 +230,7 @@ def ecdf_distances(inputs: DriftInputs, cols: list[str] = MONITOR_NUMERIC) -> Da
         _range_distances, f"model_id {model}, window_date date, column_name string, gap double, area double"
     )
     stats = found.groupBy(*WGROUP).agg(F.max("gap").alias("statistic"), F.sum("area").alias("wasserstein_distance"))
-    out = materialize(_with_sizes(inputs.frame(cols), p, q, stats))
+    out = _with_sizes(inputs.frame(cols), p, q, settle(stats))
     return out.select(
         *WGROUP,
         "n",

@@ -24,7 +24,7 @@ from churnwatch.functions import utc_day
 from churnwatch.functions.scalar import MICROS_PER_DAY
 from churnwatch.operators import drift, monitor
 from churnwatch.schema import LOG_COLUMNS
-from churnwatch.sources.workspace import latest_version, materialize, read_latest, write_version
+from churnwatch.sources.workspace import latest_version, settle, read_latest, write_version
 
 #: Columns that tell rows of the metric tables apart, or describe them.
 _NAMES = ["log_type", "model_id", "window_date", "column_name", "column_kind", "as_of"]
@@ -38,7 +38,7 @@ def metric_tables(rows: DataFrame, baseline: DataFrame) -> tuple[DataFrame, Data
     of the baseline, and one named ``:table`` per model and day with the quality
     and risk of its predictions. The rows are stored once for all metrics.
     """
-    rows = materialize(rows)
+    rows = settle(rows)
     key = ["model_id", "window_date"]
     quality = monitor.day_quality(rows).withColumnRenamed("accuracy", "accuracy_score")
     risk = monitor.day_risk(rows).select(*key, "rows", F.col("value").alias("high_risk_percentage"))
@@ -111,7 +111,7 @@ class MetricStore:
         """
         first = as_of - timedelta(days=lookback_days)
         new = monitor.distinct_log(arrived.where(F.col("inference_timestamp") >= F.lit(first)).select(*LOG_COLUMNS))
-        new = materialize(new.withColumn("inference_date", utc_day("inference_timestamp")))
+        new = settle(new.withColumn("inference_date", utc_day("inference_timestamp")))
         touched = {r[0] for r in new.select("inference_date").distinct().collect()}
         monitor.by_date_ranges(new).write.mode("append").partitionBy("inference_date").parquet(self.rows)
 

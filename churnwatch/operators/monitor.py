@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnwatch.functions import day_window, encode_label, round_half_up, utc_day
 from churnwatch.operators.running import exact_quantiles
 from churnwatch.schema import NUMERIC_INPUTS, PROFILE_COLUMNS
+from churnwatch.sources.workspace import settle
 
 AS_OF = datetime(2025, 10, 1, tzinfo=timezone.utc)
 LOOKBACK_DAYS = 30
@@ -198,7 +199,8 @@ def named_window() -> list:
 
 def profile_columns(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF, cols=PROFILE_COLUMNS) -> DataFrame:
     """INPUT profiles per model, daily window and column, and BASELINE profiles per model and column."""
-    return profile_table(window_rows(log, as_of), baseline, cols).select("log_type", "model_id", *named_window(), *_PROFILE_STATS)
+    rows = settle(window_rows(log, as_of).select("model_id", "window_date", *cols))
+    return profile_table(rows, baseline, cols).select("log_type", "model_id", *named_window(), *_PROFILE_STATS)
 
 
 def profile_report(profile: DataFrame) -> DataFrame:

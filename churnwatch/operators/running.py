@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwatch.sources.workspace import materialize
+from churnwatch.sources.workspace import materialize, settle
 
 
 def sorted_ranges(df: DataFrame, group_cols: list[str], order: list[str], ranges: int | None) -> DataFrame:
@@ -95,7 +95,7 @@ def exact_quantiles(
     default.  Each order statistic is the smallest value whose running count
     exceeds its rank, found by one conditional ``min`` per rank.
     """
-    counts = materialize(counts)
+    counts = settle(counts)
     cum = cumulative(counts, group_cols, value_col, ["cnt"], ranges)
     totals = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("_n"))
     ranked = cum.join(totals, group_cols, "inner")

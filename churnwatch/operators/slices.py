@@ -21,7 +21,7 @@ from churnwatch.functions import day_window
 from churnwatch.operators.drift import WGROUP, DriftInputs, share_distances
 from churnwatch.operators.monitor import AS_OF, profile_table, window_rows
 from churnwatch.schema import MONITOR_NUMERIC, PROFILE_COLUMNS, TEXT_INPUTS
-from churnwatch.sources.workspace import materialize
+from churnwatch.sources.workspace import settle
 
 
 def by_slice(rows: DataFrame, slice_cols: list[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def monitor_slices(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF,
     rows have no window and no PSI.
     """
     needed = sorted({"model_id", *PROFILE_COLUMNS, *slice_cols})
-    rows = by_slice(materialize(window_rows(log, as_of).select("window_date", *needed)), slice_cols)
+    rows = by_slice(settle(window_rows(log, as_of).select("window_date", *needed)), slice_cols)
     base = by_slice(baseline.select(*needed), slice_cols)
     profile = profile_table(rows, base)
     labels = [c for c in PROFILE_COLUMNS if c not in MONITOR_NUMERIC]  # compared by the shares of their values
