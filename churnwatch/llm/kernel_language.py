@@ -29,6 +29,8 @@ from churnwatch.sources.tables import scan_table
 GRAMS = 1 << 14
 #: Longest n-gram in bytes.
 LONGEST = 4
+#: A text is cut into equal windows of about this many bytes.
+WINDOW = 4096
 #: Rows of one matrix product.
 ROWS = 256
 #: Part of a language's labelled texts that may be unlike the others.
@@ -65,9 +67,17 @@ def _has_letter(column: pa.Array) -> np.ndarray:
     return np.array([text is not None and (text.isascii() and text.islower() or any(map(str.isalpha, text))) for text in column.to_pylist()], dtype=bool)
 
 
-def presence(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Blocks of texts as 0/1 rows over hashed n-grams, each with its first row's number."""
-    data, offsets = text_bytes(column)
+def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of all windows of some texts, and how many each text has (an empty one has one)."""
+    sizes = np.diff(offsets)
+    per_text = np.maximum(1, (sizes + WINDOW // 2) // WINDOW)
+    of = np.repeat(np.arange(len(sizes)), per_text)
+    nth = np.arange(len(of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    return np.append(offsets[of] + nth * sizes[of] // per_text[of], offsets[-1]), per_text
+
+
+def presence(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of windows as 0/1 rows over hashed n-grams, each with its first row's number."""
     for first, last in groups(offsets):
         for row in range(first, last, ROWS):
             at = offsets[row : min(row + ROWS, last) + 1]
@@ -111,7 +121,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, landmarks:
     """Fit on about `per_language` hash-chosen texts of each language in `labelled` (doc_id, text, lang).
 
     Rows whose text or language is null, or whose text has no letter, don't
-    count. Without any labelled row, every text will be unknown.
+    count. The middle window of each text is learned from. Without any labelled
+    row, every text will be unknown.
     """
     usable = labelled.where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -123,7 +134,12 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, landmarks:
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
     def bits(column: pa.Array) -> list[pa.Array]:
-        packed = [np.packbits(block > 0, axis=1) for _, block in presence(column)]
+        data, offsets = text_bytes(column)
+        at, per_text = windows(offsets)
+        middle = np.cumsum(per_text) - per_text + per_text // 2
+        packed = []
+        for row, block in presence(data, at):
+            packed.append(np.packbits(block[middle[(middle >= row) & (middle < row + len(block))] - row] > 0, axis=1))
         return [pa.array([x.tobytes() for block in packed for x in block], pa.binary()), pa.array(_has_letter(column))]
 
     sample = add_text_columns(usable.where(draw < share).withColumn("draw", draw), bits, "grams binary, letters boolean", ["lang", "draw", "doc_id"]).where("letters").toArrow()
@@ -154,25 +170,30 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str]) ->
     `fits` tells whether the text is like the labelled texts of lang_pred; one
     in a language that the model doesn't know is not. Null texts and texts
     without a letter get `und` and score 0, and don't fit. Equal scores go to
-    the first language by name.
+    the first language by name. A model without languages can't tell what is
+    unlike them: every text with a letter gets `und` and score 0, but fits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(column: pa.Array) -> list[pa.Array]:
         model = shared.value
-        found = np.full(len(column), len(model.languages))
-        scores, fits = np.zeros(len(column)), np.zeros(len(column), dtype=bool)
+        silent = ~_has_letter(column)
+        found, scores, fits = np.full(len(column), len(model.languages)), np.zeros(len(column)), ~silent
         if model.languages:
             marks = np.unpackbits(model.landmarks, axis=1).astype(np.float32)
-            for row, block in presence(column):
-                near = _kernel(block, marks)
-                values = near @ model.weights
-                best = found[row : row + len(block)] = values.argmax(axis=1)
-                common = _common(near, block.sum(axis=1), marks.sum(axis=1), model.members)
-                fits[row : row + len(block)] = common[np.arange(len(block)), best] >= model.least[best]
-                scores[row : row + len(block)] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
-            silent = ~_has_letter(column)
-            found[silent], scores[silent], fits[silent] = len(model.languages), 0, False
+            data, offsets = text_bytes(column)
+            at, per_text = windows(offsets)
+            of = np.repeat(np.arange(len(column)), per_text)
+            values, common = np.zeros((2, len(column), len(model.languages)))
+            for row, block in presence(data, at):
+                near, texts = _kernel(block, marks), of[row : row + len(block)]
+                np.add.at(values, texts, near @ model.weights)
+                np.add.at(common, texts, _common(near, block.sum(axis=1), marks.sum(axis=1), model.members))
+            values, common = values / per_text[:, None], common / per_text[:, None]
+            found = values.argmax(axis=1)
+            fits &= common[np.arange(len(column)), found] >= model.least[found]
+            scores = np.clip((values.max(axis=1, initial=-1) + 1) / 2, 0, 1)
+            found[silent], scores[silent] = len(model.languages), 0
         return [pa.array(np.array([*model.languages, UNKNOWN], dtype=object)[found], pa.string()), pa.array(scores), pa.array(fits)]
 
     return add_text_columns(docs, predict, "lang_pred string, score double, fits boolean", keep)

@@ -79,6 +79,14 @@ def test_components_of_a_chain(spark):
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
+def test_language_scores_do_not_fall_with_length(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").where("lang is not null")
+    model = kernel_language.fit_language_model(docs)
+    joined = docs.groupBy("lang").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    found = kernel_language.predict_language(joined.withColumn("text", F.repeat("text", 3)), model, ["lang"]).collect()
+    assert len(found) == 4 and all(r["lang"] == r["lang_pred"] and r["fits"] and r["score"] > 0.9 for r in found)
+
+
 def test_languages_of_held_out_texts(spark, medium, odd_docs, no_docs):
     found = kernel_language.document_languages(spark, medium).where("held_out").withColumnRenamed("doc_id", "id")
     truth = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "lang")

@@ -43,6 +43,16 @@ def test_unknown_languages_go(spark, medium):
     assert known.where("spanish").count() < 0.3 * unlabelled.where("spanish").count()
 
 
+def test_long_and_unlabelled_documents_stay(spark, medium):
+    docs = scan_table(spark, medium, "documents").where("text is not null").select("doc_id", "text", "lang")
+    joined = docs.where("lang is not null").groupBy("lang").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    long = joined.select((-F.length("text")).cast("long").alias("doc_id"), "text", "lang")
+    known = corpus_pipeline.keep_known_languages(spark, docs.unionByName(long), medium)
+    assert known.where("doc_id < -100000").count() == joined.count() == 4
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, medium).count() == docs.where("text rlike '[a-zA-Z]'").count()
+
+
 def test_run_returns_sequences(spark, small):
     sequences = corpus_pipeline.run(spark, small)
     assert sequences.where("size(tokens) != 1024").count() <= 1 and sequences.count() > 10
