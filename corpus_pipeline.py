@@ -27,8 +27,8 @@ from churnwatch.sources.tables import scan_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that no language fits.
 
-    The languages are learned from the documents that have one. If none has,
-    nothing is known and every document goes.
+    The languages are learned from the documents that have one. If none has, no
+    language is unlike the others, and every document with a letter stays.
     """
     model = fit_language_model(docs.select("doc_id", "text", "lang"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
