@@ -260,7 +260,7 @@ def _linked(ranks_file: str, model_file: str, keep: list[str]):
                     [*(x[first:last] for x in batch.columns[:-1]), pa.array(np.full(last - first, block)), *map(pa.array, np.concatenate(counts).T.copy()),
                      pa.array(digests, pa.string()), packed(which), packed(times), *(pa.array(x, pa.binary()) for x in of_block)],
                     [*keep, "block", "n_a", "n_b", "n_groups", "groups_sha256", "links", "times", "pairs", "held"],
-                )
+                )
                 block += 1
 
     return run

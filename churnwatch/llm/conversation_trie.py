@@ -182,7 +182,7 @@ def conversation_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS)
     merged = shards.groupBy("node").agg(
         F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.first("bytes").alias("bytes"),
         F.first("above").alias("above"), F.min("childless").alias("childless"),
-    )
+    )
     own = merged.select("node", "depth", "conv_id", "n_convs", "above", F.lit(0).cast("long").alias("n_children"), F.col("childless").cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens"))
     nodes = store(own, "trie-nodes")
     deepest = nodes.agg(F.max("depth")).first()[0] or 0
@@ -205,4 +205,4 @@ def conversation_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS)
     return (
         nodes.join(digests, "node", "left").join(parents, "parent", "left")
         .select("conv_id", "depth", "parent_conv_id", *kept[2:3], *sums, F.coalesce("ends_sha256", none).alias("ends_sha256"))
-    )
+    )

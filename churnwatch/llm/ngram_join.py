@@ -289,8 +289,8 @@ def ngram_jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, key
     `keys`, two more columns do: set_key, as add_set_keys gives it, and
     component_key. Both are null for texts without n-grams.
     """
-    if not 50 <= percent <= 100:
-        raise ValueError("percent must be from 50 to 100")
+    if not 67 <= percent <= 100:  # less similar crowded sets need not have two neighbouring grams in common
+        raise ValueError("percent must be from 67 to 100")
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with temporary_tables(docs.sparkSession):
         sketches = store(

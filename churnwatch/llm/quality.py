@@ -30,7 +30,7 @@ MEASURES = (
     "bytes", "words", "word length", "longest word", "long words", "distinct words", "one-letter words", "short words", "signs", "capitals", "digits",
     "marked words", "words after a sentence end", "lines", "bytes a line", "short lines", "repeated lines", "repeated neighbours", "commonest byte", "other scripts",
     "signs between words", "shouted words",
-)
+)
 #: Bins of one measure at most.
 BINS = 32
 
@@ -102,7 +102,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         per(total((data >= 48) & (data < 58)), sizes), per(total(in_word > 1, ends), n_words), per(total(after, ends), n_words), lines, per(sizes, lines),
         per(np.diff(np.concatenate([[0], np.cumsum(line_sizes < 20)])[np.searchsorted(starts, offsets)]), lines), per(repeated, lines), per(total(same, ends), n_words),
         per(commonest, sizes), per(total(data > 127), sizes), per(total((in_word == lengths) & (lengths > 0), ends), n_words), per(total(shouted, ends), n_words),
-    ])
+    ])
 
 
 @dataclass

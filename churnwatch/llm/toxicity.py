@@ -28,7 +28,7 @@ from churnwatch.sources.tables import scan_table
 INSULTS = (
     "idiot", "moron", "stupid", "dumb", "imbecile", "pathetic", "worthless", "disgusting", "trash", "scum", "loser", "clown",
     "filth", "vermin", "degenerate", "retard", "bastard", "bitch", "asshole", "fuck", "fucking", "slut", "whore", "cunt",
-)
+)
 #: Lengths in bytes of the word beginnings that are terms.
 BEGINNINGS = (4, 5, 6, 8)
 #: Patterns of style: many capitals, many signs, shouted sentence ends.
@@ -159,7 +159,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
         sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .where((F.col("toxic") >= 5) & (F.col("toxic") >= 0.9 * F.col("n")) & (excess > 2))
         .orderBy(excess.desc(), "term").limit(terms).toArrow()["term"].to_numpy()
-    )
+    )
     vocabulary, voters = np.unique(np.concatenate([listed, seeds])), np.unique(np.concatenate([listed[:VOTERS], seeds]))
 
     def listed_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ def plain_measures(text: str) -> dict:
         "digits": sum(48 <= c < 58 for c in data) / max(1, len(data)), "lines": len(lines), "repeated lines": (len(lines) - len(set(lines))) / max(1, len(lines)),
         "repeated neighbours": sum(a == b for a, b in zip(words, words[1:])) / n, "other scripts": sum(c > 127 for c in data) / max(1, len(data)),
         "short words": sum(len(w.encode()) <= 3 for w in words) / n,
-    }
+    }
 
 
 def test_measures_equal_plain_ones():
