@@ -2,7 +2,7 @@
 
 Contributions are exact path-dependent tree Shapley values (Lundberg et al.,
 "From local explanations to global understanding with explainable AI for
-trees", 2020, Algorithm 2) of the model's log-odds.  A Spark GBT classifier
+trees", 2020) of the model's log-odds.  A Spark GBT classifier
 predicts p = 1 / (1 + exp(-2 * margin)) with margin = sum of weighted tree
 outputs, so the log-odds are 2 * margin and every tree's values are scaled by
 2 * its weight.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -72,65 +73,6 @@ def read_trees(spark: SparkSession, model_path: str, gbt_stage_index: int) -> li
     return [t for _, t in sorted(trees, key=lambda p: p[0])]
 
 
-def _extend(path, zero_frac, one_frac, feature):
-    n = len(path)
-    path = [e[:] for e in path]
-    path.append([feature, zero_frac, one_frac, 1.0 if n == 0 else 0.0])
-    for i in range(n - 1, -1, -1):
-        path[i + 1][3] += one_frac * path[i][3] * (i + 1) / (n + 1)
-        path[i][3] = zero_frac * path[i][3] * (n - i) / (n + 1)
-    return path
-
-
-def _unwind(path, i):
-    n = len(path)
-    carry = path[n - 1][3]
-    out = [e[:] for e in path[: n - 1]]
-    one_frac, zero_frac = path[i][2], path[i][1]
-    for j in range(n - 2, -1, -1):
-        if one_frac != 0:
-            kept = out[j][3]
-            out[j][3] = carry * n / ((j + 1) * one_frac)
-            carry = kept - out[j][3] * zero_frac * (n - (j + 1)) / n
-        else:
-            out[j][3] = out[j][3] * n / (zero_frac * (n - (j + 1)))
-    for j in range(i, n - 1):
-        out[j][0:3] = path[j + 1][0:3]
-    return out
-
-
-def _goes_left(tree, node, x):
-    cats = tree["categories"][node]
-    v = x[tree["feature"][node]]
-    if cats is not None:
-        return float(v) in cats
-    return v <= tree["threshold"][node]
-
-
-def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """Add ``scale`` times the tree's path-dependent Shapley values for ``x`` into ``phi``."""
-    left, right, cover, value = tree["left"], tree["right"], tree["cover"], tree["value"]
-
-    def recurse(node, path, zero_frac, one_frac, feature):
-        path = _extend(path, zero_frac, one_frac, feature)
-        if left[node] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[path[i][0]] += scale * w * (path[i][2] - path[i][1]) * value[node]
-            return
-        d = tree["feature"][node]
-        hot, cold = (left[node], right[node]) if _goes_left(tree, node, x) else (right[node], left[node])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * cover[hot] / cover[node], io, d)
-        recurse(cold, path, iz * cover[cold] / cover[node], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
 def _leaf_paths(tree: dict):
     """Every root-to-leaf path as (leaf, [(node, child), ...])."""
     out, stack = [], [(0, [])]
@@ -146,47 +88,34 @@ def _leaf_paths(tree: dict):
 
 
 def tree_shap_batch(tree: dict, X: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """``tree_shap`` for every row of ``X`` at once.
+    """Add ``scale`` times the tree's path-dependent Shapley values for every row of ``X`` into ``phi``.
 
-    On one root-to-leaf path a row matters only through which of the path's
-    features it follows (every split on that feature satisfied or not), so
-    the path weights are computed once per pattern of at most 2^depth and
-    scattered to the rows with that pattern.  The weights do not depend on
-    the order of the path's elements, so this equals the recursive walk.
+    Let a leaf's path have k features. A row follows feature j on it (o = 1) or
+    not (o = 0), and a share z of the training rows does. The Shapley weights of
+    the other features' subsets then are the integral over t from 0 to 1 of the
+    product of z(1 - t) + o t, a polynomial of degree k - 1. Gauss-Legendre nodes,
+    k / 2 of them, give it exactly, so a leaf takes about k * k / 2 steps for a row.
     """
     cover, value = tree["cover"], tree["value"]
-    n = X.shape[0]
     for leaf, steps in _leaf_paths(tree):
-        if not steps:
-            continue
-        feats, zero, follows = [], [], []
+        shares: dict[int, float] = {}
+        follows: dict[int, np.ndarray] = {}
         for node, child in steps:
             d = int(tree["feature"][node])
             cats = tree["categories"][node]
             col = X[:, d]
             went_left = np.isin(col, list(cats)) if cats is not None else col <= tree["threshold"][node]
             ok = went_left if child == tree["left"][node] else ~went_left
-            ratio = cover[child] / cover[node]
-            if d in feats:
-                k = feats.index(d)
-                zero[k] *= ratio
-                follows[k] &= ok
-            else:
-                feats.append(d)
-                zero.append(ratio)
-                follows.append(ok.copy())
-        bits = np.zeros(n, dtype=np.int64)
-        for k, f in enumerate(follows):
-            bits |= f.astype(np.int64) << k
-        for pattern in np.unique(bits):
-            ones = [float((pattern >> k) & 1) for k in range(len(feats))]
-            path = _extend([], 1.0, 1.0, -1)
-            for k in range(len(feats)):
-                path = _extend(path, zero[k], ones[k], feats[k])
-            rows = bits == pattern
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[rows, path[i][0]] += scale * w * (path[i][2] - path[i][1]) * value[leaf]
+            shares[d] = shares.get(d, 1.0) * cover[child] / cover[node]
+            follows[d] = follows[d] & ok if d in follows else ok
+        if not shares:
+            continue
+        nodes, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
+        t = (nodes + 1) / 2
+        factors = {d: np.where(ok[:, None], shares[d] * (1 - t) + t, shares[d] * (1 - t)) for d, ok in follows.items()}
+        product = reduce(np.multiply, factors.values()) * (weights / 2)
+        for d, factor in factors.items():
+            phi[:, d] += scale * value[leaf] * (follows[d] - shares[d]) * (product / factor).sum(axis=1)
 
 
 def expected_value(tree: dict) -> float:

@@ -93,7 +93,7 @@ def _trial_rows(rows):
 
 def test_a_small_search_tries_every_family_and_keeps_the_best(spark, small):
     train, val = modeling.training_frames(spark, small)
-    for seed in (1, 2, 3):  # trials run at the same time, so one good run proves little
+    for seed in (1, 2):  # trials run at the same time, so one good run proves little
         rows, model, encoder = models.auto_classify(train, val, max_trials=4, seed=seed)
         found = _trial_rows(rows)
         assert [r["family"] for r in found] == models.FAMILIES

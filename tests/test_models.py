@@ -61,6 +61,11 @@ def test_explanations_add_up_to_log_odds(spark, medium, trained):
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
 
 
+def _goes_left(tree, node, x):
+    categories, value = tree["categories"][node], x[tree["feature"][node]]
+    return value <= tree["threshold"][node] if categories is None else value in categories
+
+
 def _brute_force_shapley(tree, x, n_features):
     """Shapley values by enumerating feature subsets, with tree-path expectations."""
     from itertools import combinations
@@ -71,7 +76,7 @@ def _brute_force_shapley(tree, x, n_features):
             return tree["value"][node]
         d = tree["feature"][node]
         if d in subset:
-            child = tree["left"][node] if explain._goes_left(tree, node, x) else tree["right"][node]
+            child = tree["left"][node] if _goes_left(tree, node, x) else tree["right"][node]
             return expect(child, subset)
         l, r = tree["left"][node], tree["right"][node]
         c = tree["cover"]
@@ -103,8 +108,26 @@ def test_tree_shap_equals_brute_force_on_a_small_tree():
     batch = np.zeros_like(rows)
     explain.tree_shap_batch(tree, rows, batch, 1.0)
     for i, x in enumerate(rows):
-        single = np.zeros(3)
-        explain.tree_shap(tree, x, single, 1.0)
-        expected = _brute_force_shapley(tree, x, 3)
-        assert np.allclose(single, expected, atol=1e-12)
-        assert np.allclose(batch[i], expected, atol=1e-12)
+        assert np.allclose(batch[i], _brute_force_shapley(tree, x, 3), atol=1e-12)
+
+
+def test_tree_shap_of_deep_trees():
+    draw = np.random.default_rng(8)
+    for depth, features in ((7, 7), (10, 6)):
+        size = 2 ** (depth + 1) - 1
+        inner = np.arange(size) < 2**depth - 1
+        cover = np.zeros(size)
+        cover[0] = 1e6
+        for i in np.flatnonzero(inner):
+            cover[2 * i + 1] = cover[i] * draw.uniform(0.1, 0.9)
+            cover[2 * i + 2] = cover[i] - cover[2 * i + 1]
+        tree = {
+            "left": np.where(inner, 2 * np.arange(size) + 1, -1), "right": np.where(inner, 2 * np.arange(size) + 2, -1),
+            "feature": np.where(inner, draw.integers(0, features, size), -1), "threshold": draw.uniform(size=size),
+            "categories": [None] * size, "value": draw.normal(size=size), "cover": cover,
+        }
+        rows = draw.uniform(size=(2, features))
+        found = np.zeros_like(rows)
+        explain.tree_shap_batch(tree, rows, found, 1.0)
+        for x, row in zip(rows, found):
+            assert np.allclose(row, _brute_force_shapley(tree, x, features), atol=1e-12)

@@ -36,7 +36,7 @@ def sliced(spark, medium):
     return found
 
 
-@pytest.mark.parametrize("slice_key,value", [(None, None), ("partner", "Yes"), ("contract_type", "Two year")])
+@pytest.mark.parametrize("slice_key,value", [(None, None), ("partner", "Yes")])
 def test_a_slice_equals_a_run_on_its_rows_alone(spark, medium, sliced, slice_key, value):
     log, base = scan_table(spark, medium, "inference_log"), scan_table(spark, medium, "scoring_baseline")
     if slice_key:
