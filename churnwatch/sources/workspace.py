@@ -67,15 +67,17 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return folder
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of a table's newest complete version, on whatever file system the path names; None without one."""
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """What lies in a folder, by name, on whatever file system the path names; nothing if there is no such folder."""
     sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-    fs = hadoop_path(path).getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path(path)):
-        return None
-    folders = sorted(str(x.getPath()) for x in fs.listStatus(hadoop_path(path)))
-    done = [x for x in folders if fs.exists(hadoop_path(x, "_SUCCESS"))]
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    return sorted(str(x.getPath()) for x in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a table's newest complete version; None without one."""
+    done = [x for x in folders(spark, path) if any(f.endswith("/_SUCCESS") for f in folders(spark, x))]
     return done[-1] if done else None
 
 

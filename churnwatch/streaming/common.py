@@ -5,11 +5,16 @@ workspace, so a stopped job resumes where it left off.  Stateful jobs emit the
 rows their state changed (update mode) into a change log: each micro-batch
 overwrites its own ``batch_id`` partition, so a batch replayed after a failure
 replaces its earlier attempt instead of adding to it.  The current table is
-the latest row per key across the log.
+the latest row per key.  It is stored after every run, so the next run only
+merges the micro-batches that have come since.
+
+What each micro-batch read, and how many rows came too late for its state, is
+kept beside the checkpoint.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +22,9 @@ from pyspark.sql import functions as F
 
 from churnwatch.sources.csv_ingest import is_file
 from churnwatch.sources.tables import table_path
-from churnwatch.sources.workspace import workspace
+from churnwatch.sources.workspace import folders, latest_version, read_latest, workspace, write_version
+
+log = logging.getLogger("churnwatch")
 
 
 def stream_location(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -46,15 +53,53 @@ def batch_partition_writer(output: str):
     return write
 
 
+PROGRESS = "job string, batch_id bigint, started string, input_rows bigint, late_rows bigint"
+
+
 def run_until_caught_up(query_builder, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress stays in ``checkpoint``."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Process everything available now, then stop; progress stays in ``checkpoint``.
+
+    Rows that state operators dropped because they came after the watermark are
+    counted per micro-batch and reported in the log.
+    """
+    spark, folder = SparkSession.active(), os.path.dirname(checkpoint)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, str(1 << 20))  # all micro-batches of this run
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        job = os.path.basename(folder)
+        rows = [(job, p.batchId, p.timestamp, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators)) for p in query.recentProgress]
+    finally:
+        spark.conf.set(kept, before)
+    if rows:
+        spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(os.path.join(folder, "progress"))
+    late = sum(r[-1] for r in rows)
+    if late:
+        log.warning("stream %s: %d rows came after the watermark and were left out", job, late)
+
+
+def stream_progress(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """What each micro-batch of a streaming job read, and how many rows came too late for it."""
+    checkpoint, _ = stream_location(spark, data_dir, job)
+    return spark.read.schema(PROGRESS).parquet(os.path.join(os.path.dirname(checkpoint), "progress"))
 
 
 def latest_per_key(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """The current table from a change log: the row of the latest batch for every key."""
-    log = spark.read.parquet(output)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    """The current table of a change log: the row of the latest batch for every key.
+
+    Call it when the stream has stopped. The table is stored with the batch of
+    each row, and only change log folders of later batches are read next time.
+    """
+    current = f"{output}-current"
+    stored = None if latest_version(spark, current) is None else read_latest(spark, current)
+    last = -1 if stored is None else stored.agg(F.max("batch_id")).first()[0]
+    new = [folder for folder in folders(spark, output) if int(folder.rpartition("=")[2]) > last]
+    if new or stored is None:
+        changes = spark.read.option("basePath", output).parquet(*new)
+        rows = changes if stored is None else stored.unionByName(changes)
+        values = [c for c in rows.columns if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+        stored = spark.read.parquet(write_version(newest.select(*keys, "_row.*"), current))
+    return stored.drop("batch_id")

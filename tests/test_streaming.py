@@ -78,3 +78,27 @@ def test_request_scoring_resumes_without_loss_or_repeats(spark, small):
     expected = parsed.join(ok, "request_id", "left_semi").select(F.sum(F.size("_records"))).first()[0]
     assert final.count() == expected
     assert final.select("request_id", "record_index").distinct().count() == expected
+
+
+def test_late_rows_are_counted_and_runs_merge_only_new_batches(spark, tmp_path):
+    from churnwatch.sources.workspace import folders
+    from churnwatch.streaming.common import stream_location, stream_progress
+    from churnwatch.streaming.jobs import stream_window_manifest
+
+    def arrive(*rows):
+        made = [(i, f"{day} 12:00:00", "m", 1.0, None) for i, day in rows]
+        log = spark.createDataFrame(made, "request_id string, at string, model_id string, prediction double, churn_label double")
+        log = log.selectExpr("request_id", "cast(at as timestamp) as inference_timestamp", "model_id", "prediction", "churn_label")
+        log.coalesce(1).write.mode("append").parquet(str(tmp_path / "inference_log.parquet"))
+        return {r["window_date"].day: r["rows"] for r in stream_window_manifest(spark, str(tmp_path)).collect()}
+
+    assert arrive(("a", "2025-07-01"), ("b", "2025-07-20")) == {1: 1, 20: 1}
+    assert arrive(("b", "2025-07-20"), ("c", "2025-07-20"), ("d", "2025-07-21")) == {1: 1, 20: 2, 21: 1}
+    assert arrive(("e", "2025-07-02"), ("f", "2025-07-19")) == {1: 1, 19: 1, 20: 2, 21: 1}  # e is 19 days late
+    progress = stream_progress(spark, str(tmp_path), "inference_window_counts").collect()
+    assert sum(r["input_rows"] for r in progress) == 7 and sum(r["late_rows"] for r in progress) == 1
+
+    _, output = stream_location(spark, str(tmp_path), "inference_window_counts")
+    versions = folders(spark, f"{output}-current")
+    assert len(versions) == 3
+    assert stream_window_manifest(spark, str(tmp_path)).count() == 4
