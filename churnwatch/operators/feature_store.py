@@ -1,24 +1,21 @@
 """Incremental upkeep of the customer feature table.
 
-Instead of rebuilding from every ticket, a merge folds a batch of newly
-arrived tickets into per-customer activity state and touches only the
-customers it names.  Three append-only folders hold the store:
-
-* ``state/version=N``  per-customer activity rows changed by version N
-  (counts, resolution-hours sum and count, latest ticket, update time);
-* ``ledger/version=N`` the ticket ids applied by version N, so a ticket
-  delivered again (even in a later batch) is never counted twice;
-* ``commits``          one row per finished version, written last.
-
-A version becomes visible only when its commit row exists, so a merge that
-stops part-way leaves the table as it was, and running it again redoes the
-same version.  Work per merge is proportional to the batch and the customers
-it touches, not to the whole history.
+Instead of rebuilding from every ticket, a merge adds a batch of newly arrived
+tickets to the stored activity of the customers that it names.  Each merge
+writes one new version of the store, which holds two kinds of rows:
+
+* the activity of every customer with tickets (counts, resolution-hours sum and
+  count, latest ticket, update time);
+* the ids of the tickets that this merge added, so that a ticket delivered
+  again, even in a later batch, is never counted twice.
+
+A version is complete or doesn't count, so a merge that stops part-way leaves
+the table as it was and can simply run again.  Ids are looked up only among
+tickets created in the batch's own time span; Parquet skips the others.
 """
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +23,10 @@ from pyspark.sql import functions as F
 
 from churnwatch.operators.features import features_from_activity
 from churnwatch.schema import FEATURE_COLUMNS, TICKET_COUNTS
-from churnwatch.sources.workspace import assert_unique_key
+from churnwatch.sources.workspace import assert_unique_key, complete_versions, write_version
 
-STATE_COLUMNS = TICKET_COUNTS + ["resolution_sum", "resolution_count", "last_ticket_date"]
+SUMS = [*TICKET_COUNTS, "resolution_count", "resolution_sum"]
+ACTIVITY = ["customer_id", *SUMS, "last_ticket_date", "update_timestamp"]
 
 
 def activity_state(tickets: DataFrame) -> DataFrame:
@@ -41,8 +39,8 @@ def activity_state(tickets: DataFrame) -> DataFrame:
         F.count_if(F.col("category") == "technical").alias("technical_tickets"),
         F.count_if(F.col("category") == "cancellation").alias("cancellation_tickets"),
         F.count_if(F.col("priority").isin("high", "critical")).alias("high_priority_tickets"),
-        F.coalesce(F.sum(hours), F.lit(0.0)).alias("resolution_sum"),
         F.count(hours).alias("resolution_count"),
+        F.coalesce(F.sum(hours), F.lit(0.0)).alias("resolution_sum"),
         F.max("created_date").alias("last_ticket_date"),
     )
 
@@ -52,80 +50,63 @@ class FeatureStore:
         self.spark = spark
         self.root = root
 
-    def _path(self, *parts) -> str:
-        return os.path.join(self.root, *parts)
+    def exists(self) -> bool:
+        return bool(complete_versions(self.spark, self.root))
 
-    def commits(self) -> list:
-        try:
-            rows = self.spark.read.schema("version int, update_timestamp timestamp").json(self._path("commits")).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r["version"])
-
-    def _committed(self, folder: str) -> DataFrame:
-        versions = [r["version"] for r in self.commits()]
-        df = self.spark.read.parquet(self._path(folder))
-        return df.filter(F.col("version").isin(versions))
-
-    def _state(self) -> DataFrame:
-        log = self._committed("state")
-        values = STATE_COLUMNS + ["update_timestamp"]
-        newest = log.groupBy("customer_id").agg(F.max_by(F.struct(*values), "version").alias("_s"))
-        return newest.select("customer_id", *[F.col(f"_s.{c}").alias(c) for c in values])
-
-    def _commit(self, version: int, state: DataFrame, ticket_ids: DataFrame, ts) -> None:
-        state.write.mode("overwrite").parquet(self._path("state", f"version={version}"))
-        ticket_ids.write.mode("overwrite").parquet(self._path("ledger", f"version={version}"))
-        commit = self.spark.createDataFrame([(version, ts)], "version int, update_timestamp timestamp")
-        commit.coalesce(1).write.mode("append").json(self._path("commits"))
+    def _write(self, activity: DataFrame, added: DataFrame) -> None:
+        ids = added.select("ticket_id", "created_date")
+        write_version(activity.select(*ACTIVITY).unionByName(ids, allowMissingColumns=True), self.root)
+
+    def _activity(self) -> DataFrame:
+        """Activity per customer; the row without a customer tells when the store was built."""
+        newest = complete_versions(self.spark, self.root)[-1]
+        return self.spark.read.parquet(newest).where("update_timestamp IS NOT NULL").select(*ACTIVITY)
+
+    def _known_ids(self, batch: DataFrame) -> DataFrame:
+        """Ids of the tickets added so far that were created in the batch's time span."""
+        first, last, undated = batch.agg(
+            F.min("created_date"), F.max("created_date"), F.count_if(F.col("created_date").isNull())
+        ).first()
+        created = F.col("created_date")
+        span = created.between(F.lit(first), F.lit(last)) if first else F.lit(False)
+        ids = self.spark.read.parquet(*complete_versions(self.spark, self.root)).where("ticket_id IS NOT NULL")
+        return ids.where(span | created.isNull() if undated else span).select("ticket_id")
 
     def build(self, tickets: DataFrame, ts: datetime) -> None:
-        """Version 1 from the tickets known so far."""
+        """Start the store from the tickets known so far."""
         distinct = tickets.dropDuplicates(["ticket_id"])
-        state = activity_state(distinct).withColumn("update_timestamp", F.lit(ts).cast("timestamp"))
-        self._commit(1, state, distinct.select("ticket_id"), ts)
+        built = self.spark.range(1).select(
+            F.lit(None).cast("string").alias("customer_id"), *[F.lit(0).cast("bigint").alias(c) for c in SUMS[:-1]],
+            F.lit(0.0).alias("resolution_sum"), F.lit(None).cast("timestamp").alias("last_ticket_date"),
+        )
+        state = activity_state(distinct).unionByName(built)
+        self._write(state.withColumn("update_timestamp", F.lit(ts).cast("timestamp")), distinct)
 
     def merge(self, batch: DataFrame, ts: datetime) -> int:
-        """Fold newly arrived tickets into the state; returns the number of new tickets."""
-        last = self.commits()[-1]["version"]
-        seen = self._committed("ledger").select("ticket_id")
-        new = batch.dropDuplicates(["ticket_id"]).join(seen, "ticket_id", "left_anti").persist()
+        """Add newly arrived tickets; returns how many were new. Customers that no new ticket names keep their rows."""
+        new = batch.dropDuplicates(["ticket_id"]).join(self._known_ids(batch), "ticket_id", "left_anti").persist()
         try:
-            if new.limit(1).count() == 0:
-                return 0
-            delta = activity_state(new)
-            old = self._state().join(delta.select("customer_id"), "customer_id", "left_semi")
-            both = old.unionByName(delta.withColumn("update_timestamp", F.lit(None).cast("timestamp")))
-            merged = both.groupBy("customer_id").agg(
-                *[F.sum(c).cast("bigint").alias(c) for c in TICKET_COUNTS],
-                F.sum("resolution_sum").alias("resolution_sum"),
-                F.sum("resolution_count").cast("bigint").alias("resolution_count"),
-                F.max("last_ticket_date").alias("last_ticket_date"),
-            ).withColumn("update_timestamp", F.lit(ts).cast("timestamp"))
-            self._commit(last + 1, merged, new.select("ticket_id"), ts)
-            return new.count()
+            added = new.count()
+            if added:
+                delta = activity_state(new).withColumn("update_timestamp", F.lit(ts).cast("timestamp"))
+                merged = self._activity().unionByName(delta).groupBy("customer_id").agg(
+                    *[F.sum(c).alias(c) for c in SUMS],
+                    F.max("last_ticket_date").alias("last_ticket_date"),
+                    F.max("update_timestamp").alias("update_timestamp"),
+                )
+                self._write(merged, new)
+            return added
         finally:
             new.unpersist()
 
     def table(self, customers: DataFrame) -> DataFrame:
         """The current feature table: one row per distinct customer."""
-        first_ts = self.commits()[0]["update_timestamp"]
-        state = self._state()
-        activity = state.select(
-            "customer_id",
-            *TICKET_COUNTS,
-            F.when(F.col("resolution_count") > 0, F.col("resolution_sum") / F.col("resolution_count")).alias(
-                "avg_resolution_hours"
-            ),
-            "update_timestamp",
-        )
-        f = features_from_activity(customers, activity.drop("update_timestamp"))
+        activity = self._activity()
+        built = activity.where("customer_id IS NULL").first()["update_timestamp"]
+        hours = F.when(F.col("resolution_count") > 0, F.col("resolution_sum") / F.col("resolution_count"))
+        activity = activity.where("customer_id IS NOT NULL").withColumn("avg_resolution_hours", hours)
         stamps = activity.select("customer_id", "update_timestamp")
-        out = f.join(stamps, "customer_id", "left").withColumn(
-            "update_timestamp", F.coalesce(F.col("update_timestamp"), F.lit(first_ts).cast("timestamp"))
-        )
-        out = out.select(*FEATURE_COLUMNS)
+        out = features_from_activity(customers, activity).join(stamps, "customer_id", "left")
+        out = out.withColumn("update_timestamp", F.coalesce("update_timestamp", F.lit(built))).select(*FEATURE_COLUMNS)
         assert_unique_key(out, ["customer_id"], "customer feature table")
         return out

@@ -128,12 +128,11 @@ def upsert_feature_table(spark: SparkSession, data_dir: str, cutoff: datetime =
     Running the job again merges nothing new and leaves the table as it is.
     """
     customers, tickets = tables(spark, data_dir, "customers", "service_tickets")
-    store = FeatureStore(spark, table_location(spark, data_dir, "feature_store"))
+    store = FeatureStore(spark, table_location(spark, data_dir, "customer_activity"))
     created = F.col("created_date")
-    if not store.commits():
+    if not store.exists():
         store.build(tickets.filter(created < F.lit(cutoff)), datetime.now(timezone.utc))
-    batch = tickets.filter(created >= F.lit(cutoff))
-    store.merge(batch, datetime.now(timezone.utc))
+    store.merge(tickets.filter(created >= F.lit(cutoff)), datetime.now(timezone.utc))
     return store.table(customers)
 
 

@@ -75,9 +75,14 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(x.getPath()) for x in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's complete versions, oldest first."""
+    return [x for x in folders(spark, path) if any(f.endswith("/_SUCCESS") for f in folders(spark, x))]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The folder of a table's newest complete version; None without one."""
-    done = [x for x in folders(spark, path) if any(f.endswith("/_SUCCESS") for f in folders(spark, x))]
+    done = complete_versions(spark, path)
     return done[-1] if done else None
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnwatch.operators.feature_store import FeatureStore, activity_state
 from churnwatch.operators.features import customer_features
 from churnwatch.plans.common import tables
+from churnwatch.sources.workspace import write_version
 
 CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -46,7 +47,7 @@ def test_merge_equals_rebuild_and_is_repeatable(spark):
     assert sorted(spark_rows(store.table(customers))) == before
 
 
-def test_merge_stopped_before_commit_leaves_table_unchanged(spark):
+def test_merge_stopped_part_way_leaves_table_unchanged(spark):
     folder = data_dir("sf0.001")
     customers, tickets = tables(spark, folder, "customers", "service_tickets")
     root = tempfile.mkdtemp(prefix="feature-store-")
@@ -54,13 +55,22 @@ def test_merge_stopped_before_commit_leaves_table_unchanged(spark):
     created = F.col("created_date")
     store.build(tickets.filter(created < F.lit(CUTOFF)), CUTOFF)
     before = sorted(spark_rows(store.table(customers)))
-    # a merge that wrote its state and ledger but stopped before its commit row
+    # a merge that wrote its rows but stopped before Spark marked the version as complete
     late = tickets.filter(created >= F.lit(CUTOFF)).dropDuplicates(["ticket_id"])
-    activity_state(late).withColumn("update_timestamp", F.current_timestamp()).write.parquet(
-        os.path.join(root, "state", "version=2")
-    )
-    late.select("ticket_id").write.parquet(os.path.join(root, "ledger", "version=2"))
+    stopped = write_version(activity_state(late).withColumn("update_timestamp", F.current_timestamp()), root)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
     assert sorted(spark_rows(store.table(customers))) == before
-    # running the merge again redoes version 2 and reaches the rebuilt table
+    # running the merge again reaches the rebuilt table
     store.merge(tickets.filter(created >= F.lit(CUTOFF)), datetime(2025, 12, 31, tzinfo=timezone.utc))
     assert _same(_without_stamp(store.table(customers)), _without_stamp(customer_features(customers, tickets)))
+
+
+def test_only_named_customers_change(spark):
+    customers, tickets = tables(spark, data_dir("sf0.001"), "customers", "service_tickets")
+    store = FeatureStore(spark, tempfile.mkdtemp(prefix="feature-store-"))
+    store.build(tickets.limit(0), CUTOFF)
+    later = datetime(2025, 12, 31, tzinfo=timezone.utc)
+    batch = tickets.where("customer_id = 'CUST-0000000001'").withColumn("created_date", F.lit(None).cast("timestamp"))
+    assert store.merge(batch, later) > 0 and store.merge(batch, later) == 0
+    changed = store.table(customers).where(F.col("update_timestamp") != F.lit(CUTOFF)).collect()
+    assert [r["customer_id"] for r in changed] == ["CUST-0000000001"]
