@@ -53,10 +53,12 @@ def _ticket_events(tickets: DataFrame) -> DataFrame:
     return events.select("customer_id", "e.*").where("point IS NOT NULL")
 
 
-def point_in_time_inputs(log: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Distinct labelled requests with the ticket inputs that were known when each was scored."""
-    requests = log.where("churn_label IS NOT NULL").dropDuplicates(["request_id"])
-    requests = requests.withColumn("point", F.unix_micros("inference_timestamp") * 2)
+def with_known_tickets(log: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Distinct requests with ``known``, a struct of the ticket inputs known when each was scored.
+
+    Requests without a customer know of no tickets.
+    """
+    requests = log.dropDuplicates(["request_id"]).withColumn("point", F.unix_micros("inference_timestamp") * 2)
     asked = requests.select(
         "customer_id",
         "point",
@@ -65,16 +67,23 @@ def point_in_time_inputs(log: DataFrame, tickets: DataFrame) -> DataFrame:
         F.lit(True).alias("asked"),
     )
     events = _ticket_events(tickets).withColumn("asked", F.lit(False)).unionByName(asked)
-    points = events.groupBy("customer_id", "point").agg(*[F.sum(c).alias(c) for c in SUMS], F.max("asked").alias("asked"))
-    known = cumulative(points, ["customer_id"], "point", SUMS).where("asked")
+    customer = F.struct("customer_id").alias("customer")  # joins also where the id in it is null
+    points = events.groupBy(customer, "point").agg(*[F.sum(c).alias(c) for c in SUMS], F.max("asked").alias("asked"))
+    known = cumulative(points, ["customer"], "point", SUMS).where("asked")
+    hours = F.when(F.col("cum_resolved") > 0, F.col("cum_hours") / F.col("cum_resolved")).otherwise(0.0)
     known = known.select(
-        "customer_id",
+        "customer",
         "point",
-        *[F.col(f"cum_{c}").alias(c) for c in TICKET_COUNTS],
-        F.when(F.col("cum_resolved") > 0, F.col("cum_hours") / F.col("cum_resolved")).otherwise(0.0).alias("avg_resolution_hours"),
+        F.struct(*[F.col(f"cum_{c}").alias(c) for c in TICKET_COUNTS], hours.alias("avg_resolution_hours")).alias("known"),
     )
-    joined = requests.drop(*TICKET_COUNTS, "avg_resolution_hours").join(known, ["customer_id", "point"])
-    return joined.select("request_id", "customer_id", "inference_timestamp", *MODEL_INPUTS, "churn_label")
+    return requests.withColumn("customer", customer).join(known, ["customer", "point"]).drop("customer", "point")
+
+
+def point_in_time_inputs(log: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Distinct labelled requests with the ticket inputs that were known when each was scored."""
+    rows = with_known_tickets(log.where("churn_label IS NOT NULL"), tickets)
+    rows = rows.drop(*TICKET_COUNTS, "avg_resolution_hours").select("*", "known.*")
+    return rows.select("request_id", "customer_id", "inference_timestamp", *MODEL_INPUTS, "churn_label")
 
 
 POINT_IN_TIME_SQL = """

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.operators import datasets, explore, features, quality
+from churnwatch.operators import datasets, explore, features, quality, segments
 from churnwatch.plans.common import tables, write_and_read
 from churnwatch.schema import FEATURE_COLUMNS, SOURCE_TABLES
 from churnwatch.operators.feature_store import FeatureStore
@@ -65,6 +65,12 @@ def feature_summary_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_summary(customers, tickets)
 
 
+def churn_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay under each contract type."""
+    (customers,) = tables(spark, data_dir, "customers")
+    return segments.survival_curves(customers)
+
+
 def label_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, labels = tables(spark, data_dir, "customers", "churn_labels")
     return datasets.label_coverage(labels, customers)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.functions import encode_label, round_half_up
-from churnwatch.operators import datasets, evaluate, history, models, preprocess
+from churnwatch.operators import calibration, datasets, evaluate, history, models, preprocess, ticket_text
 from churnwatch.operators.features import customer_features
 from churnwatch.operators.models import MODEL_NAME, Registry
 from churnwatch.operators.monitor import AS_OF, union_windows, window_manifest
@@ -379,3 +379,23 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged requests with known outcomes, with the ticket inputs known at scoring time; stored."""
     requests, tickets = tables(spark, data_dir, "inference_log", "service_tickets")
     return write_and_read(spark, data_dir, "point_in_time_training_set", history.point_in_time_inputs(requests, tickets))
+
+
+def calibrate_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged request's score as a risk that matches the churn seen so far; the fitted functions are saved."""
+    (scored,) = tables(spark, data_dir, "inference_log")
+    functions = calibration.fit_calibration(scored)
+    registry = Registry(spark, data_dir)
+    for model_id, function in functions.items():
+        registry.register(function, f"calibration of {model_id}")
+    rows = scored.select("request_id", "model_id", "churn_probability").dropDuplicates(["request_id"])
+    return write_and_read(spark, data_dir, "calibrated_scores", calibration.calibrate(rows, functions))
+
+
+def repair_ticket_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing and misspelt ticket categories from the ticket text; stores the repaired tickets and the classifier."""
+    (tickets,) = tables(spark, data_dir, "service_tickets")
+    repaired, classifier = ticket_text.repair_categories(tickets)
+    Registry(spark, data_dir).register(classifier, "ticket_categories")
+    stored = write_and_read(spark, data_dir, "repaired_tickets", repaired)
+    return stored.select("ticket_id", "given_category", "predicted_category", "category")

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.operators import drift, evaluate, monitor, periods, slices
+from churnwatch.operators import drift, evaluate, monitor, periods, segments, skew, slices
 from churnwatch.operators.metric_tables import MetricStore, metric_tables, metric_values
 from churnwatch.operators.monitor import AS_OF
 from churnwatch.plans.common import log, tables, write_and_read
@@ -212,3 +212,14 @@ def daily_monitoring_run(spark: SparkSession, data_dir: str, as_of: datetime = A
     refresh_monitor_tables(spark, data_dir, as_of, source=stored)
     drift_metrics = read_latest(spark, table_location(spark, data_dir, "monitor_drift_metrics"))
     return raise_alerts(spark, data_dir, drift.alerts_from_table(drift_metrics))
+
+
+def find_weak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer groups in which each served model predicts worst."""
+    (scored,) = tables(spark, data_dir, "inference_log")
+    return segments.weak_segments(scored)
+
+
+def check_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the inputs logged at scoring time differ from those that the source tables give."""
+    return skew.serving_skew(*tables(spark, data_dir, "inference_log", "customers", "service_tickets"))
