@@ -187,15 +187,16 @@ def locate_personal_data(docs: DataFrame, terms: DataFrame, keep: list[str]) ->
     located = add_text_columns(docs, locate, "spans array<struct<start:int,kind:int,end:int,term:bigint>>", keep)
     if not any_terms:
         return located
-    # A filter may also let other words pass, so rows with possible terms are joined with the terms themselves.
-    # The others, nearly all, needn't be stored or shuffled.
-    doubtful = F.exists("spans", lambda x: x["term"].isNotNull())
-    rest = store(located.where(doubtful).withColumn("row_hash", F.xxhash64(*(F.col(f"`{c}`") for c in located.columns))), "located")
-    possible = rest.select("row_hash", F.explode("spans").alias("x")).where("x.term is not null").select("row_hash", F.col("x.term").alias("term")).distinct()
-    sure = possible.join(terms, "term").groupBy("row_hash").agg(F.collect_set("term").alias("sure"))
-    kept = F.filter("spans", lambda x: x["term"].isNull() | F.coalesce(F.array_contains("sure", x["term"]), F.lit(False)))
-    rest = rest.join(sure, "row_hash", "left").withColumn("spans", kept).drop("row_hash", "sure")
-    return located.where(~doubtful).unionByName(rest)
+    # Stored with a number for each row, so that no text is searched twice. A filter may also let other words pass,
+    # so rows with possible terms are joined with the terms themselves. The others, nearly all, needn't be shuffled.
+    doubtful = F.exists("spans", lambda x: x["term"].isNotNull()).alias("doubtful")
+    stored = store(located.select(F.struct("*").alias("row"), doubtful, F.monotonically_increasing_id().alias("number")), "located")
+    rest = stored.where("doubtful")
+    possible = rest.select("number", F.explode("row.spans").alias("x")).where("x.term is not null").select("number", F.col("x.term").alias("term")).distinct()
+    sure = possible.join(terms, "term").groupBy("number").agg(F.collect_set("term").alias("sure"))
+    kept = F.filter("row.spans", lambda x: x["term"].isNull() | F.coalesce(F.array_contains("sure", x["term"]), F.lit(False)))
+    rest = rest.join(sure, "number", "left").select(F.col("row").withField("spans", kept).alias("row"))
+    return stored.where("not doubtful").select("row").unionByName(rest).select("row.*")
 
 
 def redact(located: DataFrame) -> DataFrame:
@@ -228,6 +229,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     located = locate_personal_data(docs, disclosing_terms(docs), ["doc_id"])
     names = F.array(*(F.lit(kind) for kind in (*KINDS, "term")))
     written = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])))
-    counts = [F.size(F.filter("spans", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    number = lambda i: F.size(F.filter("spans", lambda x: x["kind"] == i)).cast("long")
+    counts = [number(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     base = F.filter("spans", lambda x: x["kind"] < len(KINDS))
     return located.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
