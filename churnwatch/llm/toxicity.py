@@ -140,7 +140,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
     """Fit on about `per_class` hash-chosen texts of each label in `labels` (doc_id, toxic).
 
     Null ids and labels don't count; an id with both labels is toxic. `terms`
-    bounds the classifier's vocabulary. Near copies count once or a few times.
+    bounds the classifier's vocabulary. Texts with the same label whose runs of
+    three words have the same lowest and highest hash are copies, and count once.
+    The same rows always give the same model.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -149,7 +151,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
     chosen = F.broadcast(known.where(draw < share))
     sample = in_small_batches(docs).select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").select("text", "toxic")
     sample = sample.mapInArrow(_sampled, "toxic int, least long, most long, patterns array<boolean>, terms array<long>")
-    sample = store(sample.dropDuplicates(["least"]).dropDuplicates(["most"]), "toxicity-sample")
+    one = F.min(F.struct("terms", "patterns")).alias("one")
+    sample = store(sample.groupBy("toxic", "least", "most").agg(one).select("toxic", "least", "most", "one.*"), "toxicity-sample")
     seeds = np.concatenate([_terms(np.frombuffer(x.encode(), dtype=np.uint8), np.array([0, len(x)]))[0][:1] for x in INSULTS]).view(np.int64)
 
     toxic, n = (sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first())
@@ -167,8 +170,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 5000
             found = [np.flatnonzero(np.isin(vocabulary, x)) for x in batch.column("terms").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("patterns"), pa.array(found, pa.list_(pa.int64()))], ["toxic", "patterns", "places"])
 
-    rows = sample.select("toxic", "patterns", "terms").mapInArrow(listed_terms, "toxic int, patterns array<boolean>, places array<long>").toArrow()
-    rows = rows.sort_by("toxic")
+    ordered = sample.orderBy("toxic", "least", "most").select("toxic", "patterns", "terms")  # so that every fit adds up alike
+    rows = ordered.mapInArrow(listed_terms, "toxic int, patterns array<boolean>, places array<long>").toArrow()
     # Each listed insult also counts as a few short toxic texts, and as many texts without terms as clean ones.
     # So the insults have weight before any text is labelled.
     places = rows["places"].to_pylist() + [[int(np.searchsorted(vocabulary, x))] for x in seeds for _ in range(3)] + [[]] * (3 * len(seeds))
