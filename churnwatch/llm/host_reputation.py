@@ -1,6 +1,6 @@
 """Filter urls by host reputation, estimated with an empirical-Bayes hierarchy.
 
-Labelled page outcomes are counted for each host. A host with few pages says
+Page outcomes, judged by models of labelled texts, are counted for each host. A host with few pages says
 little by itself, so its share of bad pages is shrunk towards its registered
 domain, the domain's towards its public suffix, and the suffix's towards all
 pages. How strongly is learned from the spread between siblings. A host is
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwatch.llm.quality import fit_quality_model, score_quality
 from churnwatch.llm.tables import store
+from churnwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from churnwatch.sources.tables import scan_table
 
 #: (verdict, host and path): a rule fits its host and all subdomains, and paths that begin with its own.
@@ -24,8 +26,8 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Words in a host name that mark a page as unwanted, as labelled outcome where no reviewer has seen it.
-UNWANTED = r"(^|[.-])(casino|bets?|poker|slots|spam|porn|xxx|viagra|warez)([.-]|$)"
+#: What isn't text in a page: scripts, styles, comments and tags.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 #: Second-level names that belong to the public suffix under a country's domain, as in co.uk.
 SECOND_LEVEL = r"(?:(?:co|com|org|net|ac|gov|edu)\.[a-z]{2}|[^.]+)"
 
@@ -99,15 +101,23 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     return judged.withColumn("verdict", F.coalesce("rule.verdict", own)).withColumn("rule", F.col("rule.rule"))
 
 
-def page_outcomes(pages: DataFrame, least_text: int = 200) -> DataFrame:
-    """Outcome of each page (host, bad): unwanted by its name, or with hardly any text outside tags."""
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame, toxic_from: float = 0.7, poor_to: float = 0.1) -> DataFrame:
+    """Outcome of each page in `pages` (url, html): (host, bad).
+
+    Reviewers have judged documents, not pages. So models learn from `labels`
+    (doc_id, toxic, quality) of `docs` what toxic and poor texts look like, and
+    judge the pages' texts. A page is bad if its toxicity is at least
+    `toxic_from`, or its quality at most `poor_to`. A null page is an empty text.
+    """
     host, _ = url_parts(F.col("url"))
-    text = F.length(F.regexp_replace("html", r"<[^>]*>", ""))
-    return pages.select(host.alias("host"), (host.rlike(UNWANTED) | (F.coalesce(text, F.lit(0)) < least_text)).cast("int").alias("bad"))
+    texts = pages.select(host.alias("host"), F.regexp_replace("html", MARKUP, " ").alias("text"))
+    judged = score_toxicity(texts, fit_toxicity_model(docs, labels), ["host", "text"]).withColumnRenamed("score", "toxicity")
+    judged = score_quality(judged, fit_quality_model(docs, labels), ["host", "toxicity"])
+    return judged.select("host", ((F.col("toxicity") >= toxic_from) | (F.col("score") <= poor_to)).cast("int").alias("bad"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
-    pages = scan_table(spark, data_dir, "pages")
-    judged = judge_urls(pages.select("page_id", "url"), page_outcomes(pages))
+    pages, docs, labels = (scan_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    judged = judge_urls(pages.select("page_id", "url"), page_outcomes(pages, docs, labels))
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share_from")
