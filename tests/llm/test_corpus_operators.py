@@ -212,6 +212,37 @@ def test_url_verdicts(spark):
     assert host_reputation.judge_urls(spark.createDataFrame([], "url string"), outcomes.limit(0)).count() == 0
 
 
+def test_page_outcomes_come_from_labelled_texts(spark):
+    # Made-up insults, hosts and pages. No host name gives anything away.
+    rude = lambda i: f" grumb{WORDS[i % 26]} you idiot" if i % 4 == 0 else ""
+    docs = spark.createDataFrame([(i, sentence(i) + rude(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0), 1) for i in range(400)], "doc_id long, toxic int, quality int")
+    page = lambda i, text: f"<html><script>if (a < b) idiot();</script><!-- idiot --><p class='idiot'>{sentence(900 + i)}<b>{text}</b></html>"
+    pages = [(f"http://{host}.example.net/{i}", page(i, rude(i * 4) if host == "rough" else "")) for i in range(40) for host in ("rough", "calm")]
+    pages = spark.createDataFrame(pages + [("http://calm.example.net/none", None), (None, "x")], "url string, html string")
+    outcomes = host_reputation.page_outcomes(pages, docs, labels)
+    assert {r["host"]: r["bad"] for r in outcomes.where("host != ''").groupBy("host").agg(F.sum("bad").alias("bad")).collect()} == {"rough.example.net": 40, "calm.example.net": 0}
+    judged = host_reputation.judge_urls(pages, outcomes, rules=()).where("host != ''").select("host", "verdict").distinct().collect()
+    assert sorted(map(tuple, judged)) == [("calm.example.net", "allow"), ("rough.example.net", "block")]
+
+
+def test_toxicity_fits_are_equal(spark):
+    # Made-up insults. Some texts share their first words with one of the other label.
+    texts = [(i, f"{sentence(i // 2)} {'you idiot' if i % 2 else 'dear friend'} {sentence(i, 3)}") for i in range(300)]
+    docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    a, b = toxicity.fit_toxicity_model(docs, labels), toxicity.fit_toxicity_model(docs.repartition(13), labels.repartition(5))
+    assert (a.terms == b.terms).all() and (a.weights == b.weights).all() and (a.patterns == b.patterns).all() and a.intercept == b.intercept
+
+
+def test_personal_data_beside_a_map_column(spark):
+    # Made-up address, login and sentences.
+    told = [(i, f"{sentence(i, 4)} jdoe77 jo.doe@example.com {sentence(50 + i, 5)}") for i in range(5)] + [(9, "ask jdoe77"), (9, "ask jdoe77"), (10, sentence(99, 6000))]
+    docs = spark.createDataFrame(told, "doc_id long, text string").withColumn("more", F.create_map(F.lit("number"), "doc_id"))
+    got = disclosure.redact(disclosure.locate_personal_data(docs, disclosure.disclosing_terms(docs), ["doc_id", "more", "text"])).collect()
+    assert len(got) == len(told) and all(r["more"] == {"number": r["doc_id"]} for r in got)
+    assert [r["text"] for r in got if r["doc_id"] == 9] == ["ask <term>"] * 2
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(1)
