@@ -3,13 +3,15 @@
 A coarse quantiser puts every vector into an inverted list. What remains of it
 after taking off the list's centre is stored as one code for each of a few
 subspaces. A vector is compared with its own list and with all those whose
-border is no farther away than a partner can be. Distances to the coded vectors
-come from lookup tables. The code's own error is known for each vector. So
-neither step drops a partner, and exact cosines then decide.
-
-Lists are cut into blocks of bounded size, and a pair of blocks is the unit of
-work. It returns the number of links for each vector and only as many links as
-hold its groups together, however many pairs there are.
+border is no farther away than a partner can be. It is first compared with what
+the codes stand for. The code's own error is known for each vector. So neither
+step drops a partner, and exact cosines then decide.
+
+The vectors are dealt evenly into blocks that fit a task's memory, and a pair
+of blocks is the unit of work. A vector is sent once for each block, not for each
+list that it is compared with. A pair of blocks returns the number of links for
+each vector and only as many links as hold its groups together, however many
+pairs there are.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from churnwatch.llm.tables import connected_components, least_reached, store
 from churnwatch.llm.vectors import matrix, usable_vectors
 from churnwatch.sources.tables import scan_table
 
-#: Vectors of a list aimed at, lists at most, and vectors of a block.
-LIST, LISTS, BLOCK = 1024, 4096, 1024
+#: Vectors of a list aimed at, and lists at most.
+LIST, LISTS = 1024, 4096
+#: Bytes of a block's vectors at most, and the number of blocks that smaller tables are dealt into for the sake of parallel work.
+BLOCK_BYTES, BLOCKS = 32 << 20, 8
+#: Pairs that a task compares at once.
+TILE = 1 << 18
 #: Subspaces of a code, codes of each, and the vectors that both quantisers are fitted on at most.
 SUBSPACES, CODES, SAMPLE = 8, 256, 20_000
 
@@ -60,6 +66,10 @@ class Quantiser:
     def split(self, rows: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rows, len(self.codes), axis=1)
 
+    def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The vectors that lists and codes stand for."""
+        return self.centres[lists] + np.concatenate([table[x] for table, x in zip(self.codes, codes.T)], axis=1)
+
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals, and how far each decoded residual is off."""
         parts = self.split(rest)
@@ -68,77 +78,87 @@ class Quantiser:
         return np.stack(chosen, axis=1).astype(np.uint8), np.sqrt(missed)
 
 
-def _place(quantiser, reach: float):
-    """Own list, codes and error of each vector, and the other lists that it must visit.
-
-    Of two lists, only vectors of the later visit the earlier, so that no pair
-    is found twice.
-    """
+def _place(quantiser):
+    """Own list, codes and error of each vector."""
 
     def run(batches):
         for batch in batches:
             if batch.empty:
                 continue
             model, rows = quantiser.value, matrix(batch["vector"])
-            sizes, owns, visits = (model.centres**2).sum(axis=1), [], []
-            for some in np.array_split(rows, -(-len(rows) // BLOCK)):
-                far = (some**2).sum(axis=1)[:, None] + sizes - 2 * some @ model.centres.T
-                own = np.argmin(far, axis=1)
-                gaps = np.sqrt(np.maximum(sizes[own][:, None] + sizes - 2 * model.centres[own] @ model.centres.T, 1e-12))
-                border = (far - far[np.arange(len(own)), own][:, None]) / (2 * gaps)
-                visits += [np.flatnonzero(x).tolist() for x in (border <= reach) & (np.arange(len(sizes)) < own[:, None])]
-                owns.append(own)
-            own = np.concatenate(owns)
+            sizes = (model.centres**2).sum(axis=1)
+            own = np.concatenate([np.argmin(sizes - 2 * some @ model.centres.T, axis=1) for some in np.array_split(rows, -(-len(rows) // 1024))])
             codes, missed = model.encode(rows - model.centres[own])
-            yield batch[["class_id", "copies", "vector"]].assign(list=own, codes=[x.tobytes() for x in codes], missed=missed, visits=visits)
+            yield batch[["class_id", "copies", "vector"]].assign(list=own, codes=[x.tobytes() for x in codes], missed=missed)
 
     return run
 
 
+def _near_lists(centres: np.ndarray, rows: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+    """Which lists' borders lie within `reach` of each row, its own list included: a column for each list."""
+    sizes = (centres**2).sum(axis=1)
+    gaps = np.sqrt(np.maximum(sizes[:, None] + sizes - 2 * centres @ centres.T, 1e-12))
+    near = np.empty((len(rows), len(centres)), dtype=bool)
+    for at in range(0, len(rows), 1024):
+        some, mine = rows[at : at + 1024], own[at : at + 1024]
+        far = sizes - 2 * some @ centres.T
+        near[at : at + 1024] = far - far[np.arange(len(some)), mine][:, None] <= 2 * reach * gaps[mine]
+    return near
+
+
 def _links(quantiser, least: float):
-    """Number of links and the smallest connected id for the vectors of two blocks, the visitors and a list's own."""
+    """Number of links and the smallest connected id for the vectors of two blocks, or of one block with itself."""
     reach = math.sqrt(2 - 2 * least)
 
-    def run(key: tuple, guests: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"class_id": [], "n_links": [], "root": []})
-        if guests.empty or members.empty:
-            return empty
-        model, centre = quantiser.value, quantiser.value.centres[key[0]]
-        ours, theirs = matrix(members["vector"]), matrix(guests["vector"])
-        codes = np.stack([np.frombuffer(x, dtype=np.uint8) for x in members["codes"]])
-        allowed = (reach + members["missed"].to_numpy() + 1e-6) ** 2
-        our_ids, their_ids = members["class_id"].to_numpy(), guests["class_id"].to_numpy()
-        within = key[1] == "own"
-        left, right = [], []
-        for at in range(0, len(theirs), 128):
-            some = theirs[at : at + 128]
-            estimate = np.zeros((len(some), len(ours)), dtype=np.float32)
-            for part, table, code in zip(model.split(some - centre), model.codes, codes.T):
-                squares = (part**2).sum(axis=1)[:, None] + (table**2).sum(axis=1) - 2 * part @ table.T
-                estimate += squares.astype(np.float32)[:, code]
-            near = estimate <= allowed
-            if within:
-                near &= their_ids[at : at + 128, None] > our_ids
-            columns = np.flatnonzero(near.any(axis=0))
-            sure = near[:, columns] & (some @ ours[columns].T >= least)
-            i, j = np.nonzero(sure)
-            left.append(i + at)
-            right.append(columns[j])
-        left, right = np.concatenate(left), np.concatenate(right)
-        if not len(left):
-            return empty
-        ids, place = np.unique(np.concatenate([their_ids, our_ids]), return_inverse=True)
-        a, b = place[left], place[len(their_ids) + right]
-        copies = np.zeros(len(ids), dtype=np.int64)
-        copies[place] = np.concatenate([guests["copies"].to_numpy(), members["copies"].to_numpy()])
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        model, ids, vectors = quantiser.value, rows["class_id"].to_numpy(), matrix(rows["vector"])
+        lists, block, within = rows["list"].to_numpy(), rows["block"].to_numpy(), key[0] == key[1]
+        guests, members = np.flatnonzero(block == key[0]), np.flatnonzero(block == key[1])
+        coded = model.decode(lists, np.stack([np.frombuffer(x, dtype=np.uint8) for x in rows["codes"]]))
+        # A unit vector x is near enough to a coded one y if |x - y| is at most the reach and y's error, or x.y at least this.
+        enough = ((1 - (reach + rows["missed"].to_numpy()) ** 2 + (coded**2).sum(axis=1)) / 2 - 1e-5).astype(np.float32)
+        coded, rough = coded.astype(np.float32), vectors.astype(np.float32)
+        visits = _near_lists(model.centres, vectors[guests], lists[guests], reach + 1e-6)
+        left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+        members = members[np.argsort(lists[members], kind="stable")]
+        for ours in np.split(members, np.flatnonzero(np.diff(lists[members])) + 1):
+            if not len(ours):
+                continue
+            which = lists[ours[0]]
+            theirs = guests[visits[:, which]]
+            step = max(1, TILE // len(ours))
+            for at in range(0, len(theirs), step):
+                some = theirs[at : at + step]
+                near = rough[some] @ coded[ours].T >= enough[ours]
+                if within:
+                    near &= ids[some][:, None] > ids[ours]
+                i, j = np.nonzero(near)
+                if len(i) * 16 < near.size:
+                    sure = np.einsum("ij,ij->i", vectors[some[i]], vectors[ours[j]]) >= least
+                    i, j = i[sure], j[sure]
+                else:
+                    i, j = np.nonzero(near & (vectors[some] @ vectors[ours].T >= least))
+                left.append(some[i])
+                right.append(ours[j])
+        a, b, copies = np.concatenate(left), np.concatenate(right), rows["copies"].to_numpy()
         counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        root = least_reached(len(ids), a, b)
-        linked = counts > 0
-        return pd.DataFrame({"class_id": ids[linked], "n_links": counts[linked].astype(np.int64), "root": ids[root[linked]]})
+        linked = np.flatnonzero(counts)
+        order = np.argsort(ids)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(ids))
+        root = ids[order][least_reached(len(ids), place[a], place[b])][place]
+        return pd.DataFrame({"class_id": ids[linked], "n_links": counts[linked].astype(np.int64), "root": root[linked]})
 
     return run
 
 
+def _block_pairs(placed: DataFrame, blocks: int) -> DataFrame:
+    """Each row once for every block that its own block meets: (a, b) names the pair, a <= b."""
+    own = placed.withColumn("block", F.pmod(F.xxhash64("class_id", F.lit("block")), F.lit(blocks)).cast("int"))
+    met = own.withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return met.select(F.least("block", "met").alias("a"), F.greatest("block", "met").alias("b"), "block", *placed.columns)
+
+
 def _named_classes(classes: DataFrame, least: float) -> DataFrame:
     """Links and component of each class of equal vectors, all of one length: (same, n_links, component_id)."""
     n = classes.count()
@@ -146,32 +166,12 @@ def _named_classes(classes: DataFrame, least: float) -> DataFrame:
     if sample.empty:
         sample = classes.limit(1).select("class_id", "vector").toPandas()
     quantiser = classes.sparkSession.sparkContext.broadcast(Quantiser.fit(matrix(sample["vector"]), min(LISTS, max(1, n // LIST))))
-    reach = math.sqrt(2 - 2 * least) + 1e-6
-    placed = store(
-        classes.select("class_id", "copies", "vector").mapInPandas(
-            _place(quantiser, reach), "class_id long, copies long, vector array<double>, list int, codes binary, missed double, visits array<int>"
-        ),
-        "quantised-vectors",
-    )
-    # A list's blocks meet each other, and every block of visitors meets every block of the list.
-    sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    guests_of = placed.select(F.explode("visits").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("guest_blocks"))
-    plan = store(sizes.join(guests_of, "list", "left").na.fill(0, ["guest_blocks"]), "list-blocks")
-    draw = lambda n: F.pmod(F.xxhash64("class_id"), n).cast("int")
-    blocks_up_to = lambda first, last: F.explode(F.filter(F.sequence(first, last), lambda x: (x >= first) & (x < last)))
-    home = placed.drop("visits").join(plan, "list").withColumn("member", draw(F.col("blocks")))
-    away = placed.drop("list").withColumn("list", F.explode("visits")).drop("visits").join(plan, "list").withColumn("guest", draw(F.col("guest_blocks")))
-    zero = F.lit(0)
-    columns = ["list", "kind", "guest", "member", "class_id", "copies", "vector"]
-    members = home.withColumn("kind", F.lit("own")).withColumn("guest", blocks_up_to(zero, F.col("blocks"))).unionByName(
-        home.withColumn("kind", F.lit("visit")).withColumn("guest", blocks_up_to(zero, F.col("guest_blocks")))
-    )
-    guests = home.withColumn("kind", F.lit("own")).withColumnRenamed("member", "guest").withColumn("member", blocks_up_to(zero, F.col("blocks"))).select(columns).unionByName(
-        away.withColumn("kind", F.lit("visit")).withColumn("member", blocks_up_to(zero, F.col("blocks"))).select(columns)
+    placed = classes.select("class_id", "copies", "vector").mapInPandas(
+        _place(quantiser), "class_id long, copies long, vector array<double>, list int, codes binary, missed double"
     )
-    keys = ["list", "kind", "guest", "member"]
-    guests = guests.toDF(*columns)  # new columns, as both sides come from one table
-    found = guests.groupBy(*keys).cogroup(members.select(*columns, "codes", "missed").groupBy(*keys)).applyInPandas(_links(quantiser, least), "class_id long, n_links long, root long")
+    blocks = max(-(-n * 8 * len(sample["vector"].iloc[0]) // BLOCK_BYTES), min(BLOCKS, -(-n // LIST)))
+    pairs = _block_pairs(placed, blocks).repartition(blocks * (blocks + 1) // 2, "a", "b")
+    found = pairs.groupBy("a", "b").applyInPandas(_links(quantiser, least), "class_id long, n_links long, root long")
     found = store(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("class_id", "root")).withColumnRenamed("node", "class_id")

@@ -295,3 +295,18 @@ def test_vector_links_of_each_length(spark):
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     got = quantised_dedup.near_duplicate_vectors(table).orderBy("vec_id").collect()
     assert [(r["n_links"], r["component_id"]) for r in got] == [(1, 0), (1, 0), (0, 2), (2, 3), (2, 3), (2, 3)]
+
+
+def test_vectors_are_sent_once_for_each_block(spark, monkeypatch):
+    """However many lists a vector is compared with, and however many blocks there are, no link is lost."""
+    rng = np.random.default_rng(5)
+    made = rng.normal(size=(60, 16))[rng.integers(0, 60, 700)] + 0.15 * rng.normal(size=(700, 16))  # made-up groups
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(made.tolist())], "vec_id long, embedding array<double>")
+    placed = table.select(F.col("vec_id").alias("class_id"))
+    assert quantised_dedup._block_pairs(placed, 5).count() == 5 * 700
+
+    monkeypatch.setattr(quantised_dedup, "LIST", 50)
+    monkeypatch.setattr(quantised_dedup, "BLOCK_BYTES", 16 * 8 * 64)  # eleven blocks
+    got = quantised_dedup.near_duplicate_vectors(table).toPandas().sort_values("vec_id")
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    assert got["n_links"].tolist() == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
