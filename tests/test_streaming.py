@@ -102,3 +102,16 @@ def test_late_rows_are_counted_and_runs_merge_only_new_batches(spark, tmp_path):
     versions = folders(spark, f"{output}-current")
     assert len(versions) == 3
     assert stream_window_manifest(spark, str(tmp_path)).count() == 4
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    from churnwatch.streaming.common import stream_progress
+
+    # Made-up rows in six files.
+    log = spark.range(60).selectExpr(
+        "cast(id as string) as request_id", "timestamp'2025-07-01 12:00:00' as inference_timestamp", "'m' as model_id", "1.0D as prediction", "cast(null as double) as churn_label"
+    )
+    log.repartition(6).write.parquet(str(tmp_path / "inference_log.parquet"))
+    assert jobs.stream_window_manifest(spark, str(tmp_path)).first()["rows"] == 60
+    read = [r["input_rows"] for r in stream_progress(spark, str(tmp_path), "inference_window_counts").collect()]
+    assert [n for n in read if n] == [60]
