@@ -79,6 +79,10 @@ def test_request_scoring_resumes_without_loss_or_repeats(spark, small):
     assert final.count() == expected
     assert final.select("request_id", "record_index").distinct().count() == expected
 
+    seen = spark.read.parquet(os.path.join(jobs.stream_location(spark, folder, "request_scoring")[1], "seen"))
+    files = seen.select("batch_id", "received_date", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("batch_id", "received_date").distinct().count()
+
 
 def test_late_rows_are_counted_and_runs_merge_only_new_batches(spark, tmp_path):
     from churnwatch.sources.workspace import folders
