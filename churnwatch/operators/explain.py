@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import sys
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -87,35 +86,49 @@ def _leaf_paths(tree: dict):
     return out
 
 
+def path_values(shares: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Shapley values of a path's k features for rows that follow some of them, for a leaf of value one.
+
+    A row follows feature j (o = 1) or not (o = 0), and a share z of the training
+    rows does. The Shapley weights of the other features' subsets then are the
+    integral over t from 0 to 1 of the product of z(1 - t) + o t, a polynomial of
+    degree k - 1. Gauss-Legendre nodes, k / 2 of them, give it exactly.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
+    t = (nodes + 1) / 2
+    factors = shares[:, None] * (1 - t) + follows[:, :, None] * t
+    product = factors.prod(axis=1, keepdims=True) * (weights / 2)
+    return (follows - shares) * (product / factors).sum(axis=2)
+
+
 def tree_shap_batch(tree: dict, X: np.ndarray, phi: np.ndarray, scale: float) -> None:
     """Add ``scale`` times the tree's path-dependent Shapley values for every row of ``X`` into ``phi``.
 
-    Let a leaf's path have k features. A row follows feature j on it (o = 1) or
-    not (o = 0), and a share z of the training rows does. The Shapley weights of
-    the other features' subsets then are the integral over t from 0 to 1 of the
-    product of z(1 - t) + o t, a polynomial of degree k - 1. Gauss-Legendre nodes,
-    k / 2 of them, give it exactly, so a leaf takes about k * k / 2 steps for a row.
+    On a leaf's path of k features, rows that follow the same ones have the same
+    values. These are computed once for each of the ways, 2 ** k at most.
     """
     cover, value = tree["cover"], tree["value"]
+    goes_left = {}
+    for node in np.flatnonzero(tree["left"] >= 0):
+        cats, col = tree["categories"][node], X[:, tree["feature"][node]]
+        goes_left[node] = np.isin(col, list(cats)) if cats is not None else col <= tree["threshold"][node]
     for leaf, steps in _leaf_paths(tree):
         shares: dict[int, float] = {}
         follows: dict[int, np.ndarray] = {}
         for node, child in steps:
             d = int(tree["feature"][node])
-            cats = tree["categories"][node]
-            col = X[:, d]
-            went_left = np.isin(col, list(cats)) if cats is not None else col <= tree["threshold"][node]
-            ok = went_left if child == tree["left"][node] else ~went_left
+            ok = goes_left[node] if child == tree["left"][node] else ~goes_left[node]
             shares[d] = shares.get(d, 1.0) * cover[child] / cover[node]
             follows[d] = follows[d] & ok if d in follows else ok
         if not shares:
             continue
-        nodes, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
-        t = (nodes + 1) / 2
-        factors = {d: np.where(ok[:, None], shares[d] * (1 - t) + t, shares[d] * (1 - t)) for d, ok in follows.items()}
-        product = reduce(np.multiply, factors.values()) * (weights / 2)
-        for d, factor in factors.items():
-            phi[:, d] += scale * value[leaf] * (follows[d] - shares[d]) * (product / factor).sum(axis=1)
+        which = sum(ok.astype(np.int64) << j for j, ok in enumerate(follows.values()))
+        ways = np.arange(1 << len(shares)) if len(shares) <= 8 else None
+        if ways is None:
+            ways, which = np.unique(which, return_inverse=True)
+        values = path_values(np.array(list(shares.values())), (ways[:, None] >> np.arange(len(shares))) & 1) * (scale * value[leaf])
+        for d, column in zip(shares, values.T):
+            phi[:, d] += column[which]
 
 
 def expected_value(tree: dict) -> float:
@@ -134,8 +147,8 @@ def explain_rows(trees: list[dict], weights: list[float], names: list[str]):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            X = np.vstack([np.asarray(x, dtype=float) for x in pdf["x"]])
-            phi = np.zeros_like(X)
+            X = np.asfortranarray(np.vstack([np.asarray(x, dtype=float) for x in pdf["x"]]))  # read and added to by column
+            phi = np.zeros_like(X, order="F")
             for s, t in zip(scales, trees):
                 tree_shap_batch(t, X, phi, s)
             yield pd.DataFrame(

@@ -131,3 +131,18 @@ def test_tree_shap_of_deep_trees():
         explain.tree_shap_batch(tree, rows, found, 1.0)
         for x, row in zip(rows, found):
             assert np.allclose(row, _brute_force_shapley(tree, x, features), atol=1e-12)
+
+
+def test_rows_that_follow_a_path_alike_are_explained_once(monkeypatch):
+    tree = {
+        "left": np.array([1, -1, 3, -1, -1]), "right": np.array([2, -1, 4, -1, -1]), "feature": np.array([0, -1, 1, -1, -1]),
+        "threshold": np.array([0.5, 0, 0.5, 0, 0]), "categories": [None] * 5, "value": np.array([0, 1.0, 0, 2.0, 5.0]), "cover": np.array([8.0, 4, 4, 2, 2]),
+    }
+    X = np.random.default_rng(1).random((1000, 2))
+    computed, values = [], explain.path_values
+    monkeypatch.setattr(explain, "path_values", lambda shares, follows: computed.append(len(follows)) or values(shares, follows))
+    phi = np.zeros_like(X)
+    explain.tree_shap_batch(tree, X, phi, 1.0)
+    assert sorted(computed) == [2, 4, 4]
+    out = np.where(X[:, 0] <= 0.5, 1.0, np.where(X[:, 1] <= 0.5, 2.0, 5.0))
+    assert np.allclose(phi.sum(axis=1) + explain.expected_value(tree), out)
