@@ -13,6 +13,8 @@ from churnwatch.operators.monitor import distinct_log
 from churnwatch.sources.workspace import settle
 
 SCORE = "churn_probability"
+#: Different scores that one task of a fit sorts in its memory, about.
+SCORES_PER_TASK = 100_000
 
 
 def fit_calibration(log: DataFrame) -> dict[str, PipelineModel]:
@@ -24,8 +26,9 @@ def fit_calibration(log: DataFrame) -> dict[str, PipelineModel]:
     known = distinct_log(log.where(f"churn_label IS NOT NULL AND {SCORE} IS NOT NULL"))
     points = settle(known.groupBy("model_id", SCORE).agg(F.avg("churn_label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")))
     fit = IsotonicRegression(featuresCol=SCORE, weightCol="weight", predictionCol="calibrated_probability")
-    ids = [r["model_id"] for r in points.select("model_id").distinct().collect()]
-    return {i: PipelineModel([fit.fit(points.where(F.col("model_id") == i))]) for i in sorted(ids)}
+    sizes = {r["model_id"]: r["count"] for r in points.groupBy("model_id").count().collect()}
+    # A fit sorts its scores in as many ranges as its input has partitions.
+    return {i: PipelineModel([fit.fit(points.where(F.col("model_id") == i).repartition(-(-sizes[i] // SCORES_PER_TASK)))]) for i in sorted(sizes)}
 
 
 def calibrate(scored: DataFrame, functions: dict[str, PipelineModel]) -> DataFrame:

@@ -146,3 +146,17 @@ def test_rows_that_follow_a_path_alike_are_explained_once(monkeypatch):
     assert sorted(computed) == [2, 4, 4]
     out = np.where(X[:, 0] <= 0.5, 1.0, np.where(X[:, 1] <= 0.5, 2.0, 5.0))
     assert np.allclose(phi.sum(axis=1) + explain.expected_value(tree), out)
+
+
+def test_calibration_fits_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    from churnwatch.operators import calibration
+
+    log = spark.range(400).selectExpr("cast(id as string) as request_id", "'m' as model_id", "id / 400D as churn_probability", "cast(hash(id) % 400 + 400 < id * 2 as double) as churn_label")
+    inputs = []
+    fit = calibration.IsotonicRegression.fit
+    monkeypatch.setattr(calibration.IsotonicRegression, "fit", lambda self, df: inputs.append(df.rdd.getNumPartitions()) or fit(self, df))
+    whole = calibration.calibrate(log, calibration.fit_calibration(log)).orderBy("churn_probability").toPandas()
+    monkeypatch.setattr(calibration, "SCORES_PER_TASK", 50)
+    parts = calibration.calibrate(log, calibration.fit_calibration(log)).orderBy("churn_probability").toPandas()
+    assert inputs == [1, 8]
+    assert np.allclose(whole["calibrated_probability"], parts["calibrated_probability"])
