@@ -160,3 +160,12 @@ def test_calibration_fits_do_not_depend_on_the_number_of_tasks(spark, monkeypatc
     parts = calibration.calibrate(log, calibration.fit_calibration(log)).orderBy("churn_probability").toPandas()
     assert inputs == [1, 8]
     assert np.allclose(whole["calibrated_probability"], parts["calibrated_probability"])
+
+
+def test_written_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    from churnwatch.sources import csv_ingest
+
+    monkeypatch.setattr(csv_ingest, "ROWS_PER_FILE", 10)
+    csv_ingest.write_csv(spark.range(35).coalesce(1), str(tmp_path / "made.csv"))
+    assert len(list((tmp_path / "made.csv").glob("part-*.csv"))) == 4
+    assert csv_ingest.ingest_csv(spark, str(tmp_path), ["made"], str(tmp_path / "out")).first()["row_count"] == 35
