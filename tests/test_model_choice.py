@@ -114,3 +114,22 @@ def test_tuning_ranks_its_trials_and_refits_the_best(spark, small, monkeypatch):
     assert model.stages[-1].getNumTrees <= 50
     again = models.evaluate_scores(models.score(model, val, ["label"]))
     assert [again["f1"], again["auc"]] == pytest.approx([first[2], first[3]])
+
+
+def test_a_trial_that_fails_beside_others_is_run_again_alone(spark, small, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    scores, failed = models._val_scores, []
+
+    def fail_first(fitted, rows):
+        if not failed:
+            failed.append(fitted.uid)
+            raise RuntimeError("a task could not be sent")
+        return scores(fitted, rows)
+
+    monkeypatch.setattr(models, "_val_scores", fail_first)
+    monkeypatch.setattr(models, "_draw_family", lambda family, rng, seed: LogisticRegression(maxIter=2, regParam=0.1))
+    train, val = modeling.training_frames(spark, small)
+    rows, _, _ = models.auto_classify(train, val, max_trials=4)
+    assert failed and [r[0] for r in rows] == [0, 1, 2, 3]
+    assert len({r[3] for r in rows}) == 1
