@@ -56,16 +56,24 @@ class DriftInputs:
 
     def numeric_baseline(self, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
         """Baseline value counts per (model, column, value), computed once per run."""
-        return self._once(("baseline", tuple(cols)), lambda: _value_counts(self.baseline, ["model_id"], cols, "p_cnt"))
+        return self._once("baseline", cols, lambda: _value_counts(self.baseline, ["model_id"], cols, "p_cnt"))
 
     def numeric_windows(self, cols: list[str] = MONITOR_NUMERIC) -> DataFrame:
         """Window value counts per (model, day, column, value), computed once per run."""
-        return self._once(("windows", tuple(cols)), lambda: _value_counts(self.rows, ["model_id", "window_date"], cols, "q_cnt"))
+        return self._once("windows", cols, lambda: _value_counts(self.rows, ["model_id", "window_date"], cols, "q_cnt"))
 
-    def _once(self, key, make) -> DataFrame:
-        if key not in self._counts:
-            self._counts[key] = settle(make())
-        return self._counts[key]
+    def _counted(self, side: str, cols: list[str]) -> DataFrame | None:
+        """The value counts of ``cols`` if they were counted before, alone or among other columns."""
+        for (kind, counted), counts in self._counts.items():
+            if kind == side and set(cols) <= set(counted):
+                return counts if set(cols) == set(counted) else counts.filter(F.col("column_name").isin(*cols))
+        return None
+
+    def _once(self, side: str, cols: list[str], make) -> DataFrame:
+        known = self._counted(side, cols)
+        if known is None:
+            known = self._counts[side, tuple(cols)] = settle(make())
+        return known
 
     def categorical_counts(self, cols: list[str] = MONITOR_CATEGORICAL):
         """Value counts of the text columns, as stored, computed once per run."""
@@ -95,7 +103,7 @@ class DriftInputs:
         parts_p, parts_q = [], []
         if num_cols:
             p = self.numeric_baseline(num_cols)
-            known = self._counts.get(("windows", tuple(num_cols)))
+            known = self._counted("windows", num_cols)
             if known is None:
                 known = long_values(self.rows, ["model_id", "window_date"], num_cols).filter(F.col("value").isNotNull()).withColumn("q_cnt", F.lit(1))
             edges = settle(edges_from_counts(p))

@@ -165,8 +165,11 @@ def long_values(df: DataFrame, id_cols: list[str], cols: list[str]) -> DataFrame
     return casted.unpivot(id_cols, cols, "column_name", "value")
 
 
-def _profile(long: DataFrame, group_cols: list[str]) -> DataFrame:
-    """count, avg, stddev, min, max, percent zeros and nulls, exact quartiles per group."""
+def _profile(long: DataFrame, group_cols: list[str], counts: DataFrame | None = None) -> DataFrame:
+    """count, avg, stddev, min, max, percent zeros and nulls, exact quartiles per group.
+
+    ``counts`` are the value counts (``cnt``) of the same rows, if known already.
+    """
     v = F.col("value")
     stats = long.groupBy(*group_cols).agg(
         F.count(v).alias("count"),
@@ -177,15 +180,19 @@ def _profile(long: DataFrame, group_cols: list[str]) -> DataFrame:
         (F.count_if(v == 0) * 100.0 / F.count(F.lit(1))).alias("percent_zeros"),
         (F.count_if(v.isNull()) * 100.0 / F.count(F.lit(1))).alias("percent_nulls"),
     )
-    counts = long.filter(v.isNotNull()).groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    if counts is None:
+        counts = long.filter(v.isNotNull()).groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("cnt"))
     quart = exact_quantiles(counts, group_cols, "value", [0.25, 0.5, 0.75], "quartiles")
     return stats.join(quart, group_cols, "left")
 
 
-def profile_table(rows: DataFrame, baseline: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
-    """Profiles of distinct, dated rows per model, day and column, and of the baseline per model and column (null ``window_date``)."""
-    inp = _profile(long_values(rows, ["model_id", "window_date"], cols), ["model_id", "window_date", "column_name"])
-    base = _profile(long_values(baseline, ["model_id"], cols), ["model_id", "column_name"])
+def profile_table(rows: DataFrame, baseline: DataFrame, cols=PROFILE_COLUMNS, counts=(None, None)) -> DataFrame:
+    """Profiles of distinct, dated rows per model, day and column, and of the baseline per model and column (null ``window_date``).
+
+    ``counts`` are the value counts of both, if known already.
+    """
+    inp = _profile(long_values(rows, ["model_id", "window_date"], cols), ["model_id", "window_date", "column_name"], counts[0])
+    base = _profile(long_values(baseline, ["model_id"], cols), ["model_id", "column_name"], counts[1])
     base = base.withColumn("window_date", F.lit(None).cast("date"))
     keys = ["model_id", "window_date", *_PROFILE_STATS]
     return inp.select(F.lit("INPUT").alias("log_type"), *keys).unionByName(base.select(F.lit("BASELINE").alias("log_type"), *keys))

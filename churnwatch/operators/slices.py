@@ -47,9 +47,12 @@ def monitor_slices(log: DataFrame, baseline: DataFrame, as_of: datetime = AS_OF,
     needed = sorted({"model_id", *PROFILE_COLUMNS, *slice_cols})
     rows = by_slice(settle(window_rows(log, as_of).select("window_date", *needed)), slice_cols)
     base = by_slice(baseline.select(*needed), slice_cols)
-    profile = profile_table(rows, base)
+    inputs = DriftInputs(rows, base, as_of=None)
+    # The values are counted once, for the quartiles and for the bins that are compared.
+    q, p = inputs.numeric_windows(PROFILE_COLUMNS), inputs.numeric_baseline(PROFILE_COLUMNS)
+    profile = profile_table(rows, base, counts=(q.withColumnRenamed("q_cnt", "cnt"), p.withColumnRenamed("p_cnt", "cnt")))
     labels = [c for c in PROFILE_COLUMNS if c not in MONITOR_NUMERIC]  # compared by the shares of their values
-    psi = share_distances(DriftInputs(rows, base, as_of=None), MONITOR_NUMERIC, labels).select(*WGROUP, "population_stability_index")
+    psi = share_distances(inputs, MONITOR_NUMERIC, labels).select(*WGROUP, "population_stability_index")
     stats = [c for c in profile.columns if c not in ("log_type", *WGROUP)]
     return profile.join(psi, WGROUP, "left").select(
         "log_type",

@@ -15,7 +15,7 @@ from churnwatch.operators.metric_tables import MetricStore, metric_tables, metri
 from churnwatch.operators.monitor import AS_OF
 from churnwatch.operators.periods import PROBABILITIES
 from churnwatch.plans import monitoring
-from churnwatch.schema import PROFILE_COLUMNS
+from churnwatch.schema import MONITOR_NUMERIC, PROFILE_COLUMNS
 from churnwatch.sources.tables import scan_table
 
 STATS = ["count", "avg", "stddev", "min", "max", "percent_zeros", "percent_nulls", "quartiles"]
@@ -53,6 +53,17 @@ def test_a_slice_equals_a_run_on_its_rows_alone(spark, medium, sliced, slice_key
         _same(found["population_stability_index"], psi.get((r["model_id"], day, r["column_name"])), ("psi", r))
 
 
+def test_values_are_counted_once_for_profiles_and_drift(spark, medium):
+    rows = scan_table(spark, medium, "inference_log").withColumn("window_date", F.to_date("inference_timestamp"))
+    inputs = drift.DriftInputs(rows, scan_table(spark, medium, "scoring_baseline"), as_of=None)
+    inputs.numeric_windows(PROFILE_COLUMNS), inputs.numeric_baseline(PROFILE_COLUMNS)
+    known = set(inputs._counts)
+    some = inputs.numeric_windows(["monthly_charges", "tenure_months"])
+    assert {r[0] for r in some.select("column_name").distinct().collect()} == {"monthly_charges", "tenure_months"}
+    drift.share_distances(inputs, MONITOR_NUMERIC, [])
+    assert set(inputs._counts) == known
+
+
 def test_slices_of_one_column_make_up_the_whole(sliced):
     totals = defaultdict(int)
     for (log_type, model, window, slice_key, _, column), r in sliced.items():
