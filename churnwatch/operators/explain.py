@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EXPLAIN_SCHEMA = "customer_id string, feature_name string, feature_value double, contribution double, base_value double"
+EXPLAIN_SCHEMA = "customer_id string, feature_values array<double>, contributions array<double>, base_value double"
 
 
 def read_trees(spark: SparkSession, model_path: str, gbt_stage_index: int) -> list[dict]:
@@ -72,6 +72,10 @@ def read_trees(spark: SparkSession, model_path: str, gbt_stage_index: int) -> li
     return [t for _, t in sorted(trees, key=lambda p: p[0])]
 
 
+#: Nodes and weights by their number. Spark's trees are at most 30 levels deep, so a path has no more features.
+GAUSS_LEGENDRE = {n: np.polynomial.legendre.leggauss(n) for n in range(1, 16)}
+
+
 def _leaf_paths(tree: dict):
     """Every root-to-leaf path as (leaf, [(node, child), ...])."""
     out, stack = [], [(0, [])]
@@ -94,7 +98,7 @@ def path_values(shares: np.ndarray, follows: np.ndarray) -> np.ndarray:
     integral over t from 0 to 1 of the product of z(1 - t) + o t, a polynomial of
     degree k - 1. Gauss-Legendre nodes, k / 2 of them, give it exactly.
     """
-    nodes, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
+    nodes, weights = GAUSS_LEGENDRE[(len(shares) + 1) // 2]
     t = (nodes + 1) / 2
     factors = shares[:, None] * (1 - t) + follows[:, :, None] * t
     product = factors.prod(axis=1, keepdims=True) * (weights / 2)
@@ -137,11 +141,10 @@ def expected_value(tree: dict) -> float:
     return float(np.sum(tree["value"][leaves] * tree["cover"][leaves]) / tree["cover"][0])
 
 
-def explain_rows(trees: list[dict], weights: list[float], names: list[str]):
-    """A mapInPandas function: (customer_id, x array) batches to one row per customer and slot."""
+def explain_rows(trees: list[dict], weights: list[float]):
+    """A mapInPandas function: (customer_id, x array) batches to each customer's contributions, in slot order."""
     scales = [2.0 * w for w in weights]
     base = float(sum(s * expected_value(t) for s, t in zip(scales, trees)))
-    n_slots = len(names)
 
     def run(batches):
         for pdf in batches:
@@ -151,26 +154,28 @@ def explain_rows(trees: list[dict], weights: list[float], names: list[str]):
             phi = np.zeros_like(X, order="F")
             for s, t in zip(scales, trees):
                 tree_shap_batch(t, X, phi, s)
-            yield pd.DataFrame(
-                {
-                    "customer_id": np.repeat(pdf["customer_id"].to_numpy(dtype=object), n_slots),
-                    "feature_name": np.tile(np.array(names, dtype=object), len(pdf)),
-                    "feature_value": X.ravel(),
-                    "contribution": phi.ravel(),
-                    "base_value": base,
-                }
-            )
+            rows = {"customer_id": pdf["customer_id"], "feature_values": list(np.ascontiguousarray(X)), "contributions": list(np.ascontiguousarray(phi))}
+            yield pd.DataFrame(rows).assign(base_value=base)
 
     return run
 
 
-def explain(spark: SparkSession, model: PipelineModel, model_path: str, inputs: DataFrame, names: list[str]) -> DataFrame:
-    """Contributions of every encoded slot to each row's log-odds of churn."""
+def explain_customers(spark: SparkSession, model: PipelineModel, model_path: str, inputs: DataFrame) -> DataFrame:
+    """One row per input row, with the contributions of all encoded slots to its log-odds of churn as an array."""
     encoder = PipelineModel(stages=model.stages[:-1])
     gbt = model.stages[-1]
     trees = read_trees(spark, model_path, len(model.stages) - 1)
     encoded = encoder.transform(inputs).select("customer_id", vector_to_array("features").alias("x"))
-    return encoded.mapInPandas(explain_rows(trees, list(gbt.treeWeights), names), EXPLAIN_SCHEMA)
+    return encoded.mapInPandas(explain_rows(trees, list(gbt.treeWeights)), EXPLAIN_SCHEMA)
+
+
+def explain(spark: SparkSession, model: PipelineModel, model_path: str, inputs: DataFrame, names: list[str]) -> DataFrame:
+    """Contributions of every encoded slot to each row's log-odds of churn, one row per slot."""
+    slots = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature_name"), F.col("feature_values").alias("feature_value"), F.col("contributions").alias("contribution"))
+    explained = explain_customers(spark, model, model_path, inputs)
+    return explained.select("customer_id", F.explode(slots).alias("slot"), "base_value").select(
+        "customer_id", "slot.feature_name", "slot.feature_value", "slot.contribution", "base_value"
+    )
 
 
 def log_odds(model: PipelineModel, inputs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,19 @@ def test_tree_shap_of_deep_trees():
             assert np.allclose(row, _brute_force_shapley(tree, x, features), atol=1e-12)
 
 
+def test_a_customer_leaves_the_explaining_task_as_one_row():
+    tree = {
+        "left": np.array([1, -1, -1]), "right": np.array([2, -1, -1]), "feature": np.array([1, -1, -1]), "threshold": np.array([0.5, 0, 0]),
+        "categories": [None] * 3, "value": np.array([0, 1.0, 3.0]), "cover": np.array([4.0, 2, 2]),
+    }
+    customers = pd.DataFrame({"customer_id": ["a", "b"], "x": [[7.0, 0.0, 1.0], [7.0, 1.0, 1.0]]})
+    (rows,) = explain.explain_rows([tree], [0.5])([customers])
+    assert list(rows["customer_id"]) == ["a", "b"]
+    assert [list(x) for x in rows["feature_values"]] == list(customers["x"])
+    assert [list(x) for x in rows["contributions"]] == [[0.0, -1.0, 0.0], [0.0, 1.0, 0.0]]
+    assert list(rows["base_value"]) == [2.0, 2.0]
+
+
 def test_rows_that_follow_a_path_alike_are_explained_once(monkeypatch):
     tree = {
         "left": np.array([1, -1, 3, -1, -1]), "right": np.array([2, -1, 4, -1, -1]), "feature": np.array([0, -1, 1, -1, -1]),
