@@ -119,3 +119,20 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert jobs.stream_window_manifest(spark, str(tmp_path)).first()["rows"] == 60
     read = [r["input_rows"] for r in stream_progress(spark, str(tmp_path), "inference_window_counts").collect()]
     assert [n for n in read if n] == [60]
+
+
+def test_a_stream_keeps_its_state_in_a_bounded_number_of_partitions(spark, tmp_path, monkeypatch):
+    from churnwatch.streaming import common
+
+    # Made-up rows of one day.
+    log = spark.range(60).selectExpr(
+        "cast(id as string) as request_id", "timestamp'2025-07-01 12:00:00' as inference_timestamp", "'m' as model_id", "1.0D as prediction", "cast(null as double) as churn_label"
+    )
+    log.write.parquet(str(tmp_path / "inference_log.parquet"))
+    monkeypatch.setattr(common, "STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert jobs.stream_window_manifest(spark, str(tmp_path)).first()["rows"] == 60
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    checkpoint, _ = common.stream_location(spark, str(tmp_path), "inference_window_counts")
+    for operator in ("0", "1"):
+        assert sorted(x for x in os.listdir(os.path.join(checkpoint, "state", operator)) if x.isdigit()) == ["0", "1", "2"]
