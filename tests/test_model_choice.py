@@ -11,6 +11,7 @@ from churnwatch.functions import utc_day
 from churnwatch.operators import drift, models
 from churnwatch.operators.models import MODEL_NAME, Registry
 from churnwatch.plans import exploration, modeling
+from churnwatch.streaming.common import stream_location
 from churnwatch.streaming.jobs import stream_score_drift
 
 
@@ -42,6 +43,10 @@ def test_streamed_score_drift_counts_late_and_repeated_rows_once(spark, small, t
     for key, values in expected.items():
         assert found[key] == pytest.approx(values, abs=1e-9), key
 
+    stored = spark.read.parquet(stream_location(spark, str(tmp_path), "score_drift")[1])
+    files = stored.select("batch_id", "window_date", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("batch_id", "window_date").distinct().count()
+
 
 def test_the_best_saved_model_becomes_champion(spark, small):
     registry = Registry(spark, small)
